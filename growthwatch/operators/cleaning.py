@@ -82,14 +82,17 @@ def clean_children(children: DataFrame, markers=MISSING_MARKERS, medians: tuple
     })
 
 
-def clean_readings(readings: DataFrame, markers=MISSING_MARKERS) -> DataFrame:
+def clean_readings(readings: DataFrame, markers=MISSING_MARKERS, given_flags: bool = False) -> DataFrame:
     """Drop unusable readings, NaN scores to NULL, fill missing labels from the bands.
 
     A given label is kept as spelled even when it disagrees with the score. No title
     case and no de-duplication. Row-wise only, so it fuses into the scan's stage.
+    With ``given_flags`` it adds ``given_<label>``: the label was present, not filled.
     """
     out = sentinel_to_null(readings, markers).where(usable_reading())
     out = out.withColumns({c: nan_to_null(c) for c in ["berat", "tinggi", *SCORE_COLS]})
+    if given_flags:
+        out = out.withColumns({f"given_{lab}": F.col(lab).isNotNull() for lab in LABEL_COLS})
     return out.withColumns({lab: backfill(lab, f"zs_{lab}", lab, markers) for lab in LABEL_COLS})
 
 

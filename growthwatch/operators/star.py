@@ -21,7 +21,7 @@ STATUS_COLS = ["bb_u_status", "tb_u_status", "bb_tb_status"]
 def build_dim_date(clean_readings: DataFrame) -> DataFrame:
     """Each observed reading date with its year, month and day (not a full calendar)."""
     d = (clean_readings.where(F.col("tanggal_pengukuran").isNotNull())
-         .groupBy(F.col("tanggal_pengukuran").alias("date_id")).agg())
+         .select(F.col("tanggal_pengukuran").alias("date_id")).distinct())
     return d.select("date_id", F.year("date_id").alias("year"), F.month("date_id").alias("month"),
                     F.dayofmonth("date_id").alias("day"))
 

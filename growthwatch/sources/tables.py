@@ -64,3 +64,112 @@ class Sources:
     @property
     def batas_desa(self) -> DataFrame:
         return self["batas_desa"]
+
+
+LOG_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("n_rows", T.LongType()),
+    T.StructField("n_rejected", T.LongType()),
+])
+
+
+class TableLog:
+    """A table kept as immutable Parquet folders plus a small commit log.
+
+    ``append`` writes a new folder and then records it; ``replace`` writes a new
+    version and records that it supersedes everything before. Readers see only
+    recorded folders, so a write stopped part way is invisible and simply redone,
+    and nothing already written is ever deleted or overwritten in place. The log
+    holds one tiny JSON file per commit (one writer at a time).
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType | None = None):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.schema = schema
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.folder}/_log"
+
+    def entries(self) -> list:
+        """Commit entries in order (one small row per commit)."""
+        from pyspark.errors import AnalysisException
+
+        try:
+            rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
+        except AnalysisException:
+            return []
+        return sorted(rows, key=lambda r: r["seq"])
+
+    def live(self, exclude_run: str | None = None) -> list:
+        """Entries that make up the current contents."""
+        out = []
+        for e in self.entries():
+            if exclude_run is not None and e["run_id"] == exclude_run:
+                continue
+            if e["kind"] == "replace":
+                out = []
+            out.append(e)
+        return out
+
+    def committed(self, run_id: str):
+        for e in self.entries():
+            if e["run_id"] == run_id:
+                return e
+        return None
+
+    def exists(self) -> bool:
+        return bool(self.live())
+
+    def read(self, exclude_run: str | None = None) -> DataFrame | None:
+        paths = [e["path"] for e in self.live(exclude_run)]
+        if not paths:
+            return None
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        df = reader.parquet(*paths)
+        return conform(df, self.schema) if self.schema is not None else df
+
+    def n_rows(self, exclude_run: str | None = None) -> int:
+        return sum(int(e["n_rows"] or 0) for e in self.live(exclude_run))
+
+    def _commit(self, kind: str, df: DataFrame, run_id: str, rejected: DataFrame | None) -> dict:
+        import uuid
+
+        tag = uuid.uuid4().hex[:12]
+        path = f"{self.folder}/{kind}-{run_id}-{tag}"
+        df.write.parquet(path)
+        n_rows = self.spark.read.parquet(path).count()
+        n_rej = 0
+        if rejected is not None:
+            rej_path = f"{self.folder}/_rejected/{run_id}-{tag}"
+            rejected.write.parquet(rej_path)
+            n_rej = self.spark.read.parquet(rej_path).count()
+        return self.record(kind, path, run_id, n_rows, n_rej)
+
+    def record(self, kind: str, path: str, run_id: str, n_rows: int, n_rejected: int = 0) -> dict:
+        """Commit a fully written folder: one small JSON file appended to the log."""
+        seq = max([e["seq"] for e in self.entries()], default=0) + 1
+        entry = {"seq": seq, "kind": kind, "path": path, "run_id": run_id,
+                 "n_rows": int(n_rows), "n_rejected": int(n_rejected)}
+        (self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1)
+         .write.mode("append").json(self.log_path))
+        return entry
+
+    def append(self, df: DataFrame, run_id: str, rejected: DataFrame | None = None) -> dict:
+        return self._commit("append", df, run_id, rejected)
+
+    def replace(self, df: DataFrame, run_id: str) -> dict:
+        return self._commit("replace", df, run_id, None)
+
+    def rejected(self, run_id: str) -> DataFrame | None:
+        e = self.committed(run_id)
+        if e is None or not e["n_rejected"]:
+            return None
+        tag = e["path"].rsplit("-", 1)[1]
+        return self.spark.read.parquet(f"{self.folder}/_rejected/{run_id}-{tag}")
