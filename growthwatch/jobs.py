@@ -461,3 +461,56 @@ def boundary_match_report(spark: SparkSession, folder: str) -> DataFrame:
 
     s = _src(spark, folder)
     return report(cleaning.clean_locations(s.lokasi), s.batas_desa)
+
+
+# -- streams --------------------------------------------------------------------------------
+
+def _staging_stream(spark: SparkSession, folder: str):
+    from .streaming.staging import staging_stream
+
+    return staging_stream(spark, folder, name_glob="dataset.parquet")
+
+
+def stream_staging_to_readings(spark: SparkSession, folder: str) -> DataFrame:
+    from .session import work_dir
+    from .streaming import staging as st
+
+    s = _src(spark, folder)
+    root = work_dir(spark, "stream-readings")
+    q = st.stream_staging_to_readings(_staging_stream(spark, folder), st.stored_reading_pairs(s.balita, s.pengukuran),
+                                      f"{root}/sink", f"{root}/checkpoint")
+    q.awaitTermination()
+    return st.read_readings_sink(spark, f"{root}/sink")
+
+
+def stream_monthly_rates(spark: SparkSession, folder: str) -> DataFrame:
+    from .session import work_dir
+    from .streaming import staging as st
+
+    root = work_dir(spark, "stream-rates")
+    q = st.stream_monthly_rates(_staging_stream(spark, folder), f"{root}/rates", f"{root}/checkpoint")
+    q.awaitTermination()
+    return st.read_monthly_rates(spark, f"{root}/rates")
+
+
+def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    from .session import work_dir
+    from .streaming import staging as st
+
+    root = work_dir(spark, "stream-quarantine")
+    q = st.stream_quarantine(_staging_stream(spark, folder), f"{root}/valid", f"{root}/quarantine",
+                             f"{root}/checkpoint")
+    q.awaitTermination()
+    return st.quarantine_summary(spark, f"{root}/valid", f"{root}/quarantine")
+
+
+def classify_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.classify_bands(_src(spark, folder).pengukuran)
+
+
+def backfill_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.backfill_labels(_src(spark, folder).pengukuran)
+
+
+def case_count(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.case_counts(_src(spark, folder).pengukuran)

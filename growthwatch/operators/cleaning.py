@@ -121,3 +121,28 @@ def fill_unknown(children: DataFrame, places: DataFrame, markers=MISSING_MARKERS
     b = places.select(F.lit("lokasi").alias("src"), F.col("lokasi_id").alias("id"),
                       fill_unknown_col("posyandu", markers).alias("value"))
     return a.unionByName(b)
+
+
+def classify_bands(readings: DataFrame) -> DataFrame:
+    """The band label of each of a reading's three z-scores (NaN and out-of-range give NULL)."""
+    from ..functions.bands import classify
+
+    return readings.select("pengukuran_id", *[classify(f"zs_{lab}", lab).alias(f"{lab}_band") for lab in LABEL_COLS])
+
+
+def backfill_labels(readings: DataFrame, markers=MISSING_MARKERS) -> DataFrame:
+    """Labels with missing ones filled from the bands; ``filled`` counts labels actually filled."""
+    from ..functions.bands import classify
+    from ..functions.text import is_missing
+
+    filled = sum(F.when(is_missing(lab, markers) & classify(f"zs_{lab}", lab).isNotNull(), 1).otherwise(0)
+                 for lab in LABEL_COLS)
+    return readings.select("pengukuran_id", *[backfill(lab, f"zs_{lab}", lab, markers).alias(lab) for lab in LABEL_COLS],
+                           filled.cast("int").alias("filled"))
+
+
+def case_counts(readings: DataFrame) -> DataFrame:
+    """jumlahkasus of each reading from its own scores."""
+    from ..functions.bands import case_count
+
+    return readings.select("pengukuran_id", case_count().alias("jumlahkasus"))
