@@ -34,3 +34,14 @@ def boundary_match_report(clean_places: DataFrame, boundaries: DataFrame) -> Dat
                          F.coalesce("n_locations", F.lit(0)).cast("long").alias("n_locations"),
                          F.coalesce("n_boundaries", F.lit(0)).cast("long").alias("n_boundaries"),
                          F.coalesce("n_districts", F.lit(0)).cast("long").alias("n_districts"))
+
+
+def boundary_match_sql(clean_lokasi_cte: str) -> str:
+    """DuckDB SQL for ``boundary_match_report`` given the cleaned-locations CTE."""
+    return f"""WITH {clean_lokasi_cte},
+v AS (SELECT desa_kel, count(*) AS n_locations, count(DISTINCT kec) AS n_districts FROM clean_lokasi
+      WHERE desa_kel IS NOT NULL GROUP BY desa_kel),
+b AS (SELECT name_4, count(*) AS n_boundaries FROM batas_desa WHERE name_4 IS NOT NULL GROUP BY name_4)
+SELECT COALESCE(v.desa_kel, b.name_4) AS desa_kel, COALESCE(v.n_locations, 0) AS n_locations,
+  COALESCE(b.n_boundaries, 0) AS n_boundaries, COALESCE(v.n_districts, 0) AS n_districts
+FROM v FULL OUTER JOIN b ON v.desa_kel = b.name_4"""
