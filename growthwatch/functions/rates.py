@@ -62,12 +62,10 @@ def rate(ind: Indicator) -> Column:
     return rate_from(F.count_if(ind.past()), F.count(ind.score))
 
 
-def hundredths(k: Column | str, n: Column | str) -> Column:
-    """The rate in hundredths of a percent, rounded half up in exact integer arithmetic."""
-    k = F.col(k) if isinstance(k, str) else k
-    n = F.col(n) if isinstance(n, str) else n
-    k, n = k.cast("long"), n.cast("long")
-    return F.when(n > 0, F.floor((F.lit(20000) * k + n) / (F.lit(2) * n)).cast("long"))
+def hundredths(k: str, n: str) -> Column:
+    """The rate in hundredths of a percent, rounded half up: (20000k + n) div 2n in exact integer arithmetic."""
+    kk, nn = f"CAST(`{k}` AS BIGINT)", f"CAST(`{n}` AS BIGINT)"
+    return F.expr(f"CASE WHEN {nn} > 0 THEN ({kk} * 20000 + {nn}) div ({nn} * 2) END")
 
 
 def short_label(h: Column) -> Column:

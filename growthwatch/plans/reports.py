@@ -37,7 +37,7 @@ def _count_aggs(inds=R.INDICATORS) -> list[Column]:
 def _kpi_fields(ind: R.Indicator) -> dict[str, Column]:
     k, n = F.col(f"{ind.key}_k"), F.col(f"{ind.key}_n")
     r = R.rate_from(k, n)
-    label = R.short_label(R.hundredths(k, n))
+    label = R.short_label(R.hundredths(f"{ind.key}_k", f"{ind.key}_n"))
     return {
         "n_scored": n, "rate": r, "rate_label": label,
         "below_target": R.below_target(r, ind), "above_target": R.above_target(r, ind),

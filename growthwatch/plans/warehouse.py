@@ -28,11 +28,15 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._logs: dict[str, TableLog] = {}
 
     def log(self, name: str) -> TableLog:
-        if name in CLEAN_SCHEMAS:
-            return TableLog(self.spark, f"{self.root}/clean/{name}", CLEAN_SCHEMAS[name])
-        return TableLog(self.spark, f"{self.root}/star/{name}", STAR_SCHEMAS[name])
+        if name not in self._logs:
+            if name in CLEAN_SCHEMAS:
+                self._logs[name] = TableLog(self.spark, f"{self.root}/clean/{name}", CLEAN_SCHEMAS[name])
+            else:
+                self._logs[name] = TableLog(self.spark, f"{self.root}/star/{name}", STAR_SCHEMAS[name])
+        return self._logs[name]
 
     def table(self, name: str) -> DataFrame:
         df = self.log(name).read()

@@ -31,6 +31,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/growthwatch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool | None:
+    """Whether a path exists, asked of the cluster's file system; None when that cannot be asked."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    except Exception:
+        return None
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder (survives executor loss)."""
     shared_dir(df.sparkSession)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from .tables import TableLog
+from .tables import TableLog, write_counted
 
 WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "dateFormat": "yyyy-MM-dd",
@@ -51,8 +51,8 @@ class CsvExport:
         import uuid
 
         path = f"{self.log.folder}/export-{run_id}-{uuid.uuid4().hex[:12]}"
-        write_csv(df, path, single_file)
-        n = read_csv(self.spark, path, df.schema).count()
+        out = df.coalesce(1) if single_file else df
+        n = write_counted(out, path, "csv", **WRITE_OPTIONS)
         return self.log.record("replace", path, run_id, n)
 
     def current_path(self) -> str | None:

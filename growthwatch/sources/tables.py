@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import SOURCE_SCHEMAS
+from ..session import path_exists
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -66,6 +67,15 @@ class Sources:
         return self["batas_desa"]
 
 
+def write_counted(df: DataFrame, path: str, fmt: str = "parquet", **options) -> int:
+    """Write ``df`` to a new folder and return its row count, observed during the write itself."""
+    from pyspark.sql import Observation
+
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("n")).write.format(fmt).options(**options).save(path)
+    return int(obs.get["n"])
+
+
 LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("kind", T.StringType()),
@@ -90,20 +100,29 @@ class TableLog:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.schema = schema
+        self._entries: list | None = None
 
     @property
     def log_path(self) -> str:
         return f"{self.folder}/_log"
 
     def entries(self) -> list:
-        """Commit entries in order (one small row per commit)."""
+        """Commit entries in order (one small row per commit), read once per instance.
+
+        With one writer at a time the writer's own view stays current: its commits are
+        added to the cached list as they are recorded.
+        """
         from pyspark.errors import AnalysisException
 
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
-        except AnalysisException:
-            return []
-        return sorted(rows, key=lambda r: r["seq"])
+        if self._entries is None and path_exists(self.spark, self.log_path) is False:
+            self._entries = []
+        if self._entries is None:
+            try:
+                rows = [r.asDict() for r in self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()]
+            except AnalysisException:
+                rows = []
+            self._entries = sorted(rows, key=lambda r: r["seq"])
+        return list(self._entries)
 
     def live(self, exclude_run: str | None = None) -> list:
         """Entries that make up the current contents."""
@@ -143,13 +162,10 @@ class TableLog:
 
         tag = uuid.uuid4().hex[:12]
         path = f"{self.folder}/{kind}-{run_id}-{tag}"
-        df.write.parquet(path)
-        n_rows = self.spark.read.parquet(path).count()
+        n_rows = write_counted(df, path)
         n_rej = 0
         if rejected is not None:
-            rej_path = f"{self.folder}/_rejected/{run_id}-{tag}"
-            rejected.write.parquet(rej_path)
-            n_rej = self.spark.read.parquet(rej_path).count()
+            n_rej = write_counted(rejected, f"{self.folder}/_rejected/{run_id}-{tag}")
         return self.record(kind, path, run_id, n_rows, n_rej)
 
     def record(self, kind: str, path: str, run_id: str, n_rows: int, n_rejected: int = 0) -> dict:
@@ -159,6 +175,7 @@ class TableLog:
                  "n_rows": int(n_rows), "n_rejected": int(n_rejected)}
         (self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self.log_path))
+        self._entries = self.entries() + [entry]
         return entry
 
     def append(self, df: DataFrame, run_id: str, rejected: DataFrame | None = None) -> dict:
