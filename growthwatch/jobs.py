@@ -258,29 +258,40 @@ def _known(s: Sources) -> DataFrame:
     return star.known_readings(cleaning.clean_readings(s.pengukuran), s.balita)
 
 
+def _published(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write one star table to a fresh warehouse folder and return it as stored."""
+    from .plans.warehouse import Warehouse
+    from .session import work_dir
+
+    wh = Warehouse(spark, work_dir(spark, "warehouse"))
+    wh.publish(name, lambda: df, "build")
+    return wh.table(name)
+
+
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return star.build_dim_date(cleaning.clean_readings(_src(spark, folder).pengukuran))
+    return _published(spark, "dim_date", star.build_dim_date(cleaning.clean_readings(_src(spark, folder).pengukuran)))
 
 
 def build_dim_lokasi(spark: SparkSession, folder: str) -> DataFrame:
-    return star.build_dim_lokasi(cleaning.clean_locations(_src(spark, folder).lokasi))
+    return _published(spark, "dim_lokasi", star.build_dim_lokasi(cleaning.clean_locations(_src(spark, folder).lokasi)))
 
 
 def build_dim_pengukuran(spark: SparkSession, folder: str) -> DataFrame:
-    return star.build_dim_pengukuran(cleaning.clean_readings(_src(spark, folder).pengukuran))
+    clean = cleaning.clean_readings(_src(spark, folder).pengukuran)
+    return _published(spark, "dim_pengukuran", star.build_dim_pengukuran(clean))
 
 
 def build_dim_status(spark: SparkSession, folder: str) -> DataFrame:
-    return star.build_dim_status(_known(_src(spark, folder)))
+    return _published(spark, "dim_status", star.build_dim_status(_known(_src(spark, folder))))
 
 
 def build_dim_balita(spark: SparkSession, folder: str) -> DataFrame:
-    return star.build_dim_balita(cleaning.clean_children(_src(spark, folder).balita))
+    return _published(spark, "dim_balita", star.build_dim_balita(cleaning.clean_children(_src(spark, folder).balita)))
 
 
 def build_fact_gizi(spark: SparkSession, folder: str) -> DataFrame:
     known = _known(_src(spark, folder))
-    return star.build_fact_gizi(known, star.build_dim_status(known))
+    return _published(spark, "fact_gizi", star.build_fact_gizi(known, star.build_dim_status(known)))
 
 
 def star_view(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,8 +22,9 @@ def build_dim_date(clean_readings: DataFrame) -> DataFrame:
     """Each observed reading date with its year, month and day (not a full calendar)."""
     d = (clean_readings.where(F.col("tanggal_pengukuran").isNotNull())
          .select(F.col("tanggal_pengukuran").alias("date_id")).distinct())
+    # one row per calendar day with data: a few thousand rows however large the readings grow
     return d.select("date_id", F.year("date_id").alias("year"), F.month("date_id").alias("month"),
-                    F.dayofmonth("date_id").alias("day"))
+                    F.dayofmonth("date_id").alias("day")).orderBy("date_id")
 
 
 def build_dim_lokasi(clean_locations: DataFrame) -> DataFrame:

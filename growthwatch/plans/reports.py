@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rates as R
-from ..functions.dates import SAVED_RANGE, in_month, month_start
+from ..functions.dates import SAVED_RANGE, in_month, in_year, month_start
 
 DEFAULT_YEAR, DEFAULT_MONTH = 2022, 10
 
@@ -90,7 +90,7 @@ def kpi_all_periods(facts: DataFrame, underweight_target: float = 13) -> DataFra
 
 def kpi_latest_month(facts: DataFrame, year: int = DEFAULT_YEAR, underweight_target: float = 13) -> DataFrame:
     """The four KPI cards for the last month with data in ``year`` (no rows if none)."""
-    monthly = (facts.where(F.col("date_id").isNotNull() & (F.year("date_id") == year))
+    monthly = (facts.where(in_year("date_id", year))
                .groupBy(F.year("date_id").alias("year"), F.month("date_id").alias("month"))
                .agg(*_count_aggs()))
     # at most twelve rows, so a global window is bounded

@@ -20,6 +20,14 @@ def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType | No
     return conform(df, schema) if schema is not None else df
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A declared table with no rows yet, e.g. the normalised tables before the first load."""
+    from ..schemas import STAR_SCHEMAS
+
+    schema = SOURCE_SCHEMAS.get(name) or STAR_SCHEMAS[name]
+    return spark.createDataFrame([], schema)
+
+
 class Sources:
     """The source tables of one folder (``<folder>/<name>.parquet``), read lazily.
 
