@@ -454,6 +454,18 @@ def child_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return _analytics().child_identity_clusters(_src(spark, folder).balita)
 
 
+def age_band_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().age_band_prevalence(facts_from_sources(_src(spark, folder)))
+
+
+def stunting_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().stunting_transitions(facts_from_sources(_src(spark, folder)))
+
+
+def health_post_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().health_post_reporting_gaps(facts_from_sources(_src(spark, folder), places=True))
+
+
 def dashboard_period_bundle(spark: SparkSession, folder: str) -> DataFrame:
     from .plans.bundle import dashboard_period_bundle as bundle
 

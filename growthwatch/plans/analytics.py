@@ -234,3 +234,64 @@ def child_identity_clusters(children: DataFrame, max_rounds: int = 100) -> DataF
     return (nodes.join(sizes, "label").select("balita_id", F.col("label").alias("cluster_id"), "cluster_size"))
 
 
+
+
+# -- further analyses -----------------------------------------------------------------------
+
+# Age groups used for under-five growth reporting, in months: (label, lower inclusive, upper exclusive).
+AGE_BANDS = [("0-5", 0, 6), ("6-11", 6, 12), ("12-23", 12, 24), ("24-35", 24, 36), ("36-47", 36, 48),
+             ("48-59", 48, 60), ("60+", 60, 100000)]
+
+
+def age_in_months(c: str = "usia_saat_ukur") -> F.Column:
+    """Age text to whole months: 'N Bulan' gives N, 'Y Tahun - M Bulan - D Hari' gives 12Y + M; else NULL."""
+    months_only = F.regexp_extract(F.col(c), r"^(\d+) Bulan$", 1)
+    years = F.regexp_extract(F.col(c), r"^(\d+) Tahun - (\d+) Bulan - (\d+) Hari$", 1)
+    months = F.regexp_extract(F.col(c), r"^(\d+) Tahun - (\d+) Bulan - (\d+) Hari$", 2)
+    return (F.when(months_only != "", months_only.cast("int"))
+            .when(years != "", years.cast("int") * 12 + months.cast("int")))
+
+
+def age_band(months: F.Column) -> F.Column:
+    out = None
+    for label, lo, hi in AGE_BANDS:
+        cond = (months >= lo) & (months < hi)
+        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
+    return out
+
+
+def age_band_prevalence(facts: DataFrame) -> DataFrame:
+    """The four rates per age band at measurement (NULL band when the age text cannot be read)."""
+    return (facts.groupBy(age_band(age_in_months()).alias("age_band"))
+            .agg(F.count(F.lit(1)).alias("n_readings"), *_rate_aggs()))
+
+
+def stunting_transitions(facts: DataFrame) -> DataFrame:
+    """Per month, children whose stunting status changed since their previous reading day.
+
+    A child's status on a day is that of the day's reading with the largest id; days
+    without a height-for-age score are skipped. One window over one row per (child, day).
+    """
+    days = (facts.where(F.col("date_id").isNotNull() & F.col("zs_tb_u").isNotNull())
+            .groupBy("balita_id", "date_id")
+            .agg(F.max_by(STUNT.past(), "pengukuran_id").alias("stunted")))
+    w = Window.partitionBy("balita_id").orderBy("date_id")
+    steps = days.withColumn("was", F.lag("stunted").over(w)).where(F.col("was").isNotNull())
+    return (steps.groupBy(month_start("date_id").alias("month"))
+            .agg(F.count_if(~F.col("was") & F.col("stunted")).alias("became_stunted"),
+                 F.count_if(F.col("was") & ~F.col("stunted")).alias("recovered"),
+                 F.count_if(F.col("was") & F.col("stunted")).alias("stayed_stunted"),
+                 F.count_if(~F.col("was") & ~F.col("stunted")).alias("stayed_not_stunted")))
+
+
+def health_post_reporting_gaps(facts: DataFrame) -> DataFrame:
+    """Per health post: first and last month with readings, and the months between with none."""
+    per_post = (facts.where(F.col("date_id").isNotNull())
+                .groupBy("desa_kel", "posyandu")
+                .agg(F.min(month_start("date_id")).alias("first_month"),
+                     F.max(month_start("date_id")).alias("last_month"),
+                     F.count_distinct(month_start("date_id")).alias("months_with_data"),
+                     F.count(F.lit(1)).alias("n_readings")))
+    span = F.months_between("last_month", "first_month").cast("long") + 1
+    return per_post.select("desa_kel", "posyandu", "first_month", "last_month", "months_with_data",
+                           (span - F.col("months_with_data")).alias("months_missing"), "n_readings")

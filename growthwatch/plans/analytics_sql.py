@@ -58,3 +58,33 @@ agg AS (SELECT desa_kel, CAST(year(date_id) AS INTEGER) AS year, CAST(month(date
     f"SELECT desa_kel, year, month, '{i.key}' AS indicator, {i.key}_n AS n_scored, "
     f"{rate_of(f'{i.key}_k', f'{i.key}_n')} AS rate, {rate_of(f'{i.key}_k', f'{i.key}_n')} <= {i.target} AS met, "
     f"{rate_of(f'{i.key}_k', f'{i.key}_n')} >= {i.target} AS missed FROM agg" for i in R.INDICATORS)
+
+_AGE = ("CASE WHEN regexp_full_match(r.usia_saat_ukur, '\\d+ Bulan') "
+        "THEN CAST(regexp_extract(r.usia_saat_ukur, '^(\\d+) Bulan$', 1) AS INTEGER) "
+        "WHEN regexp_full_match(r.usia_saat_ukur, '\\d+ Tahun - \\d+ Bulan - \\d+ Hari') "
+        "THEN 12 * CAST(regexp_extract(r.usia_saat_ukur, '^(\\d+) Tahun', 1) AS INTEGER) "
+        "+ CAST(regexp_extract(r.usia_saat_ukur, 'Tahun - (\\d+) Bulan', 1) AS INTEGER) END")
+_BANDS = [("0-5", 0, 6), ("6-11", 6, 12), ("12-23", 12, 24), ("24-35", 24, 36), ("36-47", 36, 48),
+          ("48-59", 48, 60), ("60+", 60, 100000)]
+AGE_BAND_PREVALENCE_SQL = f"""WITH {FACTS_CTE},
+aged AS (SELECT f.*, {_AGE} AS age FROM facts f JOIN clean_pengukuran r ON f.pengukuran_id = r.pengukuran_id)
+SELECT CASE {' '.join(f"WHEN age >= {lo} AND age < {hi} THEN '{b}'" for b, lo, hi in _BANDS)} END AS age_band,
+  count(*) AS n_readings, {rates_select()}
+FROM aged GROUP BY 1"""
+
+STUNTING_TRANSITIONS_SQL = f"""WITH {FACTS_CTE},
+days AS (SELECT balita_id, date_id, arg_max(zs_tb_u < -2, pengukuran_id) AS stunted FROM facts
+         WHERE date_id IS NOT NULL AND zs_tb_u IS NOT NULL GROUP BY ALL),
+steps AS (SELECT date_id, stunted, lag(stunted) OVER (PARTITION BY balita_id ORDER BY date_id) AS was FROM days)
+SELECT {month_of('date_id')} AS month, count_if(NOT was AND stunted) AS became_stunted,
+  count_if(was AND NOT stunted) AS recovered, count_if(was AND stunted) AS stayed_stunted,
+  count_if(NOT was AND NOT stunted) AS stayed_not_stunted
+FROM steps WHERE was IS NOT NULL GROUP BY 1"""
+
+HEALTH_POST_REPORTING_GAPS_SQL = f"""WITH {FACTS_PLACES_CTE},
+per_post AS (SELECT desa_kel, posyandu, min({month_of('date_id')}) AS first_month, max({month_of('date_id')}) AS last_month,
+  count(DISTINCT {month_of('date_id')}) AS months_with_data, count(*) AS n_readings
+  FROM fp WHERE date_id IS NOT NULL GROUP BY ALL)
+SELECT desa_kel, posyandu, first_month, last_month, months_with_data,
+  CAST(date_diff('month', first_month, last_month) + 1 - months_with_data AS BIGINT) AS months_missing, n_readings
+FROM per_post"""

@@ -20,7 +20,7 @@ from ..operators.star import STATUS_COLS, TRIPLE
 from ..schemas import PLACE_COLS
 from ..sources.tables import Sources
 
-FACT_COLS = ["pengukuran_id", "balita_id", "lokasi_id", "date_id", "berat", "tinggi",
+FACT_COLS = ["pengukuran_id", "balita_id", "lokasi_id", "date_id", "usia_saat_ukur", "berat", "tinggi",
              "zs_bb_u", "zs_tb_u", "zs_bb_tb", *STATUS_COLS, "jumlahkasus"]
 
 
@@ -32,7 +32,7 @@ def facts_from_sources(src: Sources, places: bool = False, sex: bool = False) ->
         kids = kids.withColumn("jk", title_case(null_if_marker("jk")))
     f = r.join(kids, "balita_id", "inner").select(
         "pengukuran_id", "balita_id", "lokasi_id", F.col("tanggal_pengukuran").alias("date_id"),
-        "berat", "tinggi", "zs_bb_u", "zs_tb_u", "zs_bb_tb",
+        "usia_saat_ukur", "berat", "tinggi", "zs_bb_u", "zs_tb_u", "zs_bb_tb",
         *[F.col(a).alias(b) for a, b in zip(TRIPLE, STATUS_COLS)],
         case_count().alias("jumlahkasus"), *(["jk"] if sex else []),
     )

@@ -85,6 +85,9 @@ PAIRS = [
     ("stream_monthly_rates", staging_sql.STREAM_MONTHLY_RATES_SQL),
     ("stream_quarantine", staging_sql.STREAM_QUARANTINE_SQL),
     ("normalise_batch", normalise_sql.NORMALISE_BATCH_SQL),
+    ("age_band_prevalence", analytics_sql.AGE_BAND_PREVALENCE_SQL),
+    ("stunting_transitions", analytics_sql.STUNTING_TRANSITIONS_SQL),
+    ("health_post_reporting_gaps", analytics_sql.HEALTH_POST_REPORTING_GAPS_SQL),
 ]
 
 
