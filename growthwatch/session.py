@@ -42,9 +42,15 @@ def path_exists(spark: SparkSession, path: str) -> bool | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder (survives executor loss)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage: write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    Like a reliable checkpoint it survives executor loss and freezes non-deterministic
+    layouts (sampled range bounds, row positions), but the data is computed only once.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scalar(df: DataFrame):
