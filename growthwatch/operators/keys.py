@@ -20,6 +20,14 @@ def max_id(df: DataFrame, col: str) -> int:
     return int(scalar(df.agg(F.coalesce(F.max(col), F.lit(0)).alias("m")))["m"])
 
 
+def default_partitions(spark) -> int:
+    """The session's shuffle partition count, or the default parallelism when it is not a number."""
+    try:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except (TypeError, ValueError):
+        return max(1, spark.sparkContext.defaultParallelism)
+
+
 def dense_ids(df: DataFrame, order_cols: list[str | Column], id_col: str, start: int = 0,
               num_partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = start+1..start+N in ascending ``order_cols`` (NULLs last).
@@ -28,7 +36,7 @@ def dense_ids(df: DataFrame, order_cols: list[str | Column], id_col: str, start:
     distinct ids in an unspecified order, so order by a unique key for repeatable ids.
     """
     spark = df.sparkSession
-    n = num_partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = num_partitions or default_partitions(spark)
     order = [(F.col(c) if isinstance(c, str) else c).asc_nulls_last() for c in order_cols]
     cols = df.columns
     laid_out = (df.repartitionByRange(n, *order)

@@ -202,38 +202,39 @@ def fact_positional_keys(src: Sources) -> DataFrame:
             .select("pengukuran_id", "zs_tb_u_source", "zs_tb_u_positional"))
 
 
-def child_identity_clusters(children: DataFrame, max_rounds: int = 100) -> DataFrame:
+def child_identity_clusters(children: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Connected components of child records linked by identity number or by (name, birth date, place).
 
     Links are never expanded into pairs: each round takes the smallest label within
     each nik group and each (name, birth date, place) group and hands it to the
-    members, until no label changes. Each round is checkpointed in the shared folder.
+    members, then lets every record jump to the label of its label (pointer jumping),
+    so long chains of links collapse in a logarithmic number of rounds. Each round is
+    materialised in the shared folder; the loop ends when no label changes.
     """
     name_key = F.lower(F.trim(F.col("nama")))
-    nodes = children.select("balita_id", "nik", name_key.alias("_name"), "tgl_lahir", "lokasi_id",
-                            F.col("balita_id").alias("label"))
+    cols = ["balita_id", "nik", "_name", "tgl_lahir", "lokasi_id"]
+    nodes = materialize(children.select("balita_id", "nik", name_key.alias("_name"), "tgl_lahir", "lokasi_id",
+                                        F.col("balita_id").alias("label")))
     by_name = ["_name", "tgl_lahir", "lokasi_id"]
-    nodes = materialize(nodes)
     for _ in range(max_rounds):
         g1 = nodes.where(F.col("nik").isNotNull()).groupBy("nik").agg(F.min("label").alias("_l1"))
-        named = nodes
-        for c in by_name:
-            named = named.where(F.col(c).isNotNull())
+        named = nodes.where(F.col("_name").isNotNull() & F.col("tgl_lahir").isNotNull()
+                            & F.col("lokasi_id").isNotNull())
         g2 = named.groupBy(*by_name).agg(F.min("label").alias("_l2"))
-        nxt = materialize(nodes.join(g1, "nik", "left").join(g2, by_name, "left")
-                          .select("balita_id", "nik", "_name", "tgl_lahir", "lokasi_id", "label",
-                                  F.least("label", F.coalesce("_l1", "label"),
-                                          F.coalesce("_l2", "label")).alias("_new")))
+        hop = (nodes.join(g1, "nik", "left").join(g2, by_name, "left")
+               .select(*cols, "label", F.least("label", F.coalesce("_l1", "label"),
+                                               F.coalesce("_l2", "label")).alias("_hop")))
+        jump = nodes.select(F.col("balita_id").alias("_target"), F.col("label").alias("_target_label"))
+        nxt = materialize(hop.join(jump, hop._hop == jump._target, "left")
+                          .select(*cols, "label", F.least("_hop", F.coalesce("_target_label", "_hop")).alias("_new")))
         changed = nxt.where(F.col("_new") < F.col("label")).limit(1).count()
-        nodes = nxt.select("balita_id", "nik", "_name", "tgl_lahir", "lokasi_id", F.col("_new").alias("label"))
+        nodes = nxt.select(*cols, F.col("_new").alias("label"))
         if changed == 0:
             break
     else:
         raise RuntimeError("identity clusters did not converge")
     sizes = nodes.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (nodes.join(sizes, "label").select("balita_id", F.col("label").alias("cluster_id"), "cluster_size"))
-
-
+    return nodes.join(sizes, "label").select("balita_id", F.col("label").alias("cluster_id"), "cluster_size")
 
 
 # -- further analyses -----------------------------------------------------------------------

@@ -71,6 +71,18 @@ def test_identity_clusters_follow_chains(spark):
     assert out == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 5: (5, 1)}
 
 
+def test_identity_clusters_collapse_a_long_chain(spark):
+    # made-up chain of 40 records: neighbours share a nik or a name/birth/place, alternately
+    d = dt.date(2020, 1, 1)
+    rows = []
+    for i in range(1, 41):
+        nik = f"N{(i + 1) // 2}"
+        name = f"child {i // 2}"
+        rows.append((i, nik, name, "P", d, 3.0, 50.0, None, 1))
+    out = analytics.child_identity_clusters(spark.createDataFrame(rows, BALITA), max_rounds=12).collect()
+    assert {(r["cluster_id"], r["cluster_size"]) for r in out} == {(1, 40)}
+
+
 def test_approx_children_within_bounds(spark, folder):
     facts = facts_from_sources(Sources(spark, folder), places=True)
     exact = {r["desa_kel"]: r["n"] for r in facts.groupBy("desa_kel").agg(F.count_distinct("balita_id").alias("n")).collect()}

@@ -65,3 +65,27 @@ def test_incremental_refresh_equals_full_rebuild(spark, small, scratch):
     inc, full = Warehouse(spark, f"{scratch}/inc"), Warehouse(spark, f"{scratch}/full")
     for t in STAR_ORDER:
         assert same_rows(inc.table(t), full.table(t)), t
+
+
+def test_serial_keys_are_dense_and_repeatable(spark, small):
+    from growthwatch.operators.ingest import serial_keys
+    from growthwatch.operators.keys import max_id
+
+    a = serial_keys(small.dataset, small.lokasi).collect()
+    b = serial_keys(small.dataset.repartition(5), small.lokasi).collect()
+    m = max_id(small.lokasi, "lokasi_id")
+    assert sorted(r["new_id"] for r in a) == list(range(m + 1, m + 1 + len(a)))
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_load_and_report_reads_the_refreshed_warehouse(spark, small, scratch):
+    from growthwatch.plans.facts import facts_from_sources
+    from growthwatch.plans.reports import monthly_trend
+    from growthwatch.plans.warehouse import monthly_trend_from
+
+    store = Store(spark, f"{scratch}/store", small)
+    normalise.normalise_batch(store, small.dataset, "batch")
+    refresh_warehouse(spark, store.sources(), f"{scratch}/wh", "daily")
+    from_warehouse = monthly_trend_from(Warehouse(spark, f"{scratch}/wh"))
+    from_sources = monthly_trend(facts_from_sources(store.sources()))
+    assert same_rows(from_warehouse, from_sources)
