@@ -11,10 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import cleaning, star
-from .plans import reports
+from .operators import cleaning, constraints, ingest, quality, star
+from .plans import analytics, bundle, normalise, reports, warehouse
 from .plans.facts import facts_from_sources
+from .schemas import BALITA, PENGUKURAN
+from .session import work_dir
+from .sources import boundaries
+from .sources import csv as csv_io
 from .sources.tables import Sources
+from .streaming import staging as streams
 
 
 def _src(spark: SparkSession, folder: str) -> Sources:
@@ -142,114 +147,81 @@ def date_range_flag(spark: SparkSession, folder: str) -> DataFrame:
 # -- loads ----------------------------------------------------------------------------------
 
 def _store(spark: SparkSession, folder: str):
-    from .plans.normalise import Store
-    from .session import work_dir
-
-    return Store(spark, work_dir(spark, "store"), _src(spark, folder))
+    return normalise.Store(spark, work_dir(spark, "store"), _src(spark, folder))
 
 
 def load_locations(spark: SparkSession, folder: str) -> DataFrame:
-    from .plans.normalise import normalise_steps
-
     store = _store(spark, folder)
-    normalise_steps(store, store.base.dataset, "batch", upto="lokasi")
+    normalise.normalise_steps(store, store.base.dataset, "batch", upto="lokasi")
     return store.added("lokasi", "batch")
 
 
 def load_children(spark: SparkSession, folder: str) -> DataFrame:
-    from .plans.normalise import normalise_steps
-
     store = _store(spark, folder)
-    normalise_steps(store, store.base.dataset, "batch", upto="balita")
+    normalise.normalise_steps(store, store.base.dataset, "batch", upto="balita")
     return store.added("balita", "batch")
 
 
 def load_readings(spark: SparkSession, folder: str) -> DataFrame:
-    from .plans.normalise import normalise_steps
-
     store = _store(spark, folder)
-    normalise_steps(store, store.base.dataset, "batch", upto="pengukuran")
+    normalise.normalise_steps(store, store.base.dataset, "batch", upto="pengukuran")
     return store.added("pengukuran", "batch")
 
 
 def normalise_batch(spark: SparkSession, folder: str) -> DataFrame:
-    from .plans import normalise
-
     store = _store(spark, folder)
     return normalise.normalise_batch(store, store.base.dataset, "batch")
 
 
 def normalise_late_batch(spark: SparkSession, folder: str) -> DataFrame:
-    from .plans import normalise
-
     store = _store(spark, folder)
     return normalise.normalise_late_batch(store, store.base.dataset, store.base["dataset_late"])
 
 
 def late_batch_effect(spark: SparkSession, folder: str) -> DataFrame:
-    from .plans import normalise
-
     store = _store(spark, folder)
     normalise.normalise_late_batch(store, store.base.dataset, store.base["dataset_late"])
     return normalise.late_batch_effect(store)
 
 
 def serial_keys(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.ingest import serial_keys as keys
-
     s = _src(spark, folder)
-    return keys(s.dataset, s.lokasi)
+    return ingest.serial_keys(s.dataset, s.lokasi)
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.constraints import check_constraints as checks
-
     s = _src(spark, folder)
-    return checks(s.dataset, s.lokasi, s.balita, s.pengukuran)
+    return constraints.check_constraints(s.dataset, s.lokasi, s.balita, s.pengukuran)
 
 
 def lost_staging_rows(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.quality import lost_staging_rows as lost
-
     s = _src(spark, folder)
-    return lost(s.dataset, s.lokasi)
+    return quality.lost_staging_rows(s.dataset, s.lokasi)
 
 
 def nik_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.quality import nik_conflicts as conflicts
-
-    return conflicts(_src(spark, folder).dataset)
+    return quality.nik_conflicts(_src(spark, folder).dataset)
 
 
 def same_day_readings(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.quality import same_day_readings as same_day
-
-    return same_day(_src(spark, folder).dataset)
+    return quality.same_day_readings(_src(spark, folder).dataset)
 
 
 def distinct_staging(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.quality import distinct_staging as distinct
-
-    return distinct(_src(spark, folder).dataset)
+    return quality.distinct_staging(_src(spark, folder).dataset)
 
 
 def label_spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.quality import label_spelling_groups as groups
-
-    return groups(_src(spark, folder).pengukuran)
+    return quality.label_spelling_groups(_src(spark, folder).pengukuran)
 
 
 def label_score_disagreement(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.quality import label_score_disagreement as disagreement
-
-    return disagreement(_src(spark, folder).pengukuran)
+    return quality.label_score_disagreement(_src(spark, folder).pengukuran)
 
 
 def orphan_readings(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.quality import orphan_readings as orphans
-
     s = _src(spark, folder)
-    return orphans(s.pengukuran, s.balita)
+    return quality.orphan_readings(s.pengukuran, s.balita)
 
 
 # -- star schema ----------------------------------------------------------------------------
@@ -260,10 +232,8 @@ def _known(s: Sources) -> DataFrame:
 
 def _published(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Write one star table to a fresh warehouse folder and return it as stored."""
-    from .plans.warehouse import Warehouse
-    from .session import work_dir
 
-    wh = Warehouse(spark, work_dir(spark, "warehouse"))
+    wh = warehouse.Warehouse(spark, work_dir(spark, "warehouse"))
     wh.publish(name, lambda: df, "build")
     return wh.table(name)
 
@@ -307,224 +277,174 @@ def star_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_positional_keys(spark: SparkSession, folder: str) -> DataFrame:
-    from .plans.analytics import fact_positional_keys as positional
-
     s = _src(spark, folder)
-    return positional(s)
+    return analytics.fact_positional_keys(s)
 
 
 # -- sources, sinks and pipelines -----------------------------------------------------------
 
 def snapshot_tables(spark: SparkSession, folder: str) -> DataFrame:
-    from .session import work_dir
-    from .sources.csv import snapshot_tables as snapshot
-
     s = _src(spark, folder)
-    return snapshot(spark, {"lokasi": s.lokasi, "pengukuran": s.pengukuran, "balita": s.balita},
+    return csv_io.snapshot_tables(spark, {"lokasi": s.lokasi, "pengukuran": s.pengukuran, "balita": s.balita},
                     work_dir(spark, "snapshots"), "snapshot")
 
 
 def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    from .schemas import PENGUKURAN
-    from .session import work_dir
-    from .sources.csv import CsvExport, snapshot_tables as snapshot
-
     s = _src(spark, folder)
     out = work_dir(spark, "snapshots")
-    snapshot(spark, {"pengukuran": s.pengukuran}, out, "snapshot")
-    return CsvExport(spark, f"{out}/pengukuran.csv").read(PENGUKURAN)
+    csv_io.snapshot_tables(spark, {"pengukuran": s.pengukuran}, out, "snapshot")
+    return csv_io.CsvExport(spark, f"{out}/pengukuran.csv").read(PENGUKURAN)
 
 
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
-    from .plans.warehouse import load_csv_table
-    from .schemas import BALITA
-    from .session import work_dir
-    from .sources.csv import CsvExport
-
     root = work_dir(spark, "warehouse")
-    export = CsvExport(spark, f"{root}/exports/clean_balita.csv")
+    export = csv_io.CsvExport(spark, f"{root}/exports/clean_balita.csv")
     export.replace(cleaning.clean_children(_src(spark, folder).balita), "export")
-    return load_csv_table(spark, export.current_path(), f"{root}/tables/balita", BALITA, "load")
+    return warehouse.load_csv_table(spark, export.current_path(), f"{root}/tables/balita", BALITA, "load")
 
 
 def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    from .plans.warehouse import export_report
-    from .session import work_dir
-
     trend = reports.monthly_trend(facts_from_sources(_src(spark, folder)))
-    return export_report(spark, trend, work_dir(spark, "reports") + "/monthly_trend.csv", "export")
+    return warehouse.export_report(spark, trend, work_dir(spark, "reports") + "/monthly_trend.csv", "export")
 
 
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    from .plans.warehouse import refresh_warehouse as refresh
-    from .session import work_dir
-
-    return refresh(spark, _src(spark, folder), work_dir(spark, "warehouse"), "daily")
+    return warehouse.refresh_warehouse(spark, _src(spark, folder), work_dir(spark, "warehouse"), "daily")
 
 
 def load_and_report(spark: SparkSession, folder: str) -> DataFrame:
-    from .plans import normalise
-    from .plans.warehouse import Warehouse, monthly_trend_from, refresh_warehouse as refresh
-    from .session import work_dir
-
     store = _store(spark, folder)
     normalise.normalise_batch(store, store.base.dataset, "batch")
     root = work_dir(spark, "warehouse")
-    refresh(spark, store.sources(), root, "daily")
-    return monthly_trend_from(Warehouse(spark, root))
+    warehouse.refresh_warehouse(spark, store.sources(), root, "daily")
+    return warehouse.monthly_trend_from(warehouse.Warehouse(spark, root))
 
 
 def incremental_star_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    from .plans import normalise
-    from .plans.warehouse import incremental_refresh, refresh_warehouse as refresh
-    from .session import work_dir
-
     store = _store(spark, folder)
     root = work_dir(spark, "warehouse")
-    refresh(spark, store.sources(), root, "before")
+    warehouse.refresh_warehouse(spark, store.sources(), root, "before")
     normalise.normalise_batch(store, store.base.dataset, "batch")
-    return incremental_refresh(spark, store, "batch", root, "after")
+    return warehouse.incremental_refresh(spark, store, "batch", root, "after")
 
 
 # -- analyses -------------------------------------------------------------------------------
 
-def _analytics():
-    from .plans import analytics
-
-    return analytics
-
-
 def weight_change_between_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return _analytics().weight_change_between_readings(facts_from_sources(_src(spark, folder)))
+    return analytics.weight_change_between_readings(facts_from_sources(_src(spark, folder)))
 
 
 def child_latest_status(spark: SparkSession, folder: str) -> DataFrame:
-    return _analytics().child_latest_status(facts_from_sources(_src(spark, folder)))
+    return analytics.child_latest_status(facts_from_sources(_src(spark, folder)))
 
 
 def persistent_stunting_children(spark: SparkSession, folder: str) -> DataFrame:
-    return _analytics().persistent_stunting_children(facts_from_sources(_src(spark, folder)))
+    return analytics.persistent_stunting_children(facts_from_sources(_src(spark, folder)))
 
 
 def monthly_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return _analytics().monthly_coverage(facts_from_sources(_src(spark, folder), places=True))
+    return analytics.monthly_coverage(facts_from_sources(_src(spark, folder), places=True))
 
 
 def stunting_by_sex_month(spark: SparkSession, folder: str) -> DataFrame:
-    return _analytics().stunting_by_sex_month(facts_from_sources(_src(spark, folder), sex=True))
+    return analytics.stunting_by_sex_month(facts_from_sources(_src(spark, folder), sex=True))
 
 
 def yearly_prevalence_change(spark: SparkSession, folder: str) -> DataFrame:
-    return _analytics().yearly_prevalence_change(facts_from_sources(_src(spark, folder)))
+    return analytics.yearly_prevalence_change(facts_from_sources(_src(spark, folder)))
 
 
 def prevalence_by_district(spark: SparkSession, folder: str) -> DataFrame:
-    return _analytics().prevalence_by_district(facts_from_sources(_src(spark, folder), places=True))
+    return analytics.prevalence_by_district(facts_from_sources(_src(spark, folder), places=True))
 
 
 def prevalence_by_health_post(spark: SparkSession, folder: str) -> DataFrame:
-    return _analytics().prevalence_by_health_post(facts_from_sources(_src(spark, folder), places=True))
+    return analytics.prevalence_by_health_post(facts_from_sources(_src(spark, folder), places=True))
 
 
 def village_monthly_prevalence(spark: SparkSession, folder: str) -> DataFrame:
-    return _analytics().village_monthly_prevalence(facts_from_sources(_src(spark, folder), places=True))
+    return analytics.village_monthly_prevalence(facts_from_sources(_src(spark, folder), places=True))
 
 
 def village_kpi_all_periods(spark: SparkSession, folder: str) -> DataFrame:
-    return _analytics().village_kpi_all_periods(facts_from_sources(_src(spark, folder), places=True))
+    return analytics.village_kpi_all_periods(facts_from_sources(_src(spark, folder), places=True))
 
 
 def approx_children_by_village(spark: SparkSession, folder: str) -> DataFrame:
-    return _analytics().approx_children_by_village(facts_from_sources(_src(spark, folder), places=True))
+    return analytics.approx_children_by_village(facts_from_sources(_src(spark, folder), places=True))
 
 
 def approx_zscore_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return _analytics().approx_zscore_quantiles(facts_from_sources(_src(spark, folder)))
+    return analytics.approx_zscore_quantiles(facts_from_sources(_src(spark, folder)))
 
 
 def approx_birth_medians(spark: SparkSession, folder: str) -> DataFrame:
-    return _analytics().approx_birth_medians(_src(spark, folder).balita)
+    return analytics.approx_birth_medians(_src(spark, folder).balita)
 
 
 def stunting_rate_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return _analytics().stunting_rate_forecast(facts_from_sources(_src(spark, folder)))
+    return analytics.stunting_rate_forecast(facts_from_sources(_src(spark, folder)))
 
 
 def child_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return _analytics().child_identity_clusters(_src(spark, folder).balita)
+    return analytics.child_identity_clusters(_src(spark, folder).balita)
 
 
 def age_band_prevalence(spark: SparkSession, folder: str) -> DataFrame:
-    return _analytics().age_band_prevalence(facts_from_sources(_src(spark, folder)))
+    return analytics.age_band_prevalence(facts_from_sources(_src(spark, folder)))
 
 
 def stunting_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return _analytics().stunting_transitions(facts_from_sources(_src(spark, folder)))
+    return analytics.stunting_transitions(facts_from_sources(_src(spark, folder)))
 
 
 def health_post_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return _analytics().health_post_reporting_gaps(facts_from_sources(_src(spark, folder), places=True))
+    return analytics.health_post_reporting_gaps(facts_from_sources(_src(spark, folder), places=True))
 
 
 def dashboard_period_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    from .plans.bundle import dashboard_period_bundle as bundle
-
     s = _src(spark, folder)
-    return bundle(facts_from_sources(s, places=True, sex=True), s.batas_desa)
+    return bundle.dashboard_period_bundle(facts_from_sources(s, places=True, sex=True), s.batas_desa)
 
 
 def boundary_scan(spark: SparkSession, folder: str) -> DataFrame:
-    from .sources.boundaries import boundary_scan as scan
-
-    return scan(_src(spark, folder).batas_desa)
+    return boundaries.boundary_scan(_src(spark, folder).batas_desa)
 
 
 def boundary_match_report(spark: SparkSession, folder: str) -> DataFrame:
-    from .sources.boundaries import boundary_match_report as report
-
     s = _src(spark, folder)
-    return report(cleaning.clean_locations(s.lokasi), s.batas_desa)
+    return boundaries.boundary_match_report(cleaning.clean_locations(s.lokasi), s.batas_desa)
 
 
 # -- streams --------------------------------------------------------------------------------
 
 def _staging_stream(spark: SparkSession, folder: str):
-    from .streaming.staging import staging_stream
-
-    return staging_stream(spark, folder, name_glob="dataset.parquet")
+    return streams.staging_stream(spark, folder, name_glob="dataset.parquet")
 
 
 def stream_staging_to_readings(spark: SparkSession, folder: str) -> DataFrame:
-    from .session import work_dir
-    from .streaming import staging as st
-
     s = _src(spark, folder)
     root = work_dir(spark, "stream-readings")
-    q = st.stream_staging_to_readings(_staging_stream(spark, folder), st.stored_reading_pairs(s.balita, s.pengukuran),
-                                      f"{root}/sink", f"{root}/checkpoint")
+    pairs = streams.stored_reading_pairs(s.balita, s.pengukuran)
+    q = streams.stream_staging_to_readings(_staging_stream(spark, folder), pairs, f"{root}/sink",
+                                           f"{root}/checkpoint")
     q.awaitTermination()
-    return st.read_readings_sink(spark, f"{root}/sink")
+    return streams.read_readings_sink(spark, f"{root}/sink")
 
 
 def stream_monthly_rates(spark: SparkSession, folder: str) -> DataFrame:
-    from .session import work_dir
-    from .streaming import staging as st
-
     root = work_dir(spark, "stream-rates")
-    q = st.stream_monthly_rates(_staging_stream(spark, folder), f"{root}/rates", f"{root}/checkpoint")
+    q = streams.stream_monthly_rates(_staging_stream(spark, folder), f"{root}/rates", f"{root}/checkpoint")
     q.awaitTermination()
-    return st.read_monthly_rates(spark, f"{root}/rates")
+    return streams.read_monthly_rates(spark, f"{root}/rates")
 
 
 def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    from .session import work_dir
-    from .streaming import staging as st
-
     root = work_dir(spark, "stream-quarantine")
-    q = st.stream_quarantine(_staging_stream(spark, folder), f"{root}/valid", f"{root}/quarantine",
+    q = streams.stream_quarantine(_staging_stream(spark, folder), f"{root}/valid", f"{root}/quarantine",
                              f"{root}/checkpoint")
     q.awaitTermination()
-    return st.quarantine_summary(spark, f"{root}/valid", f"{root}/quarantine")
+    return streams.quarantine_summary(spark, f"{root}/valid", f"{root}/quarantine")
 
 
 def classify_bands(spark: SparkSession, folder: str) -> DataFrame:
