@@ -20,7 +20,6 @@ from ..functions.text import (
     title_case,
 )
 from ..schemas import LABEL_COLS, SCORE_COLS
-from ..session import scalar
 
 
 def _string_cols(df: DataFrame) -> list[str]:
@@ -51,17 +50,16 @@ def drop_invalid_readings(readings: DataFrame) -> DataFrame:
 def birth_medians(children: DataFrame) -> DataFrame:
     """Exact table-wide medians of birth weight and length (NaN and NULL ignored).
 
-    One row: ``bb_lahir_median``, ``tb_lahir_median``, ``n_bb``, ``n_tb``. ``median``
-    is exact (interpolated between the two middle values); its buffer grows with the
-    number of distinct values, which is small for birth sizes recorded to 0.1.
+    One row: ``bb_lahir_median``, ``tb_lahir_median``, ``n_bb``, ``n_tb``. The medians
+    are exact (mean of the two middle values for an even count) and computed without
+    gathering the column into one task (``quantiles.exact_median``).
     """
-    bb, tb = nan_to_null("bb_lahir"), nan_to_null("tb_lahir")
-    return children.agg(
-        F.median(bb).cast("double").alias("bb_lahir_median"),
-        F.median(tb).cast("double").alias("tb_lahir_median"),
-        F.count(bb).alias("n_bb"),
-        F.count(tb).alias("n_tb"),
-    )
+    from .quantiles import exact_median
+
+    bb, n_bb = exact_median(children, "bb_lahir")
+    tb, n_tb = exact_median(children, "tb_lahir")
+    return children.sparkSession.createDataFrame(
+        [(bb, tb, n_bb, n_tb)], "bb_lahir_median double, tb_lahir_median double, n_bb bigint, n_tb bigint")
 
 
 def clean_children(children: DataFrame, markers=MISSING_MARKERS, medians: tuple | None = None) -> DataFrame:
@@ -71,8 +69,9 @@ def clean_children(children: DataFrame, markers=MISSING_MARKERS, medians: tuple
     are computed from ``children`` with one global aggregate.
     """
     if medians is None:
-        m = scalar(birth_medians(children))
-        medians = (m["bb_lahir_median"], m["tb_lahir_median"])
+        from .quantiles import exact_median
+
+        medians = (exact_median(children, "bb_lahir")[0], exact_median(children, "tb_lahir")[0])
     bb_med, tb_med = medians
     out = title_case_strings(sentinel_to_null(children, markers))
     return out.withColumns({

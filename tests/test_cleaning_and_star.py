@@ -115,3 +115,20 @@ def test_fact_status_ids_match_null_triples(spark):
     assert [fact[i]["fact_id"] for i in (5, 6, 7)] == [1, 2, 3]
     assert [fact[i]["jumlahkasus"] for i in (5, 6, 7)] == [3, 0, 0]
     assert fact[5]["lokasi_id"] == 4
+
+
+def test_exact_median_matches_python_on_random_columns(spark):
+    import random
+    import statistics
+
+    from growthwatch.operators.quantiles import exact_median
+
+    rng = random.Random(7)
+    for size in (1, 2, 5, 60, 501):
+        values = [rng.choice([None, float("nan"), round(rng.uniform(-5, 5), 1), rng.randint(-3, 3)])
+                  for _ in range(size)]
+        df = spark.createDataFrame([(float(v) if v is not None else None,) for v in values], "bb_lahir double")
+        clean = [float(v) for v in values if v is not None and v == v]
+        got, n = exact_median(df.repartition(3), "bb_lahir")
+        assert n == len(clean)
+        assert got == (statistics.median(clean) if clean else None)
