@@ -51,13 +51,13 @@ def birth_medians(children: DataFrame) -> DataFrame:
     """Exact table-wide medians of birth weight and length (NaN and NULL ignored).
 
     One row: ``bb_lahir_median``, ``tb_lahir_median``, ``n_bb``, ``n_tb``. The medians
-    are exact (mean of the two middle values for an even count) and computed without
-    gathering the column into one task (``quantiles.exact_median``).
+    are exact (mean of the two middle values for an even count); ``quantiles.exact_medians``
+    picks the method by a checked count of distinct values.
     """
-    from .quantiles import exact_median
+    from .quantiles import exact_medians
 
-    bb, n_bb = exact_median(children, "bb_lahir")
-    tb, n_tb = exact_median(children, "tb_lahir")
+    m = exact_medians(children, ["bb_lahir", "tb_lahir"])
+    (bb, n_bb), (tb, n_tb) = m["bb_lahir"], m["tb_lahir"]
     return children.sparkSession.createDataFrame(
         [(bb, tb, n_bb, n_tb)], "bb_lahir_median double, tb_lahir_median double, n_bb bigint, n_tb bigint")
 
@@ -69,9 +69,10 @@ def clean_children(children: DataFrame, markers=MISSING_MARKERS, medians: tuple
     are computed from ``children`` with one global aggregate.
     """
     if medians is None:
-        from .quantiles import exact_median
+        from .quantiles import exact_medians
 
-        medians = (exact_median(children, "bb_lahir")[0], exact_median(children, "tb_lahir")[0])
+        m = exact_medians(children, ["bb_lahir", "tb_lahir"])
+        medians = (m["bb_lahir"][0], m["tb_lahir"][0])
     bb_med, tb_med = medians
     out = title_case_strings(sentinel_to_null(children, markers))
     return out.withColumns({
