@@ -56,3 +56,32 @@ def materialize(df: DataFrame) -> DataFrame:
 def scalar(df: DataFrame):
     """The single row of a global aggregate (a bounded, one-row result)."""
     return df.first()
+
+
+def cluster_conf(shuffle_partitions: int = 4000) -> dict[str, str]:
+    """Session settings for large runs (hundreds of executors, tens of TB of readings).
+
+    Adaptive execution coalesces small shuffle partitions and splits skewed join
+    partitions; the broadcast threshold is an explicit cap on what the planner may
+    broadcast; streaming state lives in RocksDB so de-duplication state can exceed memory.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
+def configure(builder: SparkSession.Builder, shuffle_partitions: int = 4000) -> SparkSession.Builder:
+    """Apply ``cluster_conf`` to a session builder."""
+    for k, v in cluster_conf(shuffle_partitions).items():
+        builder = builder.config(k, v)
+    return builder
