@@ -296,3 +296,47 @@ def health_post_reporting_gaps(facts: DataFrame) -> DataFrame:
     span = F.months_between("last_month", "first_month").cast("long") + 1
     return per_post.select("desa_kel", "posyandu", "first_month", "last_month", "months_with_data",
                            (span - F.col("months_with_data")).alias("months_missing"), "n_readings")
+
+
+def skdn_by_village_month(facts: DataFrame, children: DataFrame, places: DataFrame) -> DataFrame:
+    """Health-post weighing indicators per village and month.
+
+    * s: children of the village under five in the month (born in or before it, and the
+      month is less than 60 months after the birth month); children without a birth date
+      are not counted;
+    * d: distinct children weighed in the month;
+    * n: children weighed this month and last month whose weight rose (latest reading of
+      each month);
+    * d_over_s, n_over_d: the ratios in percent (NULL when the denominator is 0).
+
+    Eligibility is counted from +1/-1 events per child (birth month, 60 months later)
+    summed along the months of each village, so no children x months grid is built.
+    """
+    village = places.select("lokasi_id", "desa_kel")
+    kids = (children.where(F.col("tgl_lahir").isNotNull()).select("balita_id", "lokasi_id", "tgl_lahir")
+            .join(village, "lokasi_id", "left"))
+    born = month_start("tgl_lahir")
+    events = (kids.select("desa_kel", born.alias("month"), F.lit(1).alias("delta"))
+              .unionByName(kids.select("desa_kel", F.add_months(born, 60).alias("month"), F.lit(-1).alias("delta"))))
+    dated = facts.where(F.col("date_id").isNotNull()).withColumn("month", month_start("date_id"))
+    weighed = dated.groupBy("desa_kel", "month").agg(F.count_distinct("balita_id").alias("d"))
+    grid = (events.unionByName(weighed.select("desa_kel", "month", F.lit(0).alias("delta")))
+            .groupBy("desa_kel", "month").agg(F.sum("delta").alias("delta")))
+    # one row per (village, month with an event or a weighing): a few hundred per village
+    eligible = grid.select("desa_kel", "month", F.sum("delta").over(
+        Window.partitionBy("desa_kel").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)).alias("s"))
+    per_child = (dated.where(F.col("berat").isNotNull()).groupBy("desa_kel", "balita_id", "month")
+                 .agg(F.max_by("berat", F.struct("date_id", "pengukuran_id")).alias("w")))
+    # the village follows from the child, so child and month identify the previous month's weight
+    prev = per_child.select("balita_id", F.add_months("month", 1).alias("month"), F.col("w").alias("w_prev"))
+    gained = (per_child.join(prev, ["balita_id", "month"])
+              .where(F.col("w") > F.col("w_prev"))
+              .groupBy("desa_kel", "month").agg(F.count(F.lit(1)).alias("n")))
+    key = ["desa_kel", "month"]
+    null_safe = [weighed[k].eqNullSafe(eligible[k]) for k in key]
+    out = weighed.join(eligible, null_safe, "left").select(weighed.desa_kel, weighed.month, "s", "d")
+    out = out.join(gained, [out[k].eqNullSafe(gained[k]) for k in key], "left").select(
+        out.desa_kel, out.month, F.coalesce("s", F.lit(0)).cast("long").alias("s"), "d",
+        F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+    return out.select("desa_kel", "month", "s", "d", "n",
+                      R.rate_from("d", "s").alias("d_over_s"), R.rate_from("n", "d").alias("n_over_d"))

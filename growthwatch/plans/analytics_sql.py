@@ -88,3 +88,24 @@ per_post AS (SELECT desa_kel, posyandu, min({month_of('date_id')}) AS first_mont
 SELECT desa_kel, posyandu, first_month, last_month, months_with_data,
   CAST(date_diff('month', first_month, last_month) + 1 - months_with_data AS BIGINT) AS months_missing, n_readings
 FROM per_post"""
+
+SKDN_BY_VILLAGE_MONTH_SQL = f"""WITH {FACTS_PLACES_CTE},
+kids AS (SELECT b.balita_id, l.desa_kel, {month_of('b.tgl_lahir')} AS born
+         FROM balita b LEFT JOIN clean_lokasi l ON b.lokasi_id = l.lokasi_id WHERE b.tgl_lahir IS NOT NULL),
+dated AS (SELECT *, {month_of('date_id')} AS month FROM fp WHERE date_id IS NOT NULL),
+weighed AS (SELECT desa_kel, month, count(DISTINCT balita_id) AS d FROM dated GROUP BY ALL),
+eligible AS (SELECT w.desa_kel, w.month, count(k.balita_id) AS s FROM weighed w
+             LEFT JOIN kids k ON k.desa_kel IS NOT DISTINCT FROM w.desa_kel
+               AND k.born <= w.month AND w.month < k.born + INTERVAL 60 MONTH
+             GROUP BY ALL),
+per_child AS (SELECT desa_kel, balita_id, month, arg_max(berat, (date_id, pengukuran_id)) AS w FROM dated
+              WHERE berat IS NOT NULL GROUP BY ALL),
+gained AS (SELECT c.desa_kel, c.month, count(*) AS n FROM per_child c JOIN per_child p
+           ON p.balita_id = c.balita_id AND p.desa_kel IS NOT DISTINCT FROM c.desa_kel
+             AND p.month + INTERVAL 1 MONTH = c.month
+           WHERE c.w > p.w GROUP BY ALL)
+SELECT w.desa_kel, w.month, CAST(COALESCE(e.s, 0) AS BIGINT) AS s, w.d, CAST(COALESCE(g.n, 0) AS BIGINT) AS n,
+  {rate_of('w.d', 'COALESCE(e.s, 0)')} AS d_over_s, {rate_of('COALESCE(g.n, 0)', 'w.d')} AS n_over_d
+FROM weighed w
+LEFT JOIN eligible e ON e.desa_kel IS NOT DISTINCT FROM w.desa_kel AND e.month = w.month
+LEFT JOIN gained g ON g.desa_kel IS NOT DISTINCT FROM w.desa_kel AND g.month = w.month"""
