@@ -402,6 +402,10 @@ def health_post_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.health_post_reporting_gaps(facts_from_sources(_src(spark, folder), places=True))
 
 
+def implausible_zscores(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.implausible_zscores(facts_from_sources(_src(spark, folder), places=True))
+
+
 def skdn_by_village_month(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return analytics.skdn_by_village_month(facts_from_sources(s, places=True), s.balita,

@@ -62,7 +62,8 @@ LABEL_SCORE_DISAGREEMENT_SQL = f"WITH {CLEAN_PENGUKURAN_CTE}\n" + "\nUNION ALL\n
 def _row_checks(tbl: str, not_null: list[str], cols: list[str]) -> list[str]:
     out = [f"SELECT '{tbl}' AS tbl, '{c}' AS col, 'not_null' AS rule, count_if({c} IS NULL) AS n_rows FROM {tbl}"
            for c in not_null]
-    out += [f"SELECT '{tbl}', '{c}', 'length', count_if(length({c}) > {LENGTH_LIMITS[c]}) FROM {tbl}" for c in cols]
+    out += [f"SELECT '{tbl}', '{c}', 'length', count_if(COALESCE(length({c}) > {LENGTH_LIMITS[c]}, false)) FROM {tbl}"
+            for c in cols]
     return out
 
 

@@ -340,3 +340,21 @@ def skdn_by_village_month(facts: DataFrame, children: DataFrame, places: DataFra
         F.coalesce("n", F.lit(0)).cast("long").alias("n"))
     return out.select("desa_kel", "month", "s", "d", "n",
                       R.rate_from("d", "s").alias("d_over_s"), R.rate_from("n", "d").alias("n_over_d"))
+
+
+# Plausibility limits for z-scores used when screening growth data (WHO flagging rules):
+# height-for-age outside [-6, 6], weight-for-age outside [-6, 5], weight-for-height outside [-5, 5].
+PLAUSIBLE = {"zs_tb_u": (-6, 6), "zs_bb_u": (-6, 5), "zs_bb_tb": (-5, 5)}
+
+
+def implausible_zscores(facts: DataFrame) -> DataFrame:
+    """Per village and month, readings whose z-scores fall outside the plausibility limits."""
+    flags = {c: F.coalesce((F.col(c) < lo) | (F.col(c) > hi), F.lit(False)) for c, (lo, hi) in PLAUSIBLE.items()}
+    any_flag = flags["zs_tb_u"] | flags["zs_bb_u"] | flags["zs_bb_tb"]
+    return (facts.where(F.col("date_id").isNotNull())
+            .groupBy("desa_kel", month_start("date_id").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_readings"),
+                 F.count_if(flags["zs_tb_u"]).alias("n_flag_tb_u"),
+                 F.count_if(flags["zs_bb_u"]).alias("n_flag_bb_u"),
+                 F.count_if(flags["zs_bb_tb"]).alias("n_flag_bb_tb"),
+                 F.count_if(any_flag).alias("n_flagged")))

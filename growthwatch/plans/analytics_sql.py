@@ -109,3 +109,12 @@ SELECT w.desa_kel, w.month, CAST(COALESCE(e.s, 0) AS BIGINT) AS s, w.d, CAST(COA
 FROM weighed w
 LEFT JOIN eligible e ON e.desa_kel IS NOT DISTINCT FROM w.desa_kel AND e.month = w.month
 LEFT JOIN gained g ON g.desa_kel IS NOT DISTINCT FROM w.desa_kel AND g.month = w.month"""
+
+IMPLAUSIBLE_ZSCORES_SQL = f"""WITH {FACTS_PLACES_CTE}
+SELECT desa_kel, {month_of('date_id')} AS month, count(*) AS n_readings,
+  count_if(COALESCE(zs_tb_u < -6 OR zs_tb_u > 6, false)) AS n_flag_tb_u,
+  count_if(COALESCE(zs_bb_u < -6 OR zs_bb_u > 5, false)) AS n_flag_bb_u,
+  count_if(COALESCE(zs_bb_tb < -5 OR zs_bb_tb > 5, false)) AS n_flag_bb_tb,
+  count_if(COALESCE(zs_tb_u < -6 OR zs_tb_u > 6, false) OR COALESCE(zs_bb_u < -6 OR zs_bb_u > 5, false)
+           OR COALESCE(zs_bb_tb < -5 OR zs_bb_tb > 5, false)) AS n_flagged
+FROM fp WHERE date_id IS NOT NULL GROUP BY ALL"""

@@ -110,7 +110,7 @@ FROM facts WHERE date_id IS NOT NULL GROUP BY 1, 2"""
 
 DATE_RANGE_FLAG_SQL = f"""WITH {FACTS_CTE}
 SELECT CAST(year(date_id) AS INTEGER) AS year,
-  count_if(date_id BETWEEN DATE '2018-01-01' AND DATE '2023-08-31') AS n_in,
+  count_if(COALESCE(date_id BETWEEN DATE '2018-01-01' AND DATE '2023-08-31', false)) AS n_in,
   count_if(NOT COALESCE(date_id BETWEEN DATE '2018-01-01' AND DATE '2023-08-31', false)) AS n_out
 FROM facts GROUP BY 1"""
 

@@ -89,6 +89,7 @@ PAIRS = [
     ("stunting_transitions", analytics_sql.STUNTING_TRANSITIONS_SQL),
     ("health_post_reporting_gaps", analytics_sql.HEALTH_POST_REPORTING_GAPS_SQL),
     ("skdn_by_village_month", analytics_sql.SKDN_BY_VILLAGE_MONTH_SQL),
+    ("implausible_zscores", analytics_sql.IMPLAUSIBLE_ZSCORES_SQL),
 ]
 
 
