@@ -89,3 +89,23 @@ def test_load_and_report_reads_the_refreshed_warehouse(spark, small, scratch):
     from_warehouse = monthly_trend_from(Warehouse(spark, f"{scratch}/wh"))
     from_sources = monthly_trend(facts_from_sources(store.sources()))
     assert same_rows(from_warehouse, from_sources)
+
+
+def test_late_batch_counts_match_sql_over_grown_tables(spark, small, scratch):
+    import duckdb
+
+    from growthwatch.plans.normalise_sql import NORMALISE_BATCH_SQL
+
+    store = Store(spark, f"{scratch}/store", small)
+    report = {r["tbl"]: r for r in normalise.normalise_late_batch(
+        store, small.dataset, small["dataset_late"]).collect()}
+    con = duckdb.connect()
+    for t in ("lokasi", "balita", "pengukuran"):
+        path = f"{scratch}/after_first/{t}"
+        store.table(t, exclude_run="late").write.parquet(path)
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    late = os.path.join(small.folder, "dataset_late.parquet")
+    con.execute(f"CREATE VIEW dataset AS SELECT * FROM read_parquet('{late}')")
+    expected = {r[0]: r[1:] for r in con.execute(NORMALISE_BATCH_SQL).fetchall()}
+    for t, r in report.items():
+        assert (r["rows_before"], r["rows_added"], r["rejected"]) == tuple(expected[t]), t
