@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cleaning, star
 from ..schemas import BALITA, LOKASI, PENGUKURAN, STAR_SCHEMAS
+from ..session import writer_lock
 from ..sources.csv import snapshot_tables
 from ..sources.tables import Sources, TableLog
 
@@ -80,6 +81,11 @@ def build_star(clean_places: DataFrame, clean_children: DataFrame, clean_reading
 
 def refresh_warehouse(spark: SparkSession, src: Sources, root: str, run_id: str) -> DataFrame:
     """Extract, clean, build and publish the six star tables; one row per table with its row count."""
+    with writer_lock(spark, root, run_id):
+        return _refresh(spark, src, root, run_id)
+
+
+def _refresh(spark: SparkSession, src: Sources, root: str, run_id: str) -> DataFrame:
     wh = Warehouse(spark, root)
     tables = {"lokasi": src.lokasi, "pengukuran": src.pengukuran, "balita": src.balita}
     snaps = TableLog(spark, f"{wh.root}/snapshots")
@@ -154,6 +160,11 @@ def incremental_refresh(spark: SparkSession, store, batch_run: str, root: str, r
     changes, the fact and status tables are rebuilt instead, so the result always equals
     a full refresh of the grown tables.
     """
+    with writer_lock(spark, root, run_id):
+        return _incremental(spark, store, batch_run, root, run_id)
+
+
+def _incremental(spark: SparkSession, store, batch_run: str, root: str, run_id: str) -> DataFrame:
     wh = Warehouse(spark, root)
     new_places = store.added("lokasi", batch_run)
     new_children = store.added("balita", batch_run)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
 
@@ -31,6 +32,45 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/growthwatch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The cluster file system holding ``path`` and the path object, or None when unreachable."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+    except Exception:
+        return None
+
+
+@contextlib.contextmanager
+def writer_lock(spark: SparkSession, folder: str, run_id: str):
+    """Let one run at a time write under ``folder``.
+
+    The lock is a file created only if absent (atomic on the cluster file system) and
+    holding the run id. A run restarted with the same id takes its own lock over; any
+    other run is refused while it exists. The lock is removed when the run succeeds and
+    kept when it fails, so only that run can resume.
+    """
+    found = _file_system(spark, f"{folder.rstrip('/')}/_writer.lock")
+    if found is None:
+        yield
+        return
+    fs, lock = found
+    jvm = spark.sparkContext._jvm
+    try:
+        out = fs.create(lock, False)
+        out.writeBytes(run_id)
+        out.close()
+    except Exception:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(lock)))
+        holder = reader.readLine()
+        reader.close()
+        if holder != run_id:
+            raise RuntimeError(f"run {holder!r} is writing under {folder}; one writer at a time")
+    yield
+    fs.delete(lock, False)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool | None:
     """Whether a path exists, asked of the cluster's file system; None when that cannot be asked."""
     try:

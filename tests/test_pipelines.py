@@ -109,3 +109,37 @@ def test_late_batch_counts_match_sql_over_grown_tables(spark, small, scratch):
     expected = {r[0]: r[1:] for r in con.execute(NORMALISE_BATCH_SQL).fetchall()}
     for t, r in report.items():
         assert (r["rows_before"], r["rows_added"], r["rejected"]) == tuple(expected[t]), t
+
+
+def test_compaction_keeps_the_rows(spark, small, scratch):
+    from growthwatch.sources.tables import TableLog
+
+    log = TableLog(spark, f"{scratch}/t", None)
+    log.append(small.lokasi, "a")
+    log.append(small.lokasi.limit(5), "b")
+    before = log.read()
+    n = before.count()
+    assert log.compact("c", num_files=2)["n_rows"] == n
+    assert len(log.live()) == 1
+    assert same_rows(log.read(), before)
+    assert TableLog(spark, f"{scratch}/t", None).read().count() == n
+
+
+def test_one_writer_at_a_time(spark, scratch):
+    from growthwatch.session import writer_lock
+
+    with writer_lock(spark, scratch, "run-a"):
+        with pytest.raises(RuntimeError):
+            with writer_lock(spark, scratch, "run-b"):
+                pass
+    # a run that failed keeps its lock: only the same run can resume
+    with pytest.raises(ValueError):
+        with writer_lock(spark, scratch, "run-c"):
+            raise ValueError("stopped part way")
+    with pytest.raises(RuntimeError):
+        with writer_lock(spark, scratch, "run-d"):
+            pass
+    with writer_lock(spark, scratch, "run-c"):
+        pass
+    with writer_lock(spark, scratch, "run-d"):
+        pass
