@@ -17,6 +17,7 @@ from ..functions.dates import month_start
 from ..functions.text import nan_to_null
 from ..operators.cleaning import usable_reading
 from ..schemas import PLACE_COLS, READING_COLS, STAGING
+from ..session import materialize
 from ..sources.tables import TableLog
 
 STREAM_READING_COLS = ["nik", "tanggal_pengukuran", *[c for c in READING_COLS if c != "tanggal_pengukuran"]]
@@ -42,12 +43,15 @@ def stream_staging_to_readings(stream: DataFrame, stored_pairs: DataFrame, sink:
                                available_now: bool = True) -> StreamingQuery:
     """Append each distinct staging reading whose (nik, date) is not stored yet to a Parquet sink.
 
-    ``stored_pairs`` is a static (nik, tanggal_pengukuran) table; the anti-join is
-    stateless, and the de-duplication state holds one key per distinct reading.
+    ``stored_pairs`` is a static (nik, tanggal_pengukuran) table. It is frozen once, de-duplicated,
+    as a narrow table in the shared folder, so each micro-batch's stateless anti-join reads
+    that table instead of re-joining readings to children. The de-duplication state holds one
+    key per distinct reading.
     """
     readings = stream.select(*[_canonical(c).alias(c) if c in DOUBLE_READING_COLS else F.col(c)
                                for c in STREAM_READING_COLS])
-    pairs = stored_pairs.select("nik", "tanggal_pengukuran").where(F.col("tanggal_pengukuran").isNotNull())
+    pairs = materialize(stored_pairs.select("nik", "tanggal_pengukuran")
+                        .where(F.col("tanggal_pengukuran").isNotNull()).distinct())
     fresh = readings.join(pairs, [readings.nik == pairs.nik,
                                   readings.tanggal_pengukuran == pairs.tanggal_pengukuran], "left_anti")
     writer = (fresh.dropDuplicates(STREAM_READING_COLS).writeStream.format("parquet")
