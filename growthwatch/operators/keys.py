@@ -2,9 +2,10 @@
 
 ``dense_ids`` numbers rows start+1..start+N in a total order without moving every
 row to one partition: range-partition on the order, sort within partitions, record
-each row's partition and position, checkpoint (range bounds are sampled, so the
-layout is frozen once), then add each partition's running offset. Only the
-per-partition counts (one row per partition) travel to a single task.
+each row's partition and position, write that layout once as a table in the shared
+folder (range bounds are sampled, so the layout is frozen before anything reads it
+twice), then add each partition's running offset. Only the per-partition counts
+(one row per partition) travel to a single task.
 """
 
 from __future__ import annotations
