@@ -134,3 +134,29 @@ def test_no_python_in_any_report_plan(spark, folder):
                reports.stunting_by_boundary(facts, src.batas_desa), reports.kpi_all_periods(facts)):
         plan = plan_text(df)
         assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
+
+
+def test_stream_treats_nan_and_signed_zero_as_one_value(spark, scratch):
+    from growthwatch.schemas import STAGING
+
+    # made-up staging rows: the same reading sent twice, once with -0.0 and a NaN score
+    def row(zero, nan):
+        return ("3201000000000001", "A", "L", None, None, None, None, "P", "K", "C", "PKM", "D", "X", None,
+                "5 Bulan", dt.date(2022, 1, 3), 7.0, 60.0, None, zero, None, nan, None, 1.0)
+
+    landing = f"{scratch}/landing"
+    spark.createDataFrame([row(0.0, float("nan"))], STAGING).write.parquet(f"{landing}/a")
+    spark.createDataFrame([row(-0.0, float("nan"))], STAGING).write.parquet(f"{landing}/b")
+    no_pairs = spark.createDataFrame([], "nik string, tanggal_pengukuran date")
+    q = st.stream_staging_to_readings(st.staging_stream(spark, landing + "/*", max_files_per_trigger=1), no_pairs,
+                                      f"{scratch}/sink", f"{scratch}/cp")
+    q.awaitTermination()
+    assert st.read_readings_sink(spark, f"{scratch}/sink").count() == 1
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_root, capsys):
+    from growthwatch.__main__ import job_names, main
+
+    assert "monthly_trend" in job_names() and len(job_names()) >= 80
+    main(["kpi_stunting", os.path.join(data_root, "sf0.001")])
+    assert "rate_label" in capsys.readouterr().out
