@@ -256,7 +256,9 @@ def build_dim_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dim_balita(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, "dim_balita", star.build_dim_balita(cleaning.clean_children(_src(spark, folder).balita)))
+    wh = warehouse.Warehouse(spark, work_dir(spark, "warehouse"))
+    wh.publish_children(_src(spark, folder).balita, "build")
+    return wh.table("dim_balita")
 
 
 def build_fact_gizi(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,11 +62,13 @@ def birth_medians(children: DataFrame) -> DataFrame:
         [(bb, tb, n_bb, n_tb)], "bb_lahir_median double, tb_lahir_median double, n_bb bigint, n_tb bigint")
 
 
-def clean_children(children: DataFrame, markers=MISSING_MARKERS, medians: tuple | None = None) -> DataFrame:
+def clean_children(children: DataFrame, markers=MISSING_MARKERS, medians: tuple | None = None,
+                   flag_imputed: bool = False) -> DataFrame:
     """Markers to NULL, title case, median birth size, unknown parents, ' / ' spacing.
 
     ``medians`` may pass precomputed (bb_lahir, tb_lahir) medians; otherwise they
-    are computed from ``children`` with one global aggregate.
+    are computed from ``children``. With ``flag_imputed`` it adds ``_imputed``: a birth
+    size of the row was missing and is filled from a median.
     """
     if medians is None:
         from .quantiles import exact_medians
@@ -75,6 +77,8 @@ def clean_children(children: DataFrame, markers=MISSING_MARKERS, medians: tuple
         medians = (m["bb_lahir"][0], m["tb_lahir"][0])
     bb_med, tb_med = medians
     out = title_case_strings(sentinel_to_null(children, markers))
+    if flag_imputed:
+        out = out.withColumn("_imputed", nan_to_null("bb_lahir").isNull() | nan_to_null("tb_lahir").isNull())
     return out.withColumns({
         "bb_lahir": F.coalesce(nan_to_null("bb_lahir"), F.lit(bb_med).cast("double")),
         "tb_lahir": F.coalesce(nan_to_null("tb_lahir"), F.lit(tb_med).cast("double")),

@@ -21,6 +21,9 @@ from ..sources.tables import Sources, TableLog
 
 STAR_ORDER = ["dim_date", "dim_lokasi", "dim_pengukuran", "dim_status", "dim_balita", "fact_gizi"]
 CLEAN_SCHEMAS = {"clean_lokasi": LOKASI, "clean_balita": BALITA, "clean_pengukuran": PENGUKURAN}
+# The child dimension is kept in two parts: rows whose birth sizes were given never change,
+# rows filled from the medians change whenever a median moves.
+BALITA_PARTS = ("dim_balita_given", "dim_balita_imputed")
 
 
 class Warehouse:
@@ -35,11 +38,23 @@ class Warehouse:
         if name not in self._logs:
             if name in CLEAN_SCHEMAS:
                 self._logs[name] = TableLog(self.spark, f"{self.root}/clean/{name}", CLEAN_SCHEMAS[name])
+            elif name in BALITA_PARTS:
+                self._logs[name] = TableLog(self.spark, f"{self.root}/star/{name}", STAR_SCHEMAS["dim_balita"])
             else:
                 self._logs[name] = TableLog(self.spark, f"{self.root}/star/{name}", STAR_SCHEMAS[name])
         return self._logs[name]
 
+    def n_rows(self, name: str) -> int:
+        if name == "dim_balita":
+            return sum(self.log(p).n_rows() for p in BALITA_PARTS)
+        return self.log(name).n_rows()
+
     def table(self, name: str) -> DataFrame:
+        if name == "dim_balita":
+            parts = [df for df in (self.log(p).read() for p in BALITA_PARTS) if df is not None]
+            if not parts:
+                raise FileNotFoundError("warehouse table dim_balita has not been published")
+            return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         df = self.log(name).read()
         if df is None:
             raise FileNotFoundError(f"warehouse table {name} has not been published")
@@ -54,8 +69,14 @@ class Warehouse:
         done = log.committed(run_id)
         return done if done is not None else log.replace(build(), run_id)
 
+    def publish_children(self, children: DataFrame, run_id: str) -> None:
+        """Publish the child dimension from raw children, as its given and imputed parts."""
+        flagged = cleaning.clean_children(children, flag_imputed=True)
+        self.publish("dim_balita_given", lambda: star.build_dim_balita(flagged.where(~F.col("_imputed"))), run_id)
+        self.publish("dim_balita_imputed", lambda: star.build_dim_balita(flagged.where(F.col("_imputed"))), run_id)
+
     def counts(self) -> DataFrame:
-        rows = [(n, self.log(n).n_rows()) for n in STAR_ORDER]
+        rows = [(n, self.n_rows(n)) for n in STAR_ORDER]
         return self.spark.createDataFrame(rows, "tbl string, n_rows bigint")
 
 
@@ -100,7 +121,9 @@ def _refresh(spark: SparkSession, src: Sources, root: str, run_id: str) -> DataF
     builders = build_star(wh.table("clean_lokasi"), wh.table("clean_balita"), wh.table("clean_pengukuran"))
     dim_status_log = wh.log("dim_status")
     for name in STAR_ORDER:
-        if name == "fact_gizi":
+        if name == "dim_balita":
+            wh.publish_children(src.balita, run_id)
+        elif name == "fact_gizi":
             # the fact must use the published status ids, so read them back
             published = dim_status_log.read()
             clean_children, clean_readings = wh.table("clean_balita"), wh.table("clean_pengukuran")
@@ -188,13 +211,33 @@ def _incremental(spark: SparkSession, store, batch_run: str, root: str, run_id:
         append_once("dim_date", dates)
     append_once("dim_lokasi", star.build_dim_lokasi(clean_new_places))
     append_once("dim_pengukuran", star.build_dim_pengukuran(clean_new_readings))
-    wh.publish("dim_balita", lambda: star.build_dim_balita(wh.table("clean_balita")), run_id)
+    _refresh_children(wh, store, batch_run, new_children, run_id)
 
     if wh.log("fact_gizi").committed(run_id) is None:
         _refresh_facts(spark, wh, clean_new_readings, new_children, run_id)
     return wh.counts()
 
 
+def _refresh_children(wh: Warehouse, store, batch_run: str, new_children: DataFrame, run_id: str) -> None:
+    """Append new children; rewrite the imputed part only when a birth-size median moved."""
+    from ..operators.quantiles import exact_medians
+
+    cols = ["bb_lahir", "tb_lahir"]
+    before = exact_medians(store.table("balita", exclude_run=batch_run), cols)
+    after = exact_medians(store.table("balita"), cols)
+    medians = (after["bb_lahir"][0], after["tb_lahir"][0])
+    new = cleaning.clean_children(new_children, medians=medians, flag_imputed=True)
+    given, imputed = wh.log("dim_balita_given"), wh.log("dim_balita_imputed")
+    if given.committed(run_id) is None:
+        given.append(star.build_dim_balita(new.where(~F.col("_imputed"))), run_id)
+    if imputed.committed(run_id) is None:
+        if all(before[c][0] == after[c][0] for c in cols):
+            imputed.append(star.build_dim_balita(new.where(F.col("_imputed"))), run_id)
+        else:
+            grown = cleaning.clean_children(store.table("balita"), medians=medians, flag_imputed=True)
+            imputed.replace(star.build_dim_balita(grown.where(F.col("_imputed"))), run_id)
+
+
 def _refresh_facts(spark, wh: Warehouse, clean_new_readings: DataFrame, new_children: DataFrame,
                    run_id: str) -> None:
     from ..operators.keys import dense_ids, max_id

@@ -58,8 +58,9 @@ def test_refresh_twice_gives_identical_tables(spark, small, scratch):
 def test_incremental_refresh_equals_full_rebuild(spark, small, scratch):
     store = Store(spark, f"{scratch}/store", small)
     refresh_warehouse(spark, store.sources(), f"{scratch}/inc", "before")
-    normalise.normalise_late_batch(store, small.dataset, small["dataset_late"])
+    normalise.normalise_batch(store, small.dataset, "batch")
     incremental_refresh(spark, store, "batch", f"{scratch}/inc", "after-batch")
+    normalise.normalise_batch(store, small["dataset_late"], "late")
     incremental_refresh(spark, store, "late", f"{scratch}/inc", "after-late")
     refresh_warehouse(spark, store.sources(), f"{scratch}/full", "full")
     inc, full = Warehouse(spark, f"{scratch}/inc"), Warehouse(spark, f"{scratch}/full")
@@ -67,6 +68,41 @@ def test_incremental_refresh_equals_full_rebuild(spark, small, scratch):
         assert same_rows(inc.table(t), full.table(t)), t
 
 
+def test_incremental_children_append_when_medians_stay(spark, scratch):
+    import datetime as dt
+
+    from growthwatch.operators.quantiles import exact_medians
+    from growthwatch.schemas import BALITA, LOKASI, PENGUKURAN, STAGING
+
+    # made-up store: three children, one without birth sizes; the batch adds a child whose
+    # sizes equal the medians, so the medians stay and the imputed part is only appended
+    lokasi = spark.createDataFrame([(1, "P", "K", "C", "PKM", "V", "A")], LOKASI)
+    balita = spark.createDataFrame([(1, "1", "A", "L", dt.date(2021, 1, 1), 3.0, 49.0, "X", 1),
+                                    (2, "2", "B", "P", dt.date(2021, 1, 1), 3.4, 50.0, "X", 1),
+                                    (3, "3", "C", "P", dt.date(2021, 1, 1), None, None, "X", 1)], BALITA)
+    readings = spark.createDataFrame([(1, 1, "9 Bulan", dt.date(2022, 1, 1), 8.0, 70.0, None, 0.1, None, -2.5,
+                                       None, 0.3)], PENGUKURAN)
+    base = Sources(spark, None, lokasi=lokasi, balita=balita, pengukuran=readings)
+    store = Store(spark, f"{scratch}/store", base)
+    refresh_warehouse(spark, store.sources(), f"{scratch}/inc", "before")
+    batch = spark.createDataFrame([
+        ("4", "D", "L", dt.date(2021, 2, 1), 3.2, 49.5, "X", "P", "K", "C", "PKM", "V", "A", None,
+         "8 Bulan", dt.date(2022, 2, 1), 8.1, 71.0, None, 0.2, None, -1.0, None, 0.1),
+        ("5", "E", "P", dt.date(2021, 3, 1), None, None, "X", "P", "K", "C", "PKM", "V", "A", None,
+         "7 Bulan", dt.date(2022, 2, 1), 7.5, 68.0, None, 0.0, None, -3.0, None, 0.0)], STAGING)
+    normalise.normalise_batch(store, batch, "batch")
+    before = exact_medians(store.table("balita", exclude_run="batch"), ["bb_lahir", "tb_lahir"])
+    after = exact_medians(store.table("balita"), ["bb_lahir", "tb_lahir"])
+    assert [before[c][0] for c in before] == [after[c][0] for c in after]
+    incremental_refresh(spark, store, "batch", f"{scratch}/inc", "after")
+    inc = Warehouse(spark, f"{scratch}/inc")
+    assert [e["kind"] for e in inc.log("dim_balita_imputed").live()] == ["replace", "append"]
+    refresh_warehouse(spark, store.sources(), f"{scratch}/full", "full")
+    full = Warehouse(spark, f"{scratch}/full")
+    for t in STAR_ORDER:
+        assert same_rows(inc.table(t), full.table(t)), t
+
+
 def test_serial_keys_are_dense_and_repeatable(spark, small):
     from growthwatch.operators.ingest import serial_keys
     from growthwatch.operators.keys import max_id
