@@ -30,6 +30,8 @@ TRAINING_DOCS = 2000
 STEPS = 400
 #: A worker remembers the subwords of so many words.
 REMEMBERED = 500_000
+#: Subwords scored at once, few enough for the processor's cache; a multiple of STRIDE.
+CHUNK = 4096
 #: Stands for the end of a text; no word is empty.
 END = b""
 
@@ -74,10 +76,13 @@ class Subwords:
         self.ids = self.ids[:int((self.start + self.count).max())]
 
     def numbers(self, given: list[bytes]) -> np.ndarray:
-        number = self.number
-        if new := [w for w in set(given) if w not in number]:
-            self.add(new)
-        return np.fromiter(map(number.__getitem__, given), np.int64, len(given))
+        get = self.number.get
+        found = np.array([get(w, -1) for w in given], np.int64)
+        missing = np.flatnonzero(found < 0).tolist()
+        if missing:
+            self.add(list({given[i] for i in missing}))
+            found[missing] = [get(given[i]) for i in missing]
+        return found
 
     def stream(self, numbers: np.ndarray) -> np.ndarray:
         """The subword ids of the numbered words, one after the other."""
@@ -99,32 +104,39 @@ class AttentionModel:
 
     def log_chances(self, ids: np.ndarray, text: np.ndarray) -> np.ndarray:
         """Natural logarithm of each id's chance. ``text`` numbers the texts, which all end with the end id."""
-        w, n = self.weights, len(ids)
-        if not n:
+        if not len(ids):
             return np.zeros(0, np.float32)
-        blocks, lead = -(-n // STRIDE), WINDOW - STRIDE
-        given = np.zeros(blocks * STRIDE, np.int64)
-        given[1:n], given[0] = ids[:-1], ids[np.flatnonzero(np.diff(text, append=text[-1] + 1))[0]]
+        lead, blocks = WINDOW - STRIDE, -(-len(ids) // STRIDE)
+        given = np.zeros(lead + blocks * STRIDE, np.int32)
+        given[lead + 1:lead + len(ids)] = ids[:-1]
+        given[:lead + 1] = ids[np.flatnonzero(np.diff(text, append=text[-1] + 1))[0]]  # a text starts after an end
+        owner = np.full(len(given), -1, np.int64)
+        owner[lead:lead + len(ids)] = text
+        hidden = [self._attend(given[a:a + CHUNK + lead], owner[a:a + CHUNK + lead])
+                  for a in range(0, blocks * STRIDE, CHUNK)]
+        return np.concatenate([self._chances(h, ids[a:a + CHUNK])
+                               for h, a in zip(hidden, range(0, len(ids), CHUNK))])
+
+    def _attend(self, given: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        """What attention makes of all but the first places, which are context. Texts don't see each other."""
+        w, lead = self.weights, WINDOW - STRIDE
         x = w["embed"][given]
-        key, value = (np.concatenate((np.zeros((lead, WIDTH), np.float32), x @ w[k])) for k in ("key", "value"))
-        owner = np.full(lead + len(given), -1, np.int64)
-        owner[lead:lead + n] = text
 
         def windows(a: np.ndarray) -> np.ndarray:
-            view = np.lib.stride_tricks.sliding_window_view(a, WINDOW, axis=0)[::STRIDE]
-            return np.ascontiguousarray(view)
+            return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(a, WINDOW, axis=0)[::STRIDE])
 
-        scores = np.matmul((x @ w["query"]).reshape(blocks, STRIDE, WIDTH), windows(key))
+        scores = np.matmul((x[lead:] @ w["query"]).reshape(-1, STRIDE, WIDTH), windows(x @ w["key"]))
         scores += _distance_bias(w["near"], STRIDE)
-        own = owner[lead:].reshape(blocks, STRIDE)
-        first = owner.reshape(-1, STRIDE)[:blocks, 0] if lead == STRIDE else windows(owner)[:, 0]
-        mixed = np.flatnonzero(first != own[:, -1])  # only windows over the border of two texts need its mask
-        scores[mixed] = np.where(windows(owner)[mixed][:, None, :] == own[mixed][:, :, None], scores[mixed], -1e4)
+        mixed = np.flatnonzero(owner[:-lead:STRIDE][:len(scores)] != owner[WINDOW - 1::STRIDE])
+        seen = windows(owner)[mixed]
+        scores[mixed] = np.where(seen[:, None, :] == seen[:, lead:, None], scores[mixed], -1e4)
         np.exp(np.minimum(scores, 60, out=scores), out=scores)
-        near = np.matmul(scores, windows(value).transpose(0, 2, 1)) / (scores.sum(-1, keepdims=True) + 1e-30)
-        hidden = np.tanh((x + near.reshape(-1, WIDTH))[:n] @ w["mix"] + w["mix0"])
-        out = hidden @ w["out"] + w["out0"]
-        wanted = out[np.arange(n), self.group[ids]]
+        near = np.matmul(scores, windows(x @ w["value"]).transpose(0, 2, 1)) / (scores.sum(-1, keepdims=True) + 1e-30)
+        return np.tanh((x[lead:] + near.reshape(-1, WIDTH)) @ w["mix"] + w["mix0"])
+
+    def _chances(self, hidden: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        out = hidden[:len(ids)] @ self.weights["out"] + self.weights["out0"]
+        wanted = out[np.arange(len(ids)), self.group[ids]]
         np.exp(np.minimum(out, 80, out=out), out=out)
         return wanted - np.log(out.sum(-1)) + self.share[ids]
 
