@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize, scalar
-from .text import bound_batches, words
+from .text import bound_batches, portions, words
 
 WINDOW, STRIDE, WIDTH, HIDDEN, CLASSES = 32, 16, 16, 32, 64
 #: The most frequent words, whose counts every task holds; the counts of others are joined.
@@ -260,16 +260,43 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
+_SUBWORDS: dict[tuple[str, str], Subwords] = {}
+
+
+def _remembered(tokenizer: str, end_token: str, head: list[bytes]) -> Subwords:
+    """This worker's subwords, kept from one task to the next. ``head`` starts with END and comes first in them."""
+    found = _SUBWORDS.get((tokenizer, end_token))
+    if found is None or found.names[:len(head)] != head:
+        found = Subwords(tokenizer, end_token)
+        found.add(head[1:])
+        _SUBWORDS.clear()
+        _SUBWORDS[tokenizer, end_token] = found
+    return found
+
+
+def frequent_words(counts: DataFrame, most: int) -> dict[bytes, int]:
+    """END and up to ``most`` of the most frequent words with their counts.
+
+    Words are cut off by steps of their frequency: the steps' sizes, at most a thousand
+    rows, show which steps fit.
+    """
+    step = F.floor(F.log2("n") * 16)
+    sizes = sorted(counts.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("n")).collect(), reverse=True)
+    fits = [r["step"] for r, upto in zip(sizes, np.cumsum([r["n"] for r in sizes])) if upto <= most]
+    rows = counts.where((step >= fits[-1]) | (F.col("word") == F.lit(END))).collect() if fits else []
+    rows.sort(key=lambda r: (-r["n"], r["word"]))
+    return {END: 0} | {bytes(r["word"]): r["n"] for r in rows}
+
+
 def _score(model: AttentionModel, tokenizer: str, end_token: str, total: int, distinct: int):
     norm = total + distinct + 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(tokenizer, end_token)
-        subwords.add([w for w in model.words if w != END])
-        head, counts = len(subwords.names), dict(zip(model.words, model.counts.tolist()))
+        head, counts = len(model.words), dict(zip(model.words, model.counts.tolist()))
+        subwords = _remembered(tokenizer, end_token, model.words)
         seen = np.array([counts.get(w, 0) for w in subwords.names], np.int64)
         for batch in batches:
-            for rows in _portions(batch):
+            for rows in portions(batch, 2):
                 given = [words(t.as_py()) for t in rows.column(2)]
                 size = np.array([len(g) + 1 for g in given])
                 numbers = subwords.numbers([w for g in given for w in (*g, END)])
@@ -297,15 +324,6 @@ def _score(model: AttentionModel, tokenizer: str, end_token: str, total: int, di
     return score
 
 
-def _portions(batch: pa.RecordBatch, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """The batch in portions of about a megabyte of text."""
-    upto = np.cumsum([len(t.as_py() or "") for t in batch.column(2)])
-    cuts = np.flatnonzero(np.diff(upto // size, prepend=0)) if len(upto) else []
-    edges = sorted({0, *map(int, cuts), len(upto)})
-    for a, b in zip(edges, edges[1:]):
-        yield batch.slice(a, b - a)
-
-
 def score_texts(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text",
                 end_token: str = "<|endoftext|>", head_words: int = HEAD_WORDS,
                 training_docs: int = TRAINING_DOCS, steps: int = STEPS) -> DataFrame:
@@ -324,8 +342,7 @@ def score_texts(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: s
     counts = materialize(word_counts(learned))
     sums = scalar(counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count(F.lit(1)).alias("distinct")))
     total, distinct = sums["total"], sums["distinct"]
-    top = counts.orderBy(F.desc("n"), "word").limit(head_words).collect()  # head_words rows at most
-    head = {END: 0} | {bytes(r["word"]): r["n"] for r in top}
+    head = frequent_words(counts, head_words)
     ids = (learned.select(F.col("doc_id").alias("_id")).orderBy(F.xxhash64("_id"), "_id").limit(training_docs))
     texts = [words(r["text"]) for r in learned.join(F.broadcast(ids.distinct()), F.col("doc_id") == F.col("_id"))
              .orderBy("doc_id").select("text").collect()]

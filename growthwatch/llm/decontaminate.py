@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .text import WordTable, bound_batches
+from .text import WordTable, bound_batches, portions
 
 #: Shingles are looked up in a bit table of this fixed size before any of them is shuffled.
 FILTER_BITS = 1 << 24
@@ -70,7 +70,7 @@ def _places(table: WordTable, lengths: list[int], bits: np.ndarray) -> tuple[np.
 
 def _count(bits: np.ndarray, lengths: list[int]) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (p for b in batches for p in portions(b, 0)):
             h, n = np.unique(_places(WordTable(batch.column(0).to_pylist()), lengths, bits)[0], return_counts=True)
             yield pa.record_batch([pa.array(h), pa.array(n)], ["hash", "n"])
     return count
@@ -78,7 +78,7 @@ def _count(bits: np.ndarray, lengths: list[int]) -> Callable:
 
 def _find(bits: np.ndarray, lengths: list[int], window: int) -> Callable:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (p for b in batches for p in portions(b, 2)):
             table = WordTable(batch.column(2).to_pylist())
             h, at, owner = _places(table, lengths, bits)
             first, last = table.first[owner], table.first[owner + 1]

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 _UPPER, _LOWER = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
@@ -32,6 +35,15 @@ def bound_batches(spark: SparkSession, megabytes: int = 16) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(megabytes << 20))
 
 
+def portions(batch: pa.RecordBatch, column: int, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in portions of about ``size`` bytes of the text column, so that work on one stays small."""
+    length = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    edges = np.flatnonzero(np.diff(np.cumsum(length, dtype=np.int64) // size, prepend=0)) if len(length) else []
+    edges = sorted({0, *map(int, edges), batch.num_rows})
+    for a, b in zip(edges, edges[1:]):
+        yield batch.slice(a, b - a)
+
+
 class WordTable:
     """The words of many texts in one byte buffer, one space after each word.
 
