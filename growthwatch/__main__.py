@@ -27,7 +27,6 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result as Parquet to this new folder instead of showing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
-    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(job_names()))
@@ -35,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job not in job_names() or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder")
     spark = (SparkSession.builder.appName(f"growthwatch-{args.job}")
-             .config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate())
+             .config("spark.ui.enabled", "false").getOrCreate())
     result = getattr(jobs, args.job)(spark, args.folder)
     if args.out:
         result.write.parquet(args.out)

@@ -11,11 +11,6 @@ MISSING_MARKERS = ("-", "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "N
 
 UNKNOWN = "Tidak Diketahui"  # "unknown", the fill value for parents and health posts
 
-# A split point sits between a non-letter and the letter that follows it, so every
-# piece after the first starts a letter run.
-_WORD_START = r"(?<=\P{L})(?=\p{L})"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -35,14 +30,11 @@ def is_missing(c: Column | str, markers=MISSING_MARKERS) -> Column:
 def title_case(c: Column | str) -> Column:
     """Upper-case a letter that is first or follows a non-letter; lower-case all other letters.
 
-    Unlike ``initcap`` any non-letter (digit, dot, apostrophe, slash, hyphen) starts a
+    Unlike ``initcap`` on the whole text, any non-letter (digit, dot, apostrophe, slash, hyphen) starts a
     new word, so 'm.rizki' gives 'M.Rizki'. Nothing is trimmed. Runs in the JVM.
     """
-    pieces = F.split(_col(c), _WORD_START)
-    capped = F.transform(
-        pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))
-    )
-    return F.array_join(capped, "")
+    runs = F.regexp_extract_all(_col(c), F.lit(r"\p{L}+|\P{L}+"), F.lit(0))
+    return F.array_join(F.transform(runs, F.initcap), "")
 
 
 def normalize_slash(c: Column | str) -> Column:

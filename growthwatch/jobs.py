@@ -288,26 +288,26 @@ def fact_positional_keys(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_tables(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return csv_io.snapshot_tables(spark, {"lokasi": s.lokasi, "pengukuran": s.pengukuran, "balita": s.balita},
-                    work_dir(spark, "snapshots"), "snapshot")
+                    work_dir(spark, "snapshots"))
 
 
 def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     out = work_dir(spark, "snapshots")
-    csv_io.snapshot_tables(spark, {"pengukuran": s.pengukuran}, out, "snapshot")
-    return csv_io.CsvExport(spark, f"{out}/pengukuran.csv").read(PENGUKURAN)
+    csv_io.snapshot_tables(spark, {"pengukuran": s.pengukuran}, out)
+    return csv_io.read_csv(spark, f"{out}/pengukuran.csv", PENGUKURAN)
 
 
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "warehouse")
-    export = csv_io.CsvExport(spark, f"{root}/exports/clean_balita.csv")
-    export.replace(cleaning.clean_children(_src(spark, folder).balita), "export")
-    return warehouse.load_csv_table(spark, export.current_path(), f"{root}/tables/balita", BALITA, "load")
+    path = f"{root}/exports/clean_balita.csv"
+    csv_io.write_csv(cleaning.clean_children(_src(spark, folder).balita), path)
+    return warehouse.load_csv_table(spark, path, f"{root}/tables/balita", BALITA, "load")
 
 
 def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     trend = reports.monthly_trend(facts_from_sources(_src(spark, folder)))
-    return warehouse.export_report(spark, trend, work_dir(spark, "reports") + "/monthly_trend.csv", "export")
+    return warehouse.export_report(spark, trend, work_dir(spark, "reports") + "/monthly_trend.csv")
 
 
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -431,7 +431,8 @@ def boundary_match_report(spark: SparkSession, folder: str) -> DataFrame:
 # -- streams --------------------------------------------------------------------------------
 
 def _staging_stream(spark: SparkSession, folder: str):
-    return streams.staging_stream(spark, folder, name_glob="dataset.parquet")
+    # a glob finds the table whether it is one file or a folder of part files
+    return streams.staging_stream(spark, f"{folder}/{{dataset}}.parquet")
 
 
 def stream_staging_to_readings(spark: SparkSession, folder: str) -> DataFrame:

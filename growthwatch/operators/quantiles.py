@@ -49,23 +49,6 @@ def exact_median(df: DataFrame, col: str) -> tuple[float | None, int]:
     return (at(lo_rank) + at(hi_rank)) / 2, int(n)
 
 
-def exact_medians(df: DataFrame, cols: list[str], buffer_limit: int = 100_000) -> dict[str, tuple[float | None, int]]:
-    """Exact medians of several columns, choosing the method by a checked size.
-
-    Spark's exact ``median`` keeps one buffer entry per distinct value and merges the
-    buffers in one task. It is used only when an approximate distinct count (a
-    fixed-size sketch) shows at most ``buffer_limit`` distinct values, as for birth sizes
-    recorded to 0.1; columns with more distinct values take the distributed path.
-    """
-    vals = {c: nan_to_null(c) for c in cols}
-    sizes = df.agg(*[F.approx_count_distinct(v, 0.05).alias(c) for c, v in vals.items()]).first()
-    small = [c for c in cols if sizes[c] <= buffer_limit]
-    out: dict[str, tuple[float | None, int]] = {}
-    if small:
-        row = df.agg(*[F.median(vals[c]).cast("double").alias(f"m_{c}") for c in small],
-                     *[F.count(vals[c]).alias(f"n_{c}") for c in small]).first()
-        out.update({c: (row[f"m_{c}"], int(row[f"n_{c}"])) for c in small})
-    for c in cols:
-        if c not in out:
-            out[c] = exact_median(df, c)
-    return out
+def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, tuple[float | None, int]]:
+    """Exact medians of several columns with the counts used."""
+    return {c: exact_median(df, c) for c in cols}

@@ -13,6 +13,8 @@ from ..functions import rates as R
 from ..functions.dates import month_start
 from ..functions.text import nan_to_null
 from ..operators import cleaning, star
+from ..operators.components import connected_components
+from ..schemas import PLACE_COLS
 from ..session import materialize, scalar
 from ..sources.tables import Sources
 from .reports import DEFAULT_MONTH, DEFAULT_YEAR, _count_aggs, _rate_aggs, period
@@ -202,39 +204,23 @@ def fact_positional_keys(src: Sources) -> DataFrame:
             .select("pengukuran_id", "zs_tb_u_source", "zs_tb_u_positional"))
 
 
-def child_identity_clusters(children: DataFrame, max_rounds: int = 64) -> DataFrame:
+def child_identity_clusters(children: DataFrame) -> DataFrame:
     """Connected components of child records linked by identity number or by (name, birth date, place).
 
-    Links are never expanded into pairs: each round takes the smallest label within
-    each nik group and each (name, birth date, place) group and hands it to the
-    members, then lets every record jump to the label of its label (pointer jumping),
-    so long chains of links collapse in a logarithmic number of rounds. Each round is
-    materialised in the shared folder; the loop ends when no label changes.
+    Links are never expanded into pairs: every record is linked to the smallest id that
+    shares its identity number, and to the smallest that shares its name, birth date and place.
     """
-    name_key = F.lower(F.trim(F.col("nama")))
-    cols = ["balita_id", "nik", "_name", "tgl_lahir", "lokasi_id"]
-    nodes = materialize(children.select("balita_id", "nik", name_key.alias("_name"), "tgl_lahir", "lokasi_id",
-                                        F.col("balita_id").alias("label")))
-    by_name = ["_name", "tgl_lahir", "lokasi_id"]
-    for _ in range(max_rounds):
-        g1 = nodes.where(F.col("nik").isNotNull()).groupBy("nik").agg(F.min("label").alias("_l1"))
-        named = nodes.where(F.col("_name").isNotNull() & F.col("tgl_lahir").isNotNull()
-                            & F.col("lokasi_id").isNotNull())
-        g2 = named.groupBy(*by_name).agg(F.min("label").alias("_l2"))
-        hop = (nodes.join(g1, "nik", "left").join(g2, by_name, "left")
-               .select(*cols, "label", F.least("label", F.coalesce("_l1", "label"),
-                                               F.coalesce("_l2", "label")).alias("_hop")))
-        jump = nodes.select(F.col("balita_id").alias("_target"), F.col("label").alias("_target_label"))
-        nxt = materialize(hop.join(jump, hop._hop == jump._target, "left")
-                          .select(*cols, "label", F.least("_hop", F.coalesce("_target_label", "_hop")).alias("_new")))
-        changed = nxt.where(F.col("_new") < F.col("label")).limit(1).count()
-        nodes = nxt.select(*cols, F.col("_new").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity clusters did not converge")
-    sizes = nodes.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return nodes.join(sizes, "label").select("balita_id", F.col("label").alias("cluster_id"), "cluster_size")
+    nodes = children.select("balita_id", "nik", F.lower(F.trim(F.col("nama"))).alias("_name"), "tgl_lahir", "lokasi_id")
+    links = []
+    for key in (["nik"], ["_name", "tgl_lahir", "lokasi_id"]):
+        known = nodes.dropna(subset=key)
+        first = known.groupBy(*key).agg(F.min("balita_id").alias("b"))
+        links.append(known.join(first, key).select(F.col("balita_id").alias("a"), "b"))
+    found = connected_components(links[0].union(links[1]))
+    named = (children.select("balita_id").join(found.withColumnRenamed("id", "balita_id"), "balita_id", "left")
+             .select("balita_id", F.coalesce("component", "balita_id").alias("cluster_id")))
+    sizes = named.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return named.join(sizes, "cluster_id").select("balita_id", "cluster_id", "cluster_size")
 
 
 # -- further analyses -----------------------------------------------------------------------
@@ -288,13 +274,13 @@ def stunting_transitions(facts: DataFrame) -> DataFrame:
 def health_post_reporting_gaps(facts: DataFrame) -> DataFrame:
     """Per health post: first and last month with readings, and the months between with none."""
     per_post = (facts.where(F.col("date_id").isNotNull())
-                .groupBy("desa_kel", "posyandu")
+                .groupBy(*PLACE_COLS)
                 .agg(F.min(month_start("date_id")).alias("first_month"),
                      F.max(month_start("date_id")).alias("last_month"),
                      F.count_distinct(month_start("date_id")).alias("months_with_data"),
                      F.count(F.lit(1)).alias("n_readings")))
     span = F.months_between("last_month", "first_month").cast("long") + 1
-    return per_post.select("desa_kel", "posyandu", "first_month", "last_month", "months_with_data",
+    return per_post.select(*PLACE_COLS, "first_month", "last_month", "months_with_data",
                            (span - F.col("months_with_data")).alias("months_missing"), "n_readings")
 
 
@@ -304,8 +290,8 @@ def skdn_by_village_month(facts: DataFrame, children: DataFrame, places: DataFra
     * s: children of the village under five in the month (born in or before it, and the
       month is less than 60 months after the birth month); children without a birth date
       are not counted;
-    * d: distinct children weighed in the month;
-    * n: children weighed this month and last month whose weight rose (latest reading of
+    * d: those of them weighed in the month;
+    * n: those of them weighed this month and last month whose weight rose (latest reading of
       each month);
     * d_over_s, n_over_d: the ratios in percent (NULL when the denominator is 0).
 
@@ -318,7 +304,10 @@ def skdn_by_village_month(facts: DataFrame, children: DataFrame, places: DataFra
     born = month_start("tgl_lahir")
     events = (kids.select("desa_kel", born.alias("month"), F.lit(1).alias("delta"))
               .unionByName(kids.select("desa_kel", F.add_months(born, 60).alias("month"), F.lit(-1).alias("delta"))))
-    dated = facts.where(F.col("date_id").isNotNull()).withColumn("month", month_start("date_id"))
+    counted = kids.select("balita_id", born.alias("born"))
+    dated = (facts.where(F.col("date_id").isNotNull()).withColumn("month", month_start("date_id"))
+             .join(counted, "balita_id").where((F.col("born") <= F.col("month"))
+                                               & (F.col("month") < F.add_months("born", 60))))
     weighed = dated.groupBy("desa_kel", "month").agg(F.count_distinct("balita_id").alias("d"))
     grid = (events.unionByName(weighed.select("desa_kel", "month", F.lit(0).alias("delta")))
             .groupBy("desa_kel", "month").agg(F.sum("delta").alias("delta")))

@@ -82,17 +82,19 @@ SELECT {month_of('date_id')} AS month, count_if(NOT was AND stunted) AS became_s
 FROM steps WHERE was IS NOT NULL GROUP BY 1"""
 
 HEALTH_POST_REPORTING_GAPS_SQL = f"""WITH {FACTS_PLACES_CTE},
-per_post AS (SELECT desa_kel, posyandu, min({month_of('date_id')}) AS first_month, max({month_of('date_id')}) AS last_month,
+per_post AS (SELECT prov, kab_kota, kec, pukesmas, desa_kel, posyandu, min({month_of('date_id')}) AS first_month, max({month_of('date_id')}) AS last_month,
   count(DISTINCT {month_of('date_id')}) AS months_with_data, count(*) AS n_readings
   FROM fp WHERE date_id IS NOT NULL GROUP BY ALL)
-SELECT desa_kel, posyandu, first_month, last_month, months_with_data,
+SELECT prov, kab_kota, kec, pukesmas, desa_kel, posyandu, first_month, last_month, months_with_data,
   CAST(date_diff('month', first_month, last_month) + 1 - months_with_data AS BIGINT) AS months_missing, n_readings
 FROM per_post"""
 
 SKDN_BY_VILLAGE_MONTH_SQL = f"""WITH {FACTS_PLACES_CTE},
 kids AS (SELECT b.balita_id, l.desa_kel, {month_of('b.tgl_lahir')} AS born
          FROM balita b LEFT JOIN clean_lokasi l ON b.lokasi_id = l.lokasi_id WHERE b.tgl_lahir IS NOT NULL),
-dated AS (SELECT *, {month_of('date_id')} AS month FROM fp WHERE date_id IS NOT NULL),
+dated AS (SELECT fp.*, {month_of('date_id')} AS month FROM fp JOIN kids k ON k.balita_id = fp.balita_id
+          WHERE date_id IS NOT NULL AND k.born <= {month_of('date_id')}
+            AND {month_of('date_id')} < k.born + INTERVAL 60 MONTH),
 weighed AS (SELECT desa_kel, month, count(DISTINCT balita_id) AS d FROM dated GROUP BY ALL),
 eligible AS (SELECT w.desa_kel, w.month, count(k.balita_id) AS s FROM weighed w
              LEFT JOIN kids k ON k.desa_kel IS NOT DISTINCT FROM w.desa_kel

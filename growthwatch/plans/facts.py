@@ -41,12 +41,6 @@ def facts_from_sources(src: Sources, places: bool = False, sex: bool = False) ->
     return f
 
 
-def read_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    folder = folder.rstrip("/")
-    names = ["fact_gizi", "dim_date", "dim_lokasi", "dim_pengukuran", "dim_status", "dim_balita"]
-    return {n: spark.read.parquet(f"{folder}/{n}") for n in names}
-
-
 def facts_from_warehouse(star: dict[str, DataFrame], places: bool = False, sex: bool = False) -> DataFrame:
     """The same rows as ``facts_from_sources``, read from published star tables."""
     f = (star["fact_gizi"]

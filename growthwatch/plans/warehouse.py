@@ -10,13 +10,15 @@ id is derived from the data (source ids, first appearance, ascending order).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, star
 from ..schemas import BALITA, LOKASI, PENGUKURAN, STAR_SCHEMAS
 from ..session import writer_lock
-from ..sources.csv import snapshot_tables
+from ..sources.csv import read_csv, snapshot_tables, write_csv
 from ..sources.tables import Sources, TableLog
 
 STAR_ORDER = ["dim_date", "dim_lokasi", "dim_pengukuran", "dim_status", "dim_balita", "fact_gizi"]
@@ -111,7 +113,7 @@ def _refresh(spark: SparkSession, src: Sources, root: str, run_id: str) -> DataF
     tables = {"lokasi": src.lokasi, "pengukuran": src.pengukuran, "balita": src.balita}
     snaps = TableLog(spark, f"{wh.root}/snapshots")
     if snaps.committed(run_id) is None:
-        snapshot_tables(spark, tables, f"{wh.root}/snapshots", run_id)
+        snapshot_tables(spark, tables, f"{wh.root}/snapshots/{run_id}-{uuid.uuid4().hex[:12]}")
         snaps.record("append", f"{wh.root}/snapshots", run_id, 3)
 
     wh.publish("clean_lokasi", lambda: cleaning.clean_locations(src.lokasi), run_id)
@@ -141,36 +143,21 @@ def monthly_trend_from(wh: Warehouse) -> DataFrame:
     return monthly_trend(facts_from_warehouse(wh.star()))
 
 
-def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("tbl"), "n_rows")
-             for n, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def load_csv_table(spark: SparkSession, csv_path: str, table_folder: str, schema, run_id: str) -> DataFrame:
     """Load a headed CSV into a table, creating it when absent and replacing its rows otherwise.
 
     Types come from ``schema`` (text stays text, so identity numbers keep leading zeros).
     """
-    from ..sources.csv import read_csv
-
     log = TableLog(spark, table_folder, schema)
     if log.committed(run_id) is None:
         log.replace(read_csv(spark, csv_path, schema), run_id)
     return log.read()
 
 
-def export_report(spark: SparkSession, df: DataFrame, folder: str, run_id: str) -> DataFrame:
-    """Write a small report as one headed CSV file (replacing the last export); return it read back."""
-    from ..sources.csv import CsvExport
-
-    export = CsvExport(spark, folder)
-    if export.log.committed(run_id) is None:
-        export.replace(df, run_id, single_file=True)
-    return export.read(df.schema)
+def export_report(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write a small report as one headed CSV file at a new path; return it read back."""
+    write_csv(df, path, single_file=True)
+    return read_csv(spark, path, df.schema)
 
 
 def incremental_refresh(spark: SparkSession, store, batch_run: str, root: str, run_id: str) -> DataFrame:

@@ -33,13 +33,9 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def _file_system(spark: SparkSession, path: str):
-    """The cluster file system holding ``path`` and the path object, or None when unreachable."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-    except Exception:
-        return None
+    """The cluster file system holding ``path`` and the path object."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 @contextlib.contextmanager
@@ -48,14 +44,10 @@ def writer_lock(spark: SparkSession, folder: str, run_id: str):
 
     The lock is a file created only if absent (atomic on the cluster file system) and
     holding the run id. A run restarted with the same id takes its own lock over; any
-    other run is refused while it exists. The lock is removed when the run succeeds and
+    other run is refused while it exists, and so is every run where the file system can't be reached. The lock is removed when the run succeeds and
     kept when it fails, so only that run can resume.
     """
-    found = _file_system(spark, f"{folder.rstrip('/')}/_writer.lock")
-    if found is None:
-        yield
-        return
-    fs, lock = found
+    fs, lock = _file_system(spark, f"{folder.rstrip('/')}/_writer.lock")
     jvm = spark.sparkContext._jvm
     try:
         out = fs.create(lock, False)

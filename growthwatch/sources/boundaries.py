@@ -13,10 +13,6 @@ from ..schemas import BOUNDARY
 from .tables import read_parquet_table
 
 
-def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet_table(spark, path, BOUNDARY)
-
-
 def boundary_scan(boundaries: DataFrame) -> DataFrame:
     """Names and geometry with its size in bytes; repeated names stay repeated."""
     return boundaries.select("gid_4", "name_0", "name_3", "name_4", "type_4", "geometry",

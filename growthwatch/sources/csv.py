@@ -2,8 +2,8 @@
 
 Exports are RFC 4180 style: a header row, fields quoted only when they hold the
 delimiter, a quote or a line break (quotes doubled), NULL as an empty field,
-dates as yyyy-MM-dd, and no trimming. Each export is a new folder recorded in a
-``TableLog``, so "replace the export" never deletes the previous one in place.
+dates as yyyy-MM-dd, and no trimming. An export lies directly at its path, where any
+reader finds it. Nothing is ever deleted: give each run's exports a folder of their own.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from .tables import TableLog, write_counted
+from .tables import write_counted
 
 WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "dateFormat": "yyyy-MM-dd",
@@ -24,10 +24,9 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a headed CSV folder at a new path (fails if it exists)."""
-    out = df.coalesce(1) if single_file else df
-    out.write.options(**WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
+    """Write a headed CSV as part files directly under ``path``, which must be new; return the rows written."""
+    return write_counted(df.coalesce(1) if single_file else df, path, "csv", **WRITE_OPTIONS)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -40,36 +39,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
-class CsvExport:
-    """A named CSV export whose current version is recorded in a log."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.log = TableLog(spark, folder)
-
-    def replace(self, df: DataFrame, run_id: str, single_file: bool = False) -> dict:
-        import uuid
-
-        path = f"{self.log.folder}/export-{run_id}-{uuid.uuid4().hex[:12]}"
-        out = df.coalesce(1) if single_file else df
-        n = write_counted(out, path, "csv", **WRITE_OPTIONS)
-        return self.log.record("replace", path, run_id, n)
-
-    def current_path(self) -> str | None:
-        live = self.log.live()
-        return live[-1]["path"] if live else None
-
-    def read(self, schema: T.StructType | None = None) -> DataFrame:
-        path = self.current_path()
-        if path is None:
-            raise FileNotFoundError(f"no export recorded under {self.log.folder}")
-        return read_csv(self.spark, path, schema)
-
-
-def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str, run_id: str) -> DataFrame:
+def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
     """Export each table to ``<folder>/<name>.csv``; one row per table with rows written."""
-    rows = []
-    for name, df in tables.items():
-        entry = CsvExport(spark, f"{folder.rstrip('/')}/{name}.csv").replace(df, run_id)
-        rows.append((name, int(entry["n_rows"])))
+    rows = [(name, write_csv(df, f"{folder.rstrip('/')}/{name}.csv")) for name, df in tables.items()]
     return spark.createDataFrame(rows, "tbl string, n_rows bigint")

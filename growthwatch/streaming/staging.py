@@ -24,10 +24,9 @@ STREAM_READING_COLS = ["nik", "tanggal_pengukuran", *[c for c in READING_COLS if
 DOUBLE_READING_COLS = ["berat", "tinggi", "zs_bb_u", "zs_tb_u", "zs_bb_tb"]
 
 
-def staging_stream(spark: SparkSession, folder: str, name_glob: str = "*", max_files_per_trigger: int | None = None
-                   ) -> DataFrame:
-    """Staging rows from Parquet files landing in ``folder`` (optionally only names matching a glob)."""
-    reader = spark.readStream.schema(STAGING).option("pathGlobFilter", name_glob)
+def staging_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Staging rows from Parquet files landing in ``folder``, a path that may be a glob."""
+    reader = spark.readStream.schema(STAGING)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+import random
 from pyspark.sql import functions as F
 
 from growthwatch import jobs
@@ -71,16 +72,16 @@ def test_identity_clusters_follow_chains(spark):
     assert out == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 5: (5, 1)}
 
 
-def test_identity_clusters_collapse_a_long_chain(spark):
-    # made-up chain of 40 records: neighbours share a nik or a name/birth/place, alternately
+@pytest.mark.parametrize("order", ["rising", "falling", "shuffled"])
+def test_identity_clusters_collapse_a_long_chain(spark, order):
+    # made-up chain of 200 records: neighbours share a nik or a name/birth/place, alternately
+    ids = {"rising": list(range(1, 201)), "falling": list(range(200, 0, -1)),
+           "shuffled": random.Random(3).sample(range(1, 201), 200)}[order]
     d = dt.date(2020, 1, 1)
-    rows = []
-    for i in range(1, 41):
-        nik = f"N{(i + 1) // 2}"
-        name = f"child {i // 2}"
-        rows.append((i, nik, name, "P", d, 3.0, 50.0, None, 1))
-    out = analytics.child_identity_clusters(spark.createDataFrame(rows, BALITA), max_rounds=12).collect()
-    assert {(r["cluster_id"], r["cluster_size"]) for r in out} == {(1, 40)}
+    rows = [(b, f"N{(i + 1) // 2}", f"child {i // 2}", "P", d, 3.0, 50.0, None, 1) for i, b in enumerate(ids, 1)]
+    out = analytics.child_identity_clusters(spark.createDataFrame(rows, BALITA)).collect()
+    assert len(out) == 200
+    assert {(r["cluster_id"], r["cluster_size"]) for r in out} == {(1, 200)}
 
 
 def test_approx_children_within_bounds(spark, folder):

@@ -132,8 +132,4 @@ def test_exact_median_matches_python_on_random_columns(spark):
         got, n = exact_median(df.repartition(3), "bb_lahir")
         assert n == len(clean)
         assert got == (statistics.median(clean) if clean else None)
-        fast = exact_medians(df, ["bb_lahir"])["bb_lahir"]
-        forced = exact_medians(df, ["bb_lahir"], buffer_limit=0)["bb_lahir"]
-        assert fast[1] == forced[1] == n
-        assert forced[0] == got
-        assert fast[0] is None if got is None else abs(fast[0] - got) < 1e-12
+        assert exact_medians(df, ["bb_lahir"]) == {"bb_lahir": (got, n)}

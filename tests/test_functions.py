@@ -110,3 +110,12 @@ def test_empty_rate_gives_nothing(spark):
 def test_fixed_label_two_decimals(spark):
     assert label_row(spark, R.STUNTING, 73, 1000)["fixed"] == "7.30%"
     assert label_row(spark, R.STUNTING, 4, 25)["fixed"] == "16.00%"
+
+
+def test_title_case_of_other_scripts_is_stable(spark):
+    texts = ["\u00dfa", "\U00010428\U00010429 \U00010428", "m.rizki o'neil", "\ufb01ka", "", None]
+    once = spark.createDataFrame([(t,) for t in texts], "t string").select(title_case("t").alias("t"))
+    rows = once.select("t", title_case("t").alias("again")).collect()
+    assert all(r["t"] == r["again"] for r in rows)
+    assert rows[1]["t"] == "\U00010400\U00010429 \U00010400"
+    assert [r["t"] for r in rows[2::2]] == ["M.Rizki O'Neil", ""]

@@ -12,7 +12,7 @@ from growthwatch.plans import reports
 from growthwatch.plans.facts import facts_from_sources
 from growthwatch.plans.warehouse import load_csv_table
 from growthwatch.schemas import BALITA, PENGUKURAN
-from growthwatch.sources.csv import CsvExport, snapshot_tables
+from growthwatch.sources.csv import read_csv, snapshot_tables, write_csv
 from growthwatch.sources.tables import Sources
 from growthwatch.streaming import staging as st
 from growthwatch.streaming.staging_sql import (
@@ -82,23 +82,23 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
     rows = [(1, 1, 'a, "b"', dt.date(2022, 1, 2), 1.5, float("nan"), " lead", -0.5, "trail ", 0.0, "x\ny", None),
             (2, None, None, None, None, None, "", None, "-", None, "N/A", 2.0)]
     df = spark.createDataFrame(rows, PENGUKURAN)
-    out = snapshot_tables(spark, {"pengukuran": df}, scratch, "r1").collect()
+    out = snapshot_tables(spark, {"pengukuran": df}, scratch).collect()
     assert [(r["tbl"], r["n_rows"]) for r in out] == [("pengukuran", 2)]
-    back = {r["pengukuran_id"]: r for r in CsvExport(spark, f"{scratch}/pengukuran.csv").read(PENGUKURAN).collect()}
+    back = {r["pengukuran_id"]: r for r in read_csv(spark, f"{scratch}/pengukuran.csv", PENGUKURAN).collect()}
     assert back[1]["usia_saat_ukur"] == 'a, "b"' and back[1]["bb_tb"] == "x\ny"
     assert back[1]["bb_u"] == " lead" and back[1]["tb_u"] == "trail "
     assert back[1]["tinggi"] != back[1]["tinggi"]  # NaN survives
     assert back[2]["bb_u"] is None and back[2]["tb_u"] == "-" and back[2]["balita_id"] is None
 
 
-def test_export_is_replaced_not_appended(spark, scratch, data_root):
+def test_load_replaces_the_table(spark, scratch, data_root):
     from growthwatch.operators.cleaning import clean_children
 
     children = clean_children(Sources(spark, os.path.join(data_root, "sf0.001")).balita)
-    export = CsvExport(spark, f"{scratch}/balita.csv")
-    export.replace(children, "a")
-    t1 = load_csv_table(spark, export.current_path(), f"{scratch}/table", BALITA, "load1")
-    t2 = load_csv_table(spark, export.current_path(), f"{scratch}/table", BALITA, "load2")
+    export = f"{scratch}/balita.csv"
+    assert write_csv(children, export) == children.count()
+    t1 = load_csv_table(spark, export, f"{scratch}/table", BALITA, "load1")
+    t2 = load_csv_table(spark, export, f"{scratch}/table", BALITA, "load2")
     assert t1.count() == t2.count() == children.count()
     assert t2.exceptAll(children).count() == 0
     assert t2.where(F.col("nik").startswith("0")).count() == children.where(F.col("nik").startswith("0")).count()
@@ -160,3 +160,16 @@ def test_command_line_lists_and_runs_jobs(spark, data_root, capsys):
     assert "monthly_trend" in job_names() and len(job_names()) >= 80
     main(["kpi_stunting", os.path.join(data_root, "sf0.001")])
     assert "rate_label" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("job", ["stream_staging_to_readings", "stream_monthly_rates", "stream_quarantine"])
+def test_streams_read_a_table_of_several_part_files(spark, scratch, data_root, job):
+    from growthwatch import jobs
+
+    given = os.path.join(data_root, "sf0.001")
+    for name in ("balita", "pengukuran", "lokasi"):
+        spark.read.parquet(f"{given}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    spark.read.parquet(f"{given}/dataset.parquet").repartition(3).write.parquet(f"{scratch}/dataset.parquet")
+    one, several = (getattr(jobs, job)(spark, folder) for folder in (given, scratch))
+    assert one.count() > 0
+    assert one.exceptAll(several).count() == several.exceptAll(one).count() == 0
