@@ -9,6 +9,7 @@ read without the rest, and numpy unpacks a block at once.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -18,12 +19,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .text import bound_batches
+from .text import FOLD_CASE, bound_batches
 
 #: A block is closed once it has so many tokens.
 BLOCK_TOKENS = 1 << 19
 #: A worker remembers the ids of so many words.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
@@ -65,6 +66,10 @@ class WordEncoder:
         self.width = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         probe = "It's 3 o'clock,  (naïve) co-op.\tΣίσυφος\n1st ...end "
         self.by_word = self._encode([probe])[0] == b"".join(self._encode(self._words(probe)))
+        upper, stops = string.ascii_uppercase, ["ab.", "ab,", "ab", ".", ","]
+        self.folds_case = self._encode([upper]) == self._encode([upper.lower()])
+        dot, comma, word, *marks = self._encode(stops)
+        self.splits_stops = [dot, comma] == [word + m for m in marks]
         self.known: dict[bytes, bytes] = {}
 
     @staticmethod
@@ -80,16 +85,33 @@ class WordEncoder:
             return np.empty(0, np.uint32)
         if not self.by_word:
             return np.frombuffer(self._encode([text])[0], np.uint32)
-        words = text.encode().split()
-        known = self.known
-        try:
-            return np.frombuffer(b"".join([known[w] for w in words]), np.uint32)
-        except KeyError:
-            new = [w for w in set(words) if w not in known]
-        found = dict(zip(new, self._encode([w.decode() for w in new])))
+        raw = text.encode()
+        words = (raw.translate(FOLD_CASE) if self.folds_case else raw).split()
+        found = list(map(self.known.get, words))
+        missing = [i for i, f in enumerate(found) if f is None]
+        if missing:
+            new = self._learn({words[i] for i in missing})
+            for i in missing:
+                found[i] = new[words[i]]
+        return np.frombuffer(b"".join(found), np.uint32)
+
+    def _learn(self, new: set[bytes]) -> dict[bytes, bytes]:
+        """Ids of words not met before. A known word with a full stop or comma behind it needs no encoding."""
+        found, known = {}, self.known
+        if self.splits_stops:
+            for w in new:
+                if w[-1:] in (b".", b",") and w[-2:-1].isalpha() and w[:-1] in known:
+                    found[w] = known[w[:-1]] + self._stop(w[-1:])
+        rest = [w for w in new if w not in found]
+        found.update(zip(rest, self._encode([w.decode() for w in rest])))
         if len(known) < REMEMBERED:
             known.update(found)
-        return np.frombuffer(b"".join([found[w] if w in found else known[w] for w in words]), np.uint32)
+        return found
+
+    def _stop(self, mark: bytes) -> bytes:
+        if mark not in self.known:
+            self.known[mark] = self._encode([mark.decode()])[0]
+        return self.known[mark]
 
 
 def encoder(path: str) -> WordEncoder:
