@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .text import WORD
+from .text import count_words
 
 
 def _stretches(lines: DataFrame, min_words: int) -> DataFrame:
@@ -67,7 +67,7 @@ def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
                                    F.col(text).alias("text")))
     lines = (rows.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
              .select("row", "doc_id", "line", F.xxhash64("content").alias("hash"),
-                     F.regexp_count("content", F.lit(WORD)).alias("n")).where("n > 0"))
+                     count_words(F.col("content")).alias("n")).where("n > 0"))
     runs = repeated_runs(lines, min_words)
     given = F.split("text", "\n")
     kept = F.filter(given, lambda x, i: ~F.exists("runs", lambda r: i.between(r["first"], r["last"])))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.keys import dense_ids
 from ..session import materialize, scalar
-from .text import WORD
+from .text import count_words
 
 #: A source is seen at most so many times.
 MOST_PASSES = 3
@@ -22,7 +22,7 @@ BINS = 4096
 
 def word_count(text: str) -> Column:
     """Number of words between ASCII white space; 0 for NULL."""
-    return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
+    return F.coalesce(count_words(F.col(text)), F.lit(0)).cast("long")
 
 
 def prose_share(text: str) -> Column:

@@ -8,7 +8,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 _UPPER, _LOWER = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
 
@@ -25,6 +26,20 @@ LETTERS_ONLY = bytes(
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def count_words(text: Column) -> Column:
+    """Number of words between ASCII white space; NULL for NULL.
+
+    Where single spaces or line ends stand between all words, counting those is enough;
+    only other texts need the pattern.
+    """
+    spaced = F.replace(text, F.lit("\n"), F.lit(" "))
+    uneven = (text == "") | spaced.startswith(" ") | spaced.endswith(" ")
+    for gap in ("  ", "\t", "\v", "\f", "\r"):
+        uneven = uneven | spaced.contains(gap)
+    gaps = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "), F.lit("")))
+    return F.when(uneven, F.regexp_count(text, F.lit(WORD))).otherwise(gaps + 1)
+
+
 def words(text: str | None) -> list[bytes]:
     """Words between ASCII white space with A-Z lower-cased; none for NULL."""
     return text.encode("utf-8", "replace").translate(FOLD_CASE).split() if text else []
