@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import cleaning, constraints, ingest, quality, star
-from .plans import analytics, bundle, normalise, reports, warehouse
+from .plans import analytics, bundle, deliveries, merge, normalise, reports, warehouse
 from .plans.facts import facts_from_sources
 from .schemas import BALITA, PENGUKURAN
 from .session import work_dir
 from .sources import boundaries
 from .sources import csv as csv_io
+from .sources.deliveries import import_deliveries as typed_deliveries
 from .sources.tables import Sources
 from .streaming import staging as streams
 
@@ -184,6 +185,28 @@ def late_batch_effect(spark: SparkSession, folder: str) -> DataFrame:
     return normalise.late_batch_effect(store)
 
 
+def import_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return typed_deliveries(_src(spark, folder)["kiriman"], work_dir(spark, "deliveries"))
+
+
+def load_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.load_deliveries(_store(spark, folder), import_deliveries(spark, folder), "deliveries")
+
+
+def rate_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.rate_revisions(_store(spark, folder), import_deliveries(spark, folder), "deliveries")
+
+
+def merge_duplicate_children(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return merge.merge_duplicate_children(s.balita, s.pengukuran, work_dir(spark, "merged"))
+
+
+def ignored_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return quality.ignored_corrections(s.dataset, s.balita, s.pengukuran)
+
+
 def serial_keys(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return ingest.serial_keys(s.dataset, s.lokasi)

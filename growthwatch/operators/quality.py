@@ -109,3 +109,22 @@ def orphan_readings(readings: DataFrame, children: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("balita_id").alias("n_children")
     ).select(F.lit("unknown_child").alias("reason"), "n_rows", "n_children")
     return null_child.unionByName(unknown)
+
+
+def ignored_corrections(staging: DataFrame, children: DataFrame, readings: DataFrame) -> DataFrame:
+    """Readings of a batch whose child and day are stored with another weight or height.
+
+    A load leaves such days as they are, so these corrections would go unnoticed. One row per
+    distinct child, day, weight and height of the batch, beside the number of stored readings
+    of that day and the weight and height of the latest one.
+    """
+    day, sizes = ["balita_id", "tanggal_pengukuran"], ["berat", "tinggi"]
+    given = (staging.select("nik", "tanggal_pengukuran", *sizes).distinct()
+             .join(children.select("nik", "balita_id"), "nik").select(*day, *sizes).distinct())
+    latest = F.max(F.struct("pengukuran_id", *sizes))
+    stored = readings.groupBy(*day).agg(F.count(F.lit(1)).alias("n_stored"), latest.alias("latest"))
+    same = readings.select(*[F.col(c).alias(f"_{c}") for c in day + sizes])
+    agrees = [F.col(c) == F.col(f"_{c}") for c in day] + [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in sizes]
+    return (given.join(same, agrees, "left_anti").join(stored, day)
+            .select(*day, *sizes, "n_stored", F.col("latest.berat").alias("stored_berat"),
+                    F.col("latest.tinggi").alias("stored_tinggi")))

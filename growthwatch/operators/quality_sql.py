@@ -77,3 +77,16 @@ _CHECKS = (_row_checks("dataset", ["nik"], STAGING_LENGTH_COLS)
               "SELECT 'pengukuran', 'balita_id', 'foreign_key', count(*) FROM pengukuran c WHERE balita_id IS NOT NULL "
               "AND NOT EXISTS (SELECT 1 FROM balita p WHERE p.balita_id = c.balita_id)"])
 CHECK_CONSTRAINTS_SQL = "\nUNION ALL\n".join(_CHECKS)
+
+IGNORED_CORRECTIONS_SQL = """
+WITH given AS (
+  SELECT DISTINCT b.balita_id, d.tanggal_pengukuran, d.berat, d.tinggi
+  FROM dataset d JOIN balita b ON b.nik = d.nik
+)
+SELECT g.balita_id, g.tanggal_pengukuran, g.berat, g.tinggi, count(*) AS n_stored,
+       last(p.berat ORDER BY p.pengukuran_id) AS stored_berat,
+       last(p.tinggi ORDER BY p.pengukuran_id) AS stored_tinggi
+FROM given g JOIN pengukuran p ON p.balita_id = g.balita_id AND p.tanggal_pengukuran = g.tanggal_pengukuran
+GROUP BY ALL
+HAVING NOT bool_or(p.berat IS NOT DISTINCT FROM g.berat AND p.tinggi IS NOT DISTINCT FROM g.tinggi)
+"""

@@ -64,6 +64,7 @@ PAIRS = [
     ("distinct_staging", quality_sql.DISTINCT_STAGING_SQL),
     ("lost_staging_rows", quality_sql.LOST_STAGING_ROWS_SQL),
     ("orphan_readings", quality_sql.ORPHAN_READINGS_SQL),
+    ("ignored_corrections", quality_sql.IGNORED_CORRECTIONS_SQL),
     ("label_spelling_groups", quality_sql.LABEL_SPELLING_GROUPS_SQL),
     ("label_score_disagreement", quality_sql.LABEL_SCORE_DISAGREEMENT_SQL),
     ("check_constraints", quality_sql.CHECK_CONSTRAINTS_SQL),
