@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize, scalar
-from .text import bound_batches, portions, words
+from .text import bound_batches, distinct_words, gather, portions, words
 
 WINDOW, STRIDE, WIDTH, HIDDEN, CLASSES = 32, 16, 16, 32, 64
 #: The most frequent words, whose counts every task holds; the counts of others are joined.
@@ -86,9 +86,7 @@ class Subwords:
 
     def stream(self, numbers: np.ndarray) -> np.ndarray:
         """The subword ids of the numbered words, one after the other."""
-        count = self.count[numbers]
-        ends = np.cumsum(count)
-        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.start[numbers] - ends + count, count)]
+        return gather(self.ids, self.start[numbers], self.count[numbers])
 
 
 @dataclass
@@ -247,9 +245,10 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
                                    ["word", "n"])
 
         for batch in batches:
-            for t in batch.column(0):
-                found.update(words(t.as_py()))
-                found[END] += 1
+            _, place, distinct = distinct_words(batch.column(0))
+            n = np.bincount(place, minlength=len(distinct)).tolist()
+            found.update(dict(zip(distinct.tolist(), n)))
+            found[END] += batch.num_rows
             if len(found) > REMEMBERED:
                 yield told()
                 found.clear()
@@ -297,9 +296,10 @@ def _score(model: AttentionModel, tokenizer: str, end_token: str, total: int, di
         seen = np.array([counts.get(w, 0) for w in subwords.names], np.int64)
         for batch in batches:
             for rows in portions(batch, 2):
-                given = [words(t.as_py()) for t in rows.column(2)]
-                size = np.array([len(g) + 1 for g in given])
-                numbers = subwords.numbers([w for g in given for w in (*g, END)])
+                size, place, distinct = distinct_words(rows.column(2))
+                numbers = subwords.numbers(distinct.tolist())[place]
+                numbers = np.insert(numbers, np.cumsum(size), 0)  # each text's end
+                size = size + 1
                 first = np.cumsum(size) - size
                 common = numbers < head
                 known = np.where(common, seen[np.where(common, numbers, 0)], 0)

@@ -45,6 +45,27 @@ def words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(FOLD_CASE).split() if text else []
 
 
+def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of many texts, each distinct one told once, with A-Z lower-cased.
+
+    Returns how many words each text has, for every word its place among the distinct
+    ones, and these as bytes. NULL has no words.
+    """
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    told = pc.dictionary_encode(split.flatten())
+    place = told.indices.to_numpy(zero_copy_only=False)
+    given = pc.binary_length(told.dictionary).to_numpy(zero_copy_only=False)[place] > 0  # white space at the edges
+    upto = np.concatenate(([0], np.cumsum(given)))
+    ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False), dtype=np.int64)
+    return np.diff(upto[ends], prepend=0), place[given], told.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+
+
+def gather(values: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` that begin at ``start`` and hold ``count`` values, one after the other."""
+    ends = np.cumsum(count)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + count, count)]
+
+
 def bound_batches(spark: SparkSession, megabytes: int = 16) -> None:
     """Hand texts to Python in batches of limited size, so that long texts don't pile up in one batch."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(megabytes << 20))

@@ -19,12 +19,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .text import FOLD_CASE, bound_batches
+from .text import bound_batches, distinct_words, gather, portions
 
 #: A block is closed once it has so many tokens.
 BLOCK_TOKENS = 1 << 19
 #: A worker remembers the ids of so many words.
 REMEMBERED = 1_000_000
+#: Texts are encoded in portions of about so many bytes, so that each word is looked up once in many texts.
+PORTION = 8 << 20
+#: Marks that tokenizers commonly cut off a word. An apostrophe may belong to it.
+MARKS = string.punctuation.replace("'", "").encode()
 
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
@@ -66,10 +70,12 @@ class WordEncoder:
         self.width = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         probe = "It's 3 o'clock,  (naïve) co-op.\tΣίσυφος\n1st ...end "
         self.by_word = self._encode([probe])[0] == b"".join(self._encode(self._words(probe)))
-        upper, stops = string.ascii_uppercase, ["ab.", "ab,", "ab", ".", ","]
+        upper = string.ascii_uppercase
         self.folds_case = self._encode([upper]) == self._encode([upper.lower()])
-        dot, comma, word, *marks = self._encode(stops)
-        self.splits_stops = [dot, comma] == [word + m for m in marks]
+        marks = MARKS.decode()
+        runs = [*marks, marks, "$$$", ".**"]
+        word, *marks = self._encode(["ab", *runs])
+        self.splits_marks = self._encode([f"ab{r}" for r in runs]) == [word + m for m in marks]
         self.known: dict[bytes, bytes] = {}
 
     @staticmethod
@@ -80,39 +86,44 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, np.uint32).tobytes() for e in found]
 
-    def encode(self, text: str | None) -> np.ndarray:
-        if not text:
-            return np.empty(0, np.uint32)
-        if not self.by_word:
-            return np.frombuffer(self._encode([text])[0], np.uint32)
-        raw = text.encode()
-        words = (raw.translate(FOLD_CASE) if self.folds_case else raw).split()
-        found = list(map(self.known.get, words))
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each text has, and the ids of all texts one after the other. NULL has none."""
+        if not (self.by_word and self.folds_case):
+            found = self._encode([t or "" for t in texts.to_pylist()])
+            return np.array([len(f) // 4 for f in found], np.int64), np.frombuffer(b"".join(found), np.uint32)
+        words, place, distinct = distinct_words(texts)
+        found = self._ids(distinct.tolist())
+        size = np.array([len(f) // 4 for f in found], np.int64)
+        ids = gather(np.frombuffer(b"".join(found), np.uint32), (np.cumsum(size) - size)[place], size[place])
+        upto = np.concatenate(([0], np.cumsum(size[place])))
+        return np.diff(upto[np.cumsum(words)], prepend=0), ids
+
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word. A new word of letters with marks behind it is looked up in these two parts."""
+        known = self.known
+        found = list(map(known.get, words))
         missing = [i for i, f in enumerate(found) if f is None]
-        if missing:
-            new = self._learn({words[i] for i in missing})
-            for i in missing:
-                found[i] = new[words[i]]
-        return np.frombuffer(b"".join(found), np.uint32)
-
-    def _learn(self, new: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of words not met before. A known word with a full stop or comma behind it needs no encoding."""
-        found, known = {}, self.known
-        if self.splits_stops:
-            for w in new:
-                if w[-1:] in (b".", b",") and w[-2:-1].isalpha() and w[:-1] in known:
-                    found[w] = known[w[:-1]] + self._stop(w[-1:])
-        rest = [w for w in new if w not in found]
-        found.update(zip(rest, self._encode([w.decode() for w in rest])))
+        if not missing:
+            return found
+        parts, new = [], set()
+        for i in missing:
+            word = words[i]
+            stem = word.rstrip(MARKS) if self.splits_marks else word
+            if len(stem) < len(word) and stem.decode("utf-8", "replace").isalpha():
+                parts.append((i, stem, word[len(stem):]))
+                new.update(parts[-1][1:])
+            else:
+                new.add(word)
+        new = [w for w in new if w not in known]
+        fresh = dict(zip(new, self._encode([w.decode("utf-8", "replace") for w in new])))
+        for i, *pair in parts:
+            fresh[words[i]] = b"".join(fresh[p] if p in fresh else known[p] for p in pair)
+        for i in missing:
+            found[i] = fresh[words[i]]
         if len(known) < REMEMBERED:
-            known.update(found)
+            known.update(fresh)
         return found
 
-    def _stop(self, mark: bytes) -> bytes:
-        if mark not in self.known:
-            self.known[mark] = self._encode([mark.decode()])[0]
-        return self.known[mark]
-
 
 def encoder(path: str) -> WordEncoder:
     """This worker's encoder for a tokenizer file."""
@@ -136,16 +147,17 @@ def _blocks(tokenizer: str, end_id: int, block_tokens: int) -> Callable:
 
         types = [pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = known.encode(text.as_py())
-                ids.append(doc_id)
-                sizes.append(len(found) + 1)
-                tokens += [found, end]
-                held += sizes[-1]
-                if held >= block_tokens:
-                    yield close()
-                    number, first = number + 1, first + held
-                    ids, sizes, tokens, held = [], [], [], 0
+            for rows in portions(batch, 1, PORTION):
+                count, found = known.encode(rows.column(1))
+                for doc_id, text in zip(rows.column(0).to_pylist(), np.split(found, np.cumsum(count)[:-1])):
+                    ids.append(doc_id)
+                    sizes.append(len(text) + 1)
+                    tokens += [text, end]
+                    held += sizes[-1]
+                    if held >= block_tokens:
+                        yield close()
+                        number, first = number + 1, first + held
+                        ids, sizes, tokens, held = [], [], [], 0
         if ids:
             yield close()
     return blocks
