@@ -3,12 +3,19 @@
 
 These are the entry points a scheduler or notebook calls; the logic lives in
 ``operators`` (table-level steps), ``plans`` (reports and pipelines),
-``sources`` (readers and writers) and ``streaming``. Jobs that write take their
-output folder from the session's shared folder (``spark.checkpoint.dir``).
+``sources`` (readers and writers) and ``streaming``.
+
+Jobs that keep tables take ``out``, the folder these live in: call them again with the
+same folder to replace the warehouse, to load a further batch or to resume a stream.
+``run_id`` names one run. A run that stopped part way holds the folder until it is called
+again with its id, and then does only what is left. Without ``out``, each call takes a new
+folder under the session's shared folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import cleaning, constraints, ingest, quality, star
@@ -147,8 +154,12 @@ def date_range_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- loads ----------------------------------------------------------------------------------
 
-def _store(spark: SparkSession, folder: str):
-    return normalise.Store(spark, work_dir(spark, "store"), _src(spark, folder))
+def _store(spark: SparkSession, folder: str, out: str | None = None):
+    return normalise.Store(spark, out or work_dir(spark, "store"), _src(spark, folder))
+
+
+def _new_run() -> str:
+    return uuid.uuid4().hex[:12]
 
 
 def load_locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,14 +180,16 @@ def load_readings(spark: SparkSession, folder: str) -> DataFrame:
     return store.added("pengukuran", "batch")
 
 
-def normalise_batch(spark: SparkSession, folder: str) -> DataFrame:
-    store = _store(spark, folder)
-    return normalise.normalise_batch(store, store.base.dataset, "batch")
+def normalise_batch(spark: SparkSession, folder: str, out: str | None = None, run_id: str | None = None) -> DataFrame:
+    store = _store(spark, folder, out)
+    return normalise.normalise_batch(store, store.base.dataset, run_id or _new_run())
 
 
-def normalise_late_batch(spark: SparkSession, folder: str) -> DataFrame:
-    store = _store(spark, folder)
-    return normalise.normalise_late_batch(store, store.base.dataset, store.base["dataset_late"])
+def normalise_late_batch(spark: SparkSession, folder: str, out: str | None = None,
+                         run_id: str | None = None) -> DataFrame:
+    store, run_id = _store(spark, folder, out), run_id or _new_run()
+    return normalise.normalise_late_batch(store, store.base.dataset, store.base["dataset_late"],
+                                          first_run=f"{run_id}-first", late_run=f"{run_id}-late")
 
 
 def late_batch_effect(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,15 +346,17 @@ def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.export_report(spark, trend, work_dir(spark, "reports") + "/monthly_trend.csv")
 
 
-def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.refresh_warehouse(spark, _src(spark, folder), work_dir(spark, "warehouse"), "daily")
+def refresh_warehouse(spark: SparkSession, folder: str, out: str | None = None,
+                      run_id: str | None = None) -> DataFrame:
+    return warehouse.refresh_warehouse(spark, _src(spark, folder), out or work_dir(spark, "warehouse"),
+                                       run_id or _new_run())
 
 
-def load_and_report(spark: SparkSession, folder: str) -> DataFrame:
-    store = _store(spark, folder)
-    normalise.normalise_batch(store, store.base.dataset, "batch")
-    root = work_dir(spark, "warehouse")
-    warehouse.refresh_warehouse(spark, store.sources(), root, "daily")
+def load_and_report(spark: SparkSession, folder: str, out: str | None = None, run_id: str | None = None) -> DataFrame:
+    out, run_id = (out or work_dir(spark, "load-and-report")).rstrip("/"), run_id or _new_run()
+    store, root = _store(spark, folder, f"{out}/store"), f"{out}/warehouse"
+    normalise.normalise_batch(store, store.base.dataset, run_id)
+    warehouse.refresh_warehouse(spark, store.sources(), root, run_id)
     return warehouse.monthly_trend_from(warehouse.Warehouse(spark, root))
 
 
@@ -458,9 +473,9 @@ def _staging_stream(spark: SparkSession, folder: str):
     return streams.staging_stream(spark, f"{folder}/{{dataset}}.parquet")
 
 
-def stream_staging_to_readings(spark: SparkSession, folder: str) -> DataFrame:
+def stream_staging_to_readings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     s = _src(spark, folder)
-    root = work_dir(spark, "stream-readings")
+    root = out or work_dir(spark, "stream-readings")
     pairs = streams.stored_reading_pairs(s.balita, s.pengukuran)
     q = streams.stream_staging_to_readings(_staging_stream(spark, folder), pairs, f"{root}/sink",
                                            f"{root}/checkpoint")
@@ -468,15 +483,15 @@ def stream_staging_to_readings(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_readings_sink(spark, f"{root}/sink")
 
 
-def stream_monthly_rates(spark: SparkSession, folder: str) -> DataFrame:
-    root = work_dir(spark, "stream-rates")
+def stream_monthly_rates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    root = out or work_dir(spark, "stream-rates")
     q = streams.stream_monthly_rates(_staging_stream(spark, folder), f"{root}/rates", f"{root}/checkpoint")
     q.awaitTermination()
     return streams.read_monthly_rates(spark, f"{root}/rates")
 
 
-def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    root = work_dir(spark, "stream-quarantine")
+def stream_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    root = out or work_dir(spark, "stream-quarantine")
     q = streams.stream_quarantine(_staging_stream(spark, folder), f"{root}/valid", f"{root}/quarantine",
                              f"{root}/checkpoint")
     q.awaitTermination()

@@ -25,7 +25,7 @@ def _row(sheet, key, measure, value=None, text=None):
 
 
 def dashboard_period_bundle(facts: DataFrame, boundaries: DataFrame, year: int = DEFAULT_YEAR,
-                            month: int = DEFAULT_MONTH) -> DataFrame:
+                            month: int | str = DEFAULT_MONTH) -> DataFrame:
     """Every period sheet for (year, month): KPI cards, village, sex and label sheets, boundary sheet."""
     inds = R.INDICATORS
     aggs = [c for i in inds for c in R.counts(i)]

@@ -2,7 +2,7 @@
 
 Each function takes fact rows (``plans.facts``) and returns a DataFrame. Period
 reports keep one calendar month, given as a date range so the filter reaches the
-Parquet scan. All rates are partial-aggregatable counts combined after the shuffle.
+Parquet scan; ``month="latest"`` takes the year's last month with data. All rates are partial-aggregatable counts combined after the shuffle.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rates as R
 from ..functions.dates import SAVED_RANGE, in_month, in_year, month_start
+from ..session import scalar
 
 DEFAULT_YEAR, DEFAULT_MONTH = 2022, 10
 
@@ -22,7 +23,12 @@ def indicators(underweight_target: float | None = None) -> tuple[R.Indicator, ..
     return tuple(i.with_target(underweight_target) if i.key == "underweight" else i for i in R.INDICATORS)
 
 
-def period(facts: DataFrame, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
+def period(facts: DataFrame, year: int = DEFAULT_YEAR, month: int | str = DEFAULT_MONTH) -> DataFrame:
+    """The facts of one month. ``"latest"`` is the year's last month with data, or no rows if it has none."""
+    if month == "latest":
+        month = scalar(facts.where(in_year("date_id", year)).agg(F.max(F.month("date_id")).alias("month")))["month"]
+        if month is None:
+            return facts.where(F.lit(False))
     return facts.where(in_month("date_id", year, month))
 
 
@@ -54,7 +60,7 @@ def _long_kpis(agg: DataFrame, keys: list[str], fields: list[str], inds=R.INDICA
 
 # -- single-indicator KPI cards ----------------------------------------------------------
 
-def kpi(facts: DataFrame, ind: R.Indicator, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
+def kpi(facts: DataFrame, ind: R.Indicator, year: int = DEFAULT_YEAR, month: int | str = DEFAULT_MONTH) -> DataFrame:
     """One row: rate, label, below/above target and the met/missed messages."""
     agg = period(facts, year, month).agg(*R.counts(ind))
     f = _kpi_fields(ind)
