@@ -1,78 +1,150 @@
-"""Delete passages that documents repeat from earlier ones, line by line.
+"""Delete passages that documents repeat from earlier ones, to the word.
 
-Winnowing finds them: in every stretch of lines that holds ``min_words`` words, the line
-with the smallest hash is a fingerprint. Two copies of a passage of that length share a
-fingerprint whatever stands around them, so only stretches whose fingerprint occurs at
-several places need to be compared as a whole. Looking forwards from each line and
-backwards from each line extends a match to both ends of the repeated run.
+A passage is ``min_words`` words or more, wherever it starts and ends. Winnowing finds it:
+of the short runs of words in each window of ``min_words`` words, the one with the smallest
+hash is the window's fingerprint, so equal windows have equal fingerprints whatever stands
+around them. Neighbouring windows with one fingerprint make a stretch. Stretches that are
+copies as a whole are settled by one hash; only where different stretches share a
+fingerprint, at the ends of passages, is each of their windows compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .text import count_words
+from .text import WORD, split_words
 
+#: Words in the runs that fingerprints are taken from.
+SHORT_RUN = 8
+_SPACE = r"[\x20\x09-\x0D]*"
 
-def _stretches(lines: DataFrame, min_words: int) -> DataFrame:
-    """For each line, the shortest stretch of ``min_words`` words that starts there, and the one that ends there."""
-    order = Window.partitionBy("row").orderBy("line")
-    lines = lines.withColumn("upto", F.sum("n").over(order)).withColumn("before", F.col("upto") - F.col("n"))
-    found = []
-    for name, by in (("down", F.col("before")), ("up", -F.col("upto"))):
-        span = Window.partitionBy("row").orderBy(by).rangeBetween(0, min_words - 1)
-        found.append(F.struct(
-            F.lit(name).alias("way"), F.min("line").over(span).alias("first"), F.max("line").over(span).alias("last"),
-            F.sum("n").over(span).alias("words"), F.min(F.struct("hash", "line")).over(span).alias("print"),
-            F.xxhash64(F.collect_list("hash").over(span)).alias("content")))
-    return (lines.select("doc_id", "row", F.array(*found).alias("both")).select("doc_id", "row", F.inline("both"))
-            .where(F.col("words") >= min_words))
 
+def _with_hashes(rows: DataFrame) -> DataFrame:
+    """``rows`` with the hash of each word of their text instead of the text."""
+    return rows.withColumn("hashes", F.transform(split_words(F.col("text")), lambda w: F.xxhash64(w))).drop("text")
 
-def repeated_runs(lines: DataFrame, min_words: int = 50) -> DataFrame:
-    """(row, runs): for each document, the runs of lines (first, last) that stand earlier in the corpus.
 
-    ``lines`` has row, doc_id, line, hash and n, the words of the line, for lines with words.
-    Earlier means a smaller doc_id, then a smaller row, then a smaller line.
+def _content(first: Column, count: Column | int) -> Column:
+    """Hash of ``count`` words from number ``first`` on."""
+    return F.xxhash64(F.slice("hashes", first + 1, count))
+
+
+def _stretches(rows: DataFrame, min_words: int) -> DataFrame:
+    """(row, doc_id, print, first, last, content): windows number ``first`` to ``last`` share the fingerprint ``print``.
+
+    A window has the number of its first word. No stretch has more windows than a window
+    has short runs, so two windows of one stretch always overlap.
+    """
+    short = min(SHORT_RUN, min_words)
+    span, most = 1, min_words - short + 1
+    # every step is a projection of its own, or Spark would compute the arrays anew for each element
+    found = _with_hashes(rows).withColumn("least", F.transform(
+        "hashes", lambda x, i: F.xxhash64(x, *[F.get("hashes", i + k) for k in range(1, short)])))
+    while span < most:
+        upto = min(most, span * 4)
+        steps = sorted({min(span * k, upto - span) for k in (1, 2, 3)})
+        found = found.withColumn("least", F.transform(
+            "least", lambda x, i: F.least(x, *[F.get("least", i + k) for k in steps])))
+        span = upto
+    windows = F.size("hashes") - (min_words - 1)
+    found = found.withColumn("starts", F.filter(
+        F.sequence(F.lit(0), F.greatest(windows - 1, F.lit(0))),
+        lambda i: (windows > 0) & ((i == 0) | (F.get("least", i) != F.get("least", i - 1)))))
+    found = found.withColumn("starts", F.flatten(F.transform("starts", lambda s, j: F.sequence(
+        s, F.coalesce(F.get("starts", j + 1), windows) - 1, F.lit(most)))))
+    found = found.withColumn("both", F.transform("starts", lambda s, j: F.struct(
+        s.alias("first"), (F.coalesce(F.get("starts", j + 1), windows) - 1).alias("last"))))
+    return found.select("row", "doc_id", F.inline(F.transform("both", lambda b: F.struct(
+        F.get("least", b["first"]).alias("print"), b["first"].alias("first"), b["last"].alias("last"),
+        _content(b["first"], b["last"] - b["first"] + min_words).alias("content")))))
+
+
+def repeated_runs(rows: DataFrame, min_words: int = 50) -> DataFrame:
+    """(row, runs): for each document, the runs of words (first, last) that stand earlier in the corpus.
+
+    ``rows`` has row, doc_id and text. Earlier means a smaller doc_id, then a smaller row,
+    then a place further up that ends before the repeat starts.
     """
-    stretches = materialize(_stretches(lines, min_words))
-    prints = stretches.select("print.hash", "row", F.col("print.line").alias("line")).distinct()
-    shared = prints.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    likely = stretches.join(shared, F.col("print.hash") == F.col("hash"), "left_semi")
-    place = F.struct("doc_id", "row", "first")
-    first = likely.groupBy("way", "content").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n"))
-    again = likely.join(first.where("n > 1"), ["way", "content"]).where(place > F.col("origin"))
-    reach = F.max("last").over(Window.partitionBy("row").orderBy("first", "last")
-                               .rowsBetween(Window.unboundedPreceding, -1))
+    place = F.struct("doc_id", "row", "first", "last")
+    later = (F.col("row") != F.col("origin.row")) | (F.col("first") >= F.col("origin.first") + min_words)
+    stretches = materialize(_stretches(rows, min_words))
+    distinct = materialize(stretches.groupBy("content", "print").agg(F.min(place).alias("origin"),
+                                                                     F.count(F.lit(1)).alias("n")))
+    again = stretches.join(distinct.where("n > 1").select("content", "origin"), "content")
+    overlapping = again.where(~later & (F.col("first") > F.col("origin.first")))
+    single = distinct.select("print", "origin.*").union(overlapping.select("print", "doc_id", "row", "first", "last"))
+    # stored, so that the join can spread a frequent fingerprint over several tasks
+    shared = materialize(single.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("print"))
+    mixed = (single.join(shared, "print", "left_semi").groupBy("row")
+             .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    windows = materialize(
+        _with_hashes(rows.join(mixed, "row"))
+        .select("row", "doc_id", F.explode(F.transform("spans", lambda s: F.transform(
+            F.sequence(s["first"], s["last"]),
+            lambda i: F.struct(i.alias("first"), _content(i, min_words).alias("content"))))).alias("found"))
+        .select("row", "doc_id", F.inline("found")))
+    first = (windows.groupBy("content").agg(F.min(F.struct("doc_id", "row", "first")).alias("origin"),
+                                            F.count(F.lit(1)).alias("n")).where("n > 1").select("content", "origin"))
+    found = (again.where(later).select("row", "first", (F.col("last") + min_words - 1).alias("last"))
+             .union(windows.join(first, "content").where(later)
+                    .select("row", "first", (F.col("first") + min_words - 1).alias("last"))))
+    order = Window.partitionBy("row").orderBy("first", "last")
+    reach = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(reach.isNull() | (F.col("first") > reach + 1), 1).otherwise(0)
-    run = F.sum("opens").over(Window.partitionBy("row").orderBy("first", "last"))
-    return (again.select("row", "first", "last").distinct().withColumn("opens", opens).withColumn("run", run)
+    return (found.withColumn("opens", opens).withColumn("run", F.sum("opens").over(order))
             .groupBy("row", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-            .groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("runs")))
+            .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs")))
+
+
+def _less_runs(given: DataFrame) -> DataFrame:
+    """``given`` with ``kept``: the text less the words in ``runs``, the other words with their white space.
+
+    Of the white space around a deleted run, that before it stays, unless only that after
+    it ends a line or the text.
+    """
+    def gap(at: Column) -> Column:
+        return F.regexp_extract(F.get("parts", at), f"{_SPACE}$", 0)
+
+    def before(run: Column, j: Column) -> Column:
+        start = F.when(j == 0, 0).otherwise(F.get("runs", j - 1)["last"] + 2)
+        part = F.array_join(F.slice("parts", start + 1, run["first"] + 1 - start), "")
+        after = gap(run["last"] + 1)
+        ends = (run["last"] + 2 == F.size("parts")) | (
+            (run["first"] > 0) & after.contains("\n") & ~gap(run["first"]).contains("\n"))
+        return F.when(ends, F.concat(F.rtrim(part, F.lit(" \t\n\v\f\r")), after)).otherwise(part)
+
+    # the white space before the first word, then each word with what follows it
+    parts = F.concat(F.array(F.regexp_extract("text", f"^{_SPACE}", 0)),
+                     F.regexp_extract_all("text", F.lit(WORD + _SPACE), F.lit(0)))
+    rest = F.element_at("runs", -1)["last"] + 2
+    kept = F.concat(F.array_join(F.transform("runs", before), ""),
+                    F.array_join(F.slice("parts", rest + 1, F.size("parts")), ""))
+    nothing = (F.get("runs", F.lit(0))["first"] == 0) & (F.get("runs", F.lit(0))["last"] + 2 == F.size("parts"))
+    return (given.withColumn("parts", F.when(F.col("runs").isNotNull(), parts))
+            .withColumn("kept", F.when(F.col("runs").isNull(), F.col("text")).when(nothing, "").otherwise(kept)))
 
 
 def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                               min_words: int = 50) -> DataFrame:
     """(doc_id, text, n_lines, n_removed) for every document, its text less the passages given before.
 
-    A passage is a run of whole lines with at least ``min_words`` words; empty lines
-    neither break nor make one. The copy in the document with the smallest doc_id stays
-    (NULL comes before all ids; repeated rows of one id are told apart), and so does the
-    first copy within a document. Shorter repeats stay. NULL and empty texts come back as
-    they are; a document that only repeats others comes back empty. Other columns are ignored.
+    A passage is a run of at least ``min_words`` words between ASCII white space; it may
+    start and end inside a line, and how its words are spaced doesn't matter. The copy in
+    the document with the smallest doc_id stays (NULL comes before all ids; repeated rows
+    of one id are told apart), and so does the first copy within a document. Shorter
+    repeats stay. n_lines counts the lines given, n_removed how many fewer are left. NULL
+    and empty texts come back as they are; a document that only repeats others comes back
+    empty, with all its lines removed. Other columns are ignored.
     """
     rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
                                    F.col(text).alias("text")))
-    lines = (rows.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-             .select("row", "doc_id", "line", F.xxhash64("content").alias("hash"),
-                     count_words(F.col("content")).alias("n")).where("n > 0"))
-    runs = repeated_runs(lines, min_words)
-    given = F.split("text", "\n")
-    kept = F.filter(given, lambda x, i: ~F.exists("runs", lambda r: i.between(r["first"], r["last"])))
-    removed = F.aggregate("runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
-    return (rows.join(runs, "row", "left")
-            .select("doc_id", F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-                    .alias("text"), F.coalesce(F.size(given), F.lit(0)).cast("long").alias("n_lines"),
-                    F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed")))
+
+    def lines(name: str) -> Column:
+        return F.octet_length(name) - F.octet_length(F.replace(F.col(name), F.lit("\n"), F.lit(""))) + 1
+
+    left = F.when(F.col("runs").isNotNull() & (F.col("kept") == ""), 0).otherwise(lines("kept"))
+    return (_less_runs(rows.join(repeated_runs(rows, min_words), "row", "left"))
+            .select("doc_id", F.col("kept").alias("text"), F.coalesce(lines("text"), F.lit(0)).cast("long").alias("n_lines"),
+                    F.coalesce(lines("text") - left, F.lit(0)).cast("long").alias("n_removed")))

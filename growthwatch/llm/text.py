@@ -26,20 +26,32 @@ LETTERS_ONLY = bytes(
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def _evenly_spaced(text: Column) -> tuple[Column, Column]:
+    """The text with its line ends as spaces, and whether other gaps than single ones stand in it."""
+    spaced = F.replace(text, F.lit("\n"), F.lit(" "))
+    uneven = (text == "") | spaced.startswith(" ") | spaced.endswith(" ")
+    for gap in ("  ", "\t", "\v", "\f", "\r"):
+        uneven = uneven | spaced.contains(gap)
+    return spaced, uneven
+
+
 def count_words(text: Column) -> Column:
     """Number of words between ASCII white space; NULL for NULL.
 
     Where single spaces or line ends stand between all words, counting those is enough;
     only other texts need the pattern.
     """
-    spaced = F.replace(text, F.lit("\n"), F.lit(" "))
-    uneven = (text == "") | spaced.startswith(" ") | spaced.endswith(" ")
-    for gap in ("  ", "\t", "\v", "\f", "\r"):
-        uneven = uneven | spaced.contains(gap)
+    spaced, uneven = _evenly_spaced(text)
     gaps = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "), F.lit("")))
     return F.when(uneven, F.regexp_count(text, F.lit(WORD))).otherwise(gaps + 1)
 
 
+def split_words(text: Column) -> Column:
+    """The words between ASCII white space as an array; NULL for NULL."""
+    spaced, uneven = _evenly_spaced(text)
+    return F.when(uneven, F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).otherwise(F.split(spaced, " "))
+
+
 def words(text: str | None) -> list[bytes]:
     """Words between ASCII white space with A-Z lower-cased; none for NULL."""
     return text.encode("utf-8", "replace").translate(FOLD_CASE).split() if text else []

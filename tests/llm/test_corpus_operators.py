@@ -147,6 +147,27 @@ def test_later_passages_go_and_short_repeats_stay(docs):
     assert got[10]["text"].count("same line here") < 40 and got[11]["n_removed"] == 0
 
 
+def test_repeats_inside_lines_go_to_the_word(spark):
+    shared, other = passage(50, 70).split(), passage(51, 400).split()
+    texts = [" ".join(other[:9] + shared + other[9:20]), " ".join(other[30:41] + shared[5:60]) + "\n" + "tail  of it",
+             "x " + " ".join(shared[:49]) + " y", "\t" + "\n".join(shared[10:65]) + " z", "spam " * 300,
+             " ".join(other[100:300] + other[120:190] + ["q"] + other[290:300]), " ".join(shared[20:] + other[9:20]),
+             " ".join(other[110:180] + other[2:6] + shared[:52])]
+    seen, want = set(), []
+    for text in texts:
+        words = text.split()
+        runs, gone = [tuple(words[i:i + 50]) for i in range(len(words) - 49)], set()
+        for i, run in enumerate(runs):
+            if run in seen or run in runs[:max(0, i - 49)]:
+                gone.update(range(i, i + 50))
+        seen.update(runs)
+        want.append([w for i, w in enumerate(words) if i not in gone])
+    got = line_dedup.without_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = [r["text"] for r in got.orderBy("doc_id").collect()]
+    assert [t.split() for t in got] == want and [len(w) for w in want] == [90, 14, 51, 1, 50, 211, 0, 4]
+    assert got[1] == " ".join(other[30:41]) + "\ntail  of it" and got[2] == texts[2]
+
+
 def test_views_teach_each_other():
     draw = np.random.default_rng(2)
     y = draw.integers(0, 2, 600).astype(float)
