@@ -46,16 +46,16 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
     return int.from_bytes(np.packbits(ones * 2 > last).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4) -> DataFrame:
-    """(doc_id, fingerprint) of every row of ``docs``, the fingerprint as a signed 64-bit number."""
+def fingerprints(docs: DataFrame, key: Column, text: str = "text", shingle: int = 4) -> DataFrame:
+    """(key, fingerprint) of every row of ``docs``, the fingerprint as a signed 64-bit number."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t.as_py(), shingle) for t in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.int64())], ["key", "fingerprint"])
 
     bound_batches(docs.sparkSession)
-    return (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-            .mapInArrow(each, "doc_id long, fingerprint long"))
+    given = docs.select(key.alias("key"), F.col(text).alias("text"))
+    return given.mapInArrow(each, f"key {given.dtypes[0][1]}, fingerprint long")
 
 
 def _flips(radius: int) -> np.ndarray:
@@ -158,6 +158,14 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 4) -> DataFrame:
             .groupBy("bucket").applyInArrow(link, "a long, b long"))
 
 
+def _rooted(prints: DataFrame, max_distance: int) -> DataFrame:
+    """(fingerprint, first, root): each fingerprint's smallest key, and the fingerprint that stands for its group."""
+    groups = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("first")))
+    found = connected_components(fingerprint_links(groups, max_distance))
+    return (groups.join(found.withColumnRenamed("id", "fingerprint"), "fingerprint", "left")
+            .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4,
                     max_distance: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every document.
@@ -168,23 +176,24 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Repeated rows come back as often as given; a NULL doc_id stays NULL and never names
     a group unless all ids of the group are NULL. Other columns are ignored.
     """
-    prints = materialize(fingerprints(docs, doc_id, text, shingle))
-    groups = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    found = connected_components(fingerprint_links(groups, max_distance))
-    rooted = (groups.join(found.withColumnRenamed("id", "fingerprint"), "fingerprint", "left")
-              .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    prints = materialize(fingerprints(docs, F.col(doc_id).cast("long"), text, shingle))
+    rooted = _rooted(prints, max_distance)
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return (prints.join(named, "fingerprint")
-            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+            .select(F.col("key").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4,
                             max_distance: int = 4) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: the one with the smallest id, once.
 
-    Documents without an id stay only where their whole group has none, and then one does.
+    Rows are told apart by their place, not by their id, so ids may be missing or given
+    several times. A document without an id stays only where its whole group has none.
     """
-    groups = near_duplicates(docs, doc_id, text, shingle, max_distance)
-    first = groups.select(F.col("component_id").alias("_first")).distinct()
-    return docs.join(first, F.col(doc_id).cast("long").eqNullSafe(F.col("_first")), "left_semi").dropDuplicates([doc_id])
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    number = F.col(doc_id).cast("long")
+    key = F.struct(number.isNull().alias("unnamed"), number.alias("id"), F.col("_row").alias("row"))
+    rooted = _rooted(materialize(fingerprints(rows, key, text, shingle)), max_distance)
+    first = rooted.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.row").alias("_row"))
+    return rows.join(first, "_row", "left_semi").drop("_row")

@@ -45,6 +45,13 @@ def test_near_duplicates_match_all_pairs(docs):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = [(None, passage(60, 50)), (None, passage(61, 50)), (None, passage(61, 50)), (7, passage(62, 50)),
+            (7, passage(63, 50)), (7, passage(63, 50)), (None, passage(62, 50)), (9, passage(62, 50)), (8, None)]
+    got = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, got)) == Counter([rows[0], rows[1], rows[3], rows[4], rows[8]])
+
+
 def test_dense_fingerprints_stay_connected():
     near = np.array([5 ^ (1 << i) ^ (1 << j) for i in range(12) for j in range(i)] + [0x7FF << 40], np.uint64)
     found = [simhash.links_in_bucket(near, b, 2, 6) for b in range(64)]
