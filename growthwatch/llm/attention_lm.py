@@ -176,11 +176,14 @@ def _gradients(w: dict[str, np.ndarray], given: np.ndarray, wanted: np.ndarray)
     return float(loss), g
 
 
-def train(subwords: Subwords, texts: list[list[bytes]], head: list[bytes], counts: np.ndarray, total: int,
-          distinct: int, steps: int = STEPS, seed: int = 0) -> AttentionModel:
-    """Train on the words of ``texts``; ``head`` and ``counts`` are the corpus's frequent words, END among them."""
-    numbers = subwords.numbers(head)
-    seen = np.bincount(subwords.stream(numbers), np.repeat(counts, subwords.count[numbers]), subwords.size) + 0.5
+def train(subwords: Subwords, seen: np.ndarray, texts: list[list[bytes]], head: list[bytes], counts: np.ndarray,
+          total: int, distinct: int, steps: int = STEPS, seed: int = 0) -> AttentionModel:
+    """Train on the words of ``texts``.
+
+    ``seen`` has the corpus's count of each subword; ``head`` and ``counts`` are its
+    frequent words, END among them.
+    """
+    seen = seen + 0.5
     order = np.argsort(-seen, kind="stable")
     group, single = np.empty(subwords.size, np.int64), CLASSES * 3 // 4
     group[order[:single]] = np.arange(single)
@@ -273,6 +276,22 @@ def _remembered(tokenizer: str, end_token: str, head: list[bytes]) -> Subwords:
     return found
 
 
+def subword_counts(counts: DataFrame, tokenizer: str, end_token: str = "<|endoftext|>") -> DataFrame:
+    """(id, n) over all words of ``counts``, each encoded once; as many rows as the tokenizer has subwords at most."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords = Subwords(tokenizer, end_token)
+        seen = np.zeros(subwords.size, np.int64)
+        for batch in batches:
+            numbers = subwords.numbers(batch.column(0).to_pylist())
+            np.add.at(seen, subwords.stream(numbers), np.repeat(batch.column(1).to_numpy(), subwords.count[numbers]))
+            subwords.forget(1)
+        ids = np.flatnonzero(seen)
+        yield pa.record_batch([pa.array(ids), pa.array(seen[ids])], ["id", "n"])
+
+    return (counts.select("word", "n").mapInArrow(count, "id long, n long")
+            .groupBy("id").agg(F.sum("n").alias("n")))
+
+
 def frequent_words(counts: DataFrame, most: int) -> dict[bytes, int]:
     """END and up to ``most`` of the most frequent words with their counts.
 
@@ -346,8 +365,11 @@ def score_texts(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: s
     ids = (learned.select(F.col("doc_id").alias("_id")).orderBy(F.xxhash64("_id"), "_id").limit(training_docs))
     texts = [words(r["text"]) for r in learned.join(F.broadcast(ids.distinct()), F.col("doc_id") == F.col("_id"))
              .orderBy("doc_id").select("text").collect()]
-    model = train(Subwords(tokenizer, end_token), texts, list(head), np.array(list(head.values()), np.int64), total,
-                  distinct, steps)
+    subwords = Subwords(tokenizer, end_token)
+    seen = np.zeros(subwords.size)
+    for r in subword_counts(counts, tokenizer, end_token).collect():
+        seen[r["id"]] = r["n"]
+    model = train(subwords, seen, texts, list(head), np.array(list(head.values()), np.int64), total, distinct, steps)
     bound_batches(docs.sparkSession)
     scored = materialize(given.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
                          .mapInArrow(_score(model, tokenizer, end_token, total, distinct),

@@ -120,6 +120,15 @@ def test_base_scores_are_exact_and_scores_are_finite(docs):
         assert r["score"] < 0
 
 
+def test_subwords_of_all_words_are_counted(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    got = attention_lm.subword_counts(attention_lm.word_counts(docs), path).collect()
+    subwords, want = attention_lm.Subwords(path), Counter()
+    for text in [*TEXTS, TEXTS[1], "an idless text"]:
+        want.update(subwords.stream(subwords.numbers([*(text or "").lower().encode().split(), b""])).tolist())
+    assert {r["id"]: r["n"] for r in got} == want
+
+
 def test_lexicon_sees_through_disguise():
     # made-up insults "grobnik" and "vlutter" among neutral words; the last texts hide them
     clean = [passage(s, 30) for s in range(200)]
