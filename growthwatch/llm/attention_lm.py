@@ -20,14 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize, scalar
-from .text import bound_batches, distinct_words, gather, portions, words
+from .text import bound_batches, distinct_words, gather, portions
 
 WINDOW, STRIDE, WIDTH, HIDDEN, CLASSES = 32, 16, 16, 32, 64
 #: The most frequent words, whose counts every task holds; the counts of others are joined.
 HEAD_WORDS = 100_000
-#: The attention model is trained on so many documents.
-TRAINING_DOCS = 2000
+#: Training deals all documents into so many rounds; after each, what the partitions learned is averaged.
+ROUNDS = 4
+#: Small corpora are read again until so many batches of the smaller size are learned from.
 STEPS = 400
+#: Windows in a batch: few where a partition has little to learn from, else many.
+BATCHES = 128, 512
+#: A partition has about so many subwords to learn from, or more.
+SUBWORDS_PER_PARTITION = 1 << 21
 #: A worker remembers the subwords of so many words.
 REMEMBERED = 500_000
 #: Subwords scored at once, few enough for the processor's cache; a multiple of STRIDE.
@@ -176,16 +181,11 @@ def _gradients(w: dict[str, np.ndarray], given: np.ndarray, wanted: np.ndarray)
     return float(loss), g
 
 
-def train(subwords: Subwords, seen: np.ndarray, texts: list[list[bytes]], head: list[bytes], counts: np.ndarray,
-          total: int, distinct: int, steps: int = STEPS, seed: int = 0) -> AttentionModel:
-    """Train on the words of ``texts``.
-
-    ``seen`` has the corpus's count of each subword; ``head`` and ``counts`` are its
-    frequent words, END among them.
-    """
+def untrained(seen: np.ndarray, head: dict[bytes, int], seed: int = 0) -> AttentionModel:
+    """A model that knows only how often each subword (``seen``) and each frequent word (``head``) occurs."""
     seen = seen + 0.5
     order = np.argsort(-seen, kind="stable")
-    group, single = np.empty(subwords.size, np.int64), CLASSES * 3 // 4
+    group, single = np.empty(len(seen), np.int64), CLASSES * 3 // 4
     group[order[:single]] = np.arange(single)
     mass = np.cumsum(seen[order[single:]])
     group[order[single:]] = single + np.minimum((mass / mass[-1] * (CLASSES - single)).astype(int), CLASSES - single - 1)
@@ -195,34 +195,114 @@ def train(subwords: Subwords, seen: np.ndarray, texts: list[list[bytes]], head:
     def draw(*shape: int) -> np.ndarray:
         return rng.normal(0, shape[0] ** -0.5 if len(shape) > 1 else 0, shape).astype(np.float32)
 
-    w = {"embed": rng.normal(0, 0.3, (subwords.size, WIDTH)).astype(np.float32), "query": draw(WIDTH, WIDTH),
+    w = {"embed": rng.normal(0, 0.3, (len(seen), WIDTH)).astype(np.float32), "query": draw(WIDTH, WIDTH),
          "key": draw(WIDTH, WIDTH), "value": draw(WIDTH, WIDTH), "near": draw(WINDOW), "mix": draw(WIDTH, HIDDEN),
          "mix0": draw(HIDDEN), "out": draw(HIDDEN, CLASSES),
          "out0": np.log(np.bincount(group, seen, CLASSES) / seen.sum()).astype(np.float32)}
-    model = AttentionModel(w, group, share, words=head, counts=counts)
-    given = [w for t in texts for w in (*t, END)]
-    told = subwords.numbers(given) if given else np.zeros(0, np.int64)
-    ids = subwords.stream(told)
-    if len(ids) <= WINDOW:
-        return model
+    return AttentionModel(w, group, share, words=list(head), counts=np.array(list(head.values()), np.int64))
+
+
+def learn(model: AttentionModel, ids: np.ndarray, turn: int = 0, rounds: int = 1, passes: int = 1) -> dict[str, np.ndarray]:
+    """Weights after learning from every window of ``ids``, ``passes`` times, in round ``turn`` of ``rounds``."""
+    rng = np.random.default_rng(turn)
+    w = {k: v.copy() for k, v in model.weights.items()}
     first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-    for step in range(1, steps + 1):
-        at = rng.integers(0, len(ids) - WINDOW, 128)[:, None] + np.arange(WINDOW)
-        grads = _gradients(w, ids[at], group[ids[at + 1]])[1]
-        rate = 0.01 * min(1, step / 20) * (1 - step / (steps + 1)) ** 0.5
+    starts = np.arange(0, len(ids), WINDOW)
+    order = np.concatenate([rng.permutation(starts) for _ in range(passes)])
+    small, large = BATCHES
+    batches = np.array_split(order, -(-len(order) // (large if len(order) > STEPS * small else small)))
+    for step, part in enumerate(batches, 1):
+        at = part[:, None] + np.arange(WINDOW)  # the last window goes on at the start
+        grads = _gradients(w, ids[at % len(ids)], model.group[ids[(at + 1) % len(ids)]])[1]
+        done = (turn + step / (len(batches) + 1)) / rounds
+        rate = 0.01 * min(1, step / 20) * (1 - done) ** 0.5
         for k, g in grads.items():
             first[k] += 0.1 * (g - first[k])
             second[k] += 0.01 * (g * g - second[k])
             w[k] -= rate * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8)
-    sample = told[:200_000]
-    frequent = dict(zip(head, counts.tolist()))
-    sample = sample[[subwords.names[i] in frequent for i in sample.tolist()]]
-    model_chance = np.exp(_by_word(model, subwords, sample))
-    plain = np.array([frequent[subwords.names[i]] + 1 for i in sample.tolist()]) / (total + distinct + 1)
-    for _ in range(30):
-        part = model.mixture * model_chance
-        model.mixture = float(np.clip((part / (part + (1 - model.mixture) * plain)).mean(), 1e-3, 0.999))
-    return model
+    return w
+
+
+def _add(a: np.ndarray | None, b: np.ndarray | None) -> np.ndarray | None:
+    return b if a is None else a if b is None else a + b
+
+
+def train(model: AttentionModel, texts: DataFrame, tokenizer: str, end_token: str, subwords_given: float,
+          steps: int = STEPS, rounds: int = ROUNDS) -> int:
+    """Train the model's weights on all ``texts`` (one column) and return how many windows it learned from.
+
+    Each round takes its share of the documents. Every partition learns from its own
+    windows, starting from the same weights, and a tree of sums averages the results: by
+    windows, and an embedding by how often its subword occurred there. The driver gets
+    only arrays of the weights' size.
+    """
+    passes = max(1, round(steps * BATCHES[0] * WINDOW / max(1.0, subwords_given)))
+    passes, windows = min(passes, steps), 0
+    parts = max(1, int(subwords_given / rounds / SUBWORDS_PER_PARTITION))
+    text = F.col(texts.columns[0])
+    for turn in range(rounds):
+        def each(batches: Iterator[pa.RecordBatch], turn: int = turn) -> Iterator[pa.RecordBatch]:
+            subwords, found = _remembered(tokenizer, end_token, model.words), []
+            for batch in batches:
+                for rows in portions(batch, 0):
+                    size, place, distinct = distinct_words(rows.column(0))
+                    numbers = subwords.numbers(distinct.tolist())[place]
+                    found.append(subwords.stream(np.insert(numbers, np.cumsum(size), 0)))
+                    if len(subwords.names) > REMEMBERED:
+                        subwords.forget(len(model.words))
+            if found:
+                ids = np.concatenate(found)
+                w = learn(model, ids, turn, rounds, passes)
+                n, often = -(-len(ids) // WINDOW), np.bincount(ids, minlength=len(model.group))
+                w["embed"] = w["embed"] * often[:, None]
+                told = np.concatenate([[n], often, w["embed"].ravel(), *(w[k].ravel() * n for k in w if k != "embed")])
+                yield pa.record_batch([pa.array([told.astype(np.float64).tobytes()], pa.binary())], ["sums"])
+
+        share = texts.where(F.pmod(F.xxhash64(text), F.lit(rounds)) == turn).coalesce(parts)
+        sums = (share.mapInArrow(each, "sums binary").rdd.map(lambda r: np.frombuffer(r[0], np.float64))
+                .treeAggregate(None, _add, _add))
+        if sums is None:
+            continue
+        n, often, at = sums[0], sums[1:1 + len(model.group)], 1 + len(model.group)
+        windows += int(n)
+        learned = {}
+        for k in ["embed", *(k for k in model.weights if k != "embed")]:
+            old = model.weights[k]
+            new = sums[at:at + old.size].reshape(old.shape)
+            at += old.size
+            by = np.maximum(often, 1)[:, None] if k == "embed" else n
+            learned[k] = (new / by).astype(np.float32)
+        learned["embed"] = np.where(often[:, None] > 0, learned["embed"], model.weights["embed"])
+        model.weights = learned
+    return windows
+
+
+def fit_mixture(model: AttentionModel, texts: DataFrame, tokenizer: str, end_token: str, norm: int) -> None:
+    """Set how much the attention model counts against word frequencies, by all frequent words of ``texts``.
+
+    The best mixture depends only on how the two chances of each word compare, so a
+    histogram of their ratios is all that is gathered.
+    """
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords, seen = _remembered(tokenizer, end_token, model.words), np.zeros(1601, np.int64)
+        for batch in batches:
+            for rows in portions(batch, 0):
+                size, place, distinct = distinct_words(rows.column(0))
+                numbers = np.insert(subwords.numbers(distinct.tolist())[place], np.cumsum(size), 0)
+                attended = _by_word(model, subwords, numbers)
+                common = numbers < len(model.words)
+                ratio = attended[common] - np.log((model.counts[numbers[common]] + 1) / norm)
+                seen += np.bincount(np.rint(np.clip(ratio, -20, 20) * 40).astype(int) + 800, minlength=1601)
+                if len(subwords.names) > REMEMBERED:
+                    subwords.forget(len(model.words))
+        yield pa.record_batch([pa.array(np.flatnonzero(seen)), pa.array(seen[seen > 0])], ["ratio", "n"])
+
+    rows = texts.mapInArrow(each, "ratio long, n long").groupBy("ratio").agg(F.sum("n").alias("n")).collect()
+    if rows:
+        ratio, n = np.exp((np.array([r["ratio"] for r in rows]) - 800) / 40), np.array([r["n"] for r in rows])
+        for _ in range(30):
+            part = model.mixture * ratio
+            model.mixture = float(np.clip(np.average(part / (part + 1 - model.mixture), weights=n), 1e-3, 0.999))
 
 
 def _by_word(model: AttentionModel, subwords: Subwords, numbers: np.ndarray) -> np.ndarray:
@@ -279,12 +359,13 @@ def _remembered(tokenizer: str, end_token: str, head: list[bytes]) -> Subwords:
 def subword_counts(counts: DataFrame, tokenizer: str, end_token: str = "<|endoftext|>") -> DataFrame:
     """(id, n) over all words of ``counts``, each encoded once; as many rows as the tokenizer has subwords at most."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(tokenizer, end_token)
+        subwords = _remembered(tokenizer, end_token, [END])
         seen = np.zeros(subwords.size, np.int64)
         for batch in batches:
             numbers = subwords.numbers(batch.column(0).to_pylist())
             np.add.at(seen, subwords.stream(numbers), np.repeat(batch.column(1).to_numpy(), subwords.count[numbers]))
-            subwords.forget(1)
+            if len(subwords.names) > REMEMBERED:
+                subwords.forget(1)
         ids = np.flatnonzero(seen)
         yield pa.record_batch([pa.array(ids), pa.array(seen[ids])], ["id", "n"])
 
@@ -345,13 +426,12 @@ def _score(model: AttentionModel, tokenizer: str, end_token: str, total: int, di
 
 def score_texts(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text",
                 end_token: str = "<|endoftext|>", head_words: int = HEAD_WORDS,
-                training_docs: int = TRAINING_DOCS, steps: int = STEPS) -> DataFrame:
+                steps: int = STEPS) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for every document.
 
     Tokens are the text's words and its end. base_score is the text's log10 probability by
-    word counts with one added to each; score is the attention model's. Both learn only
-    from documents that ``held_out`` leaves: the counts from all of them, the attention
-    weights from ``training_docs``. ``tokenizer`` is a file of the tokenizers library that
+    word counts with one added to each; score is the attention model's. Both learn from
+    all documents that ``held_out`` leaves, and from no others. ``tokenizer`` is a file of the tokenizers library that
     keeps a leading space, readable by every executor. NULL and empty texts are an end
     alone. Repeated rows each get their row and count as often in training; without any
     training text every token is unknown. Other columns are ignored.
@@ -362,15 +442,13 @@ def score_texts(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: s
     sums = scalar(counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count(F.lit(1)).alias("distinct")))
     total, distinct = sums["total"], sums["distinct"]
     head = frequent_words(counts, head_words)
-    ids = (learned.select(F.col("doc_id").alias("_id")).orderBy(F.xxhash64("_id"), "_id").limit(training_docs))
-    texts = [words(r["text"]) for r in learned.join(F.broadcast(ids.distinct()), F.col("doc_id") == F.col("_id"))
-             .orderBy("doc_id").select("text").collect()]
-    subwords = Subwords(tokenizer, end_token)
-    seen = np.zeros(subwords.size)
+    seen = np.zeros(Subwords(tokenizer, end_token).size)
     for r in subword_counts(counts, tokenizer, end_token).collect():
         seen[r["id"]] = r["n"]
-    model = train(subwords, seen, texts, list(head), np.array(list(head.values()), np.int64), total, distinct, steps)
+    model = untrained(seen, head)
     bound_batches(docs.sparkSession)
+    train(model, learned.select("text"), tokenizer, end_token, seen.sum(), steps)
+    fit_mixture(model, learned.select("text"), tokenizer, end_token, total + distinct + 1)
     scored = materialize(given.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
                          .mapInArrow(_score(model, tokenizer, end_token, total, distinct),
                                      f"row long, doc_id {given.dtypes[0][1]}, n_tokens long, known long, base double, "

@@ -129,6 +129,21 @@ def test_subwords_of_all_words_are_counted(docs):
     assert {r["id"]: r["n"] for r in got} == want
 
 
+def test_attention_learns_from_every_document(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    subwords = attention_lm.Subwords(path)
+    texts = [f"{' '.join(['one two three four'] * 8)} {i}" for i in range(2500)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    told = [subwords.stream(subwords.numbers([*t.encode().split(), b""])) for t in texts]
+    seen = np.bincount(np.concatenate(told), minlength=subwords.size)
+    model = attention_lm.untrained(seen, {b"": len(texts)})
+    ids, text = np.concatenate(told[:50]), np.repeat(np.arange(50), [len(t) for t in told[:50]])
+    before = model.log_chances(ids, text).mean()
+    windows = attention_lm.train(model, docs, path, "<|endoftext|>", seen.sum(), steps=100)
+    assert seen.sum() <= windows * attention_lm.WINDOW < seen.sum() + 12 * attention_lm.WINDOW
+    assert model.log_chances(ids, text).mean() > before + 0.5
+
+
 def test_lexicon_sees_through_disguise():
     # made-up insults "grobnik" and "vlutter" among neutral words; the last texts hide them
     clean = [passage(s, 30) for s in range(200)]
