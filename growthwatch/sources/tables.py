@@ -192,20 +192,6 @@ class TableLog:
     def replace(self, df: DataFrame, run_id: str) -> dict:
         return self._commit("replace", df, run_id, None)
 
-    def compact(self, run_id: str, num_files: int | None = None) -> dict | None:
-        """Publish the live folders as one new version (fewer, larger files after many appends).
-
-        Nothing is deleted: earlier folders simply stop being live. Returns None when
-        there is nothing to compact.
-        """
-        live = self.live()
-        if len(live) <= 1:
-            return None
-        df = self.read()
-        if num_files:
-            df = df.repartition(num_files)
-        return self.replace(df, run_id)
-
     def rejected(self, run_id: str) -> DataFrame | None:
         e = self.committed(run_id)
         if e is None or not e["n_rejected"]:

@@ -147,7 +147,7 @@ def test_late_batch_counts_match_sql_over_grown_tables(spark, small, scratch):
         assert (r["rows_before"], r["rows_added"], r["rejected"]) == tuple(expected[t]), t
 
 
-def test_compaction_keeps_the_rows(spark, small, scratch):
+def test_merging_folders_keeps_the_rows(spark, small, scratch):
     from growthwatch.sources.tables import TableLog
 
     log = TableLog(spark, f"{scratch}/t", None)
@@ -155,7 +155,7 @@ def test_compaction_keeps_the_rows(spark, small, scratch):
     log.append(small.lokasi.limit(5), "b")
     before = log.read()
     n = before.count()
-    assert log.compact("c", num_files=2)["n_rows"] == n
+    assert log.replace(before.repartition(2), "c")["n_rows"] == n
     assert len(log.live()) == 1
     assert same_rows(log.read(), before)
     assert TableLog(spark, f"{scratch}/t", None).read().count() == n
