@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from . import attention_lm, decontaminate, line_dedup, mixing, neighbours, quality, sharding, simhash, token_files, toxicity
+from . import (attention_lm, decontaminate, line_dedup, manifest, mixing, neighbours, quality, sharding, simhash,
+               token_files, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +82,19 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from each document, sources weighted 1, 2, 3 in turn."""
     return mixing.mix_sources(_table(spark, folder, "documents"))
+
+
+def dataset_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against the manifest's root, after altering n_chars of one in seven to show that it is noticed."""
+    path = work_dir(spark, "manifest")
+    doc = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    altered = [*doc[:3], doc[3].cast("long") + 1, doc[4]]
+    leaves = _table(spark, folder, "documents").select(
+        "doc_id", "lang", manifest.row_digest(*doc).alias("digest"),
+        F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, manifest.row_digest(*altered)).alias("claimed"))
+    manifest.write_manifest(leaves, path, leaf="digest", group="lang", key="doc_id")
+    found = manifest.proofs(spark, path)
+    folded = manifest.fold(F.coalesce("row.claimed", "leaf"), F.col("proof"))
+    return (found.select("row.doc_id", "leaf", "subroot", "root", manifest.siblings_digest(F.col("proof")).alias("proof_sha256"),
+                         folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
