@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from . import (attention_lm, decontaminate, line_dedup, manifest, mixing, neighbours, quality, sharding, simhash,
-               token_files, toxicity)
+from . import (attention_lm, decontaminate, line_dedup, manifest, mixing, neighbours, phrase_fingerprints, quality,
+               sharding, simhash, token_files, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +98,10 @@ def dataset_proofs(spark: SparkSession, folder: str) -> DataFrame:
     return (found.select("row.doc_id", "leaf", "subroot", "root", manifest.siblings_digest(F.col("proof")).alias("proof_sha256"),
                          folded.alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def phrase_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and an edited copy, and tell how like both and the next document are."""
+    found = phrase_fingerprints.compare_with_next(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "n_chars", "edited_sha256",
+                        *(F.lower(F.hex(c)).alias(c) for c in ("fingerprint", "edited_fingerprint")), "near_edited", "near_next")
