@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from . import (attention_lm, decontaminate, line_dedup, manifest, mixing, neighbours, phrase_fingerprints, quality,
+from . import (attention_lm, collocations, decontaminate, line_dedup, manifest, mixing, neighbours, phrase_fingerprints, quality,
                sharding, simhash, token_files, toxicity)
 
 
@@ -105,3 +105,8 @@ def phrase_likeness(spark: SparkSession, folder: str) -> DataFrame:
     found = phrase_fingerprints.compare_with_next(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", "n_chars", "edited_sha256",
                         *(F.lower(F.hex(c)).alias(c) for c in ("fingerprint", "edited_fingerprint")), "near_edited", "near_next")
+
+
+def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words of each language, from those that occur a hundred times."""
+    return collocations.collocations(_table(spark, folder, "documents"), min_count=100, longest=5, top=2000)
