@@ -36,9 +36,15 @@ def tokens(texts: list[str]) -> tuple[np.ndarray, pa.Array]:
 
     The numbers begin and end with 0.
     """
-    raw = b"".join((b" . ", b" . ".join(t.encode("utf-8", "replace").translate(_PIECES).replace(b".", b" . ") for t in texts), b" . "))
-    told = pa.array(raw.split(), pa.binary()).dictionary_encode()
-    numbers = told.indices.to_numpy().astype(np.int64)
+    pieces, waiting, size = [], [b"."], 0
+    for i, text in enumerate(texts):
+        waiting += text.encode("utf-8", "replace").translate(_PIECES).replace(b".", b" . ").split()
+        waiting.append(b".")
+        if len(waiting) > 1 << 17 or i == len(texts) - 1:  # few words at a time as Python objects
+            pieces.append(pa.array(waiting, pa.binary()))
+            waiting = []
+    told = pa.chunked_array(pieces or [waiting], pa.binary()).combine_chunks().dictionary_encode()
+    numbers = told.indices.to_numpy()
     repeated = np.append(False, (numbers[1:] == 0) & (numbers[:-1] == 0))
     return numbers[~repeated], told.dictionary.cast(pa.string())
 
@@ -51,17 +57,18 @@ def preceding(numbers: np.ndarray) -> np.ndarray:
     """
     ends, n = numbers == 0, len(numbers)
     before = np.cumsum(np.bincount(numbers))
-    rank = np.where(ends, np.cumsum(ends) - 1, before[numbers - 1])
-    tied, step = np.flatnonzero(~ends), 1
+    rank = np.where(ends, np.cumsum(ends) - 1, before[numbers - 1]).astype(np.int32)
+    tied, step = np.flatnonzero(~ends).astype(np.int32), 1
     while len(tied):
-        key = rank[tied] * n + rank[tied + step]
+        key = rank[tied] * np.int64(n) + rank[tied + step]
         order = np.argsort(key)
         tied, key = tied[order], key[order]
+        del order
         new = np.append(True, key[1:] != key[:-1])
-        group = key // n
-        old = np.append(True, group[1:] != group[:-1])
-        at = np.arange(len(tied))
-        rank[tied] = group + np.maximum.accumulate(at * new) - np.maximum.accumulate(at * old)
+        key = (key // n).astype(np.int32)  # the rank shared so far
+        old = np.append(True, key[1:] != key[:-1])
+        at = np.arange(len(tied), dtype=np.int32)
+        rank[tied] = key + np.maximum.accumulate(at * new) - np.maximum.accumulate(at * old)
         tied, step = tied[~(new & np.append(new[1:], True))], step * 2
     found = np.empty_like(numbers)
     found[rank] = np.roll(numbers, 1)
@@ -73,8 +80,8 @@ class PhraseIndex:
 
     def __init__(self, before: np.ndarray, after: np.ndarray):
         self.before, self.after = before, after
-        self.row = np.empty(len(before), np.int64)
-        self.row[np.argsort(before, kind="stable")] = np.arange(len(before))
+        self.row = np.empty(len(before), np.int32)
+        self.row[np.argsort(before, kind="stable")] = np.arange(len(before), dtype=np.int32)
 
     def words(self, chosen: np.ndarray) -> dict:
         """The intervals of single words."""
@@ -122,7 +129,15 @@ def _pack(numbers: np.ndarray, words: int) -> bytes:
 
 
 def _unpack(packed: bytes, words: int) -> np.ndarray:
-    return np.frombuffer(packed, np.min_scalar_type(words)).astype(np.int64)
+    return np.frombuffer(packed, np.min_scalar_type(words)).astype(np.int32)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One shard at a time, its lists as arrays."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = {name: column[i] for name, column in zip(batch.schema.names, batch.columns)}
+            yield {k: v.values.to_numpy() if isinstance(v, pa.ListScalar) else v.as_py() for k, v in row.items()}
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -153,33 +168,30 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the pairs of frequent words in each shard, without the index of the reversed text."""
-    for batch in batches:
-        for r in batch.to_pylist():
-            before = _unpack(r["before"], r["size"] + 1)
-            ids = np.zeros(r["size"] + 1, np.int64)
-            ids[[w["place"] + 1 for w in r["known"]]] = [w["id"] for w in r["known"]]
-            second = np.repeat(np.arange(r["size"] + 1), np.bincount(before, minlength=r["size"] + 1))
-            both = (ids[before] > 0) & (ids[second] > 0)
-            pairs, n = np.unique(pair(before[both], second[both]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), r["shard"])), pa.array(ids[pairs >> 31]),
-                                              pa.array(ids[pairs & (1 << 31) - 1]), pa.array(n)], ["shard", "a", "b", "n"])
+    for r in _rows(batches):
+        before, ids = _unpack(r["before"], r["size"] + 1), np.zeros(r["size"] + 1, np.int64)
+        ids[r["place"] + 1] = r["id"]
+        second = np.repeat(np.arange(r["size"] + 1), np.bincount(before, minlength=r["size"] + 1))
+        both = (ids[before] > 0) & (ids[second] > 0)
+        pairs, n = np.unique(pair(before[both], second[both]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), r["shard"])), pa.array(ids[pairs >> 31]),
+                                          pa.array(ids[pairs & (1 << 31) - 1]), pa.array(n)], ["shard", "a", "b", "n"])
 
 
 def _phrases(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
     """Counts and constant neighbours of each shard's phrases made of frequent pairs."""
-    for batch in batches:
-        for r in batch.to_pylist():
-            index = PhraseIndex(_unpack(r["before"], r["size"] + 1), _unpack(r["after"], r["size"] + 1))
-            ids, place = np.zeros(r["size"] + 1, np.int64), {w["id"]: w["place"] + 1 for w in r["known"]}
-            ids[list(place.values())] = list(place)
-            first, second = (np.array([place[p[c]] for p in r["pairs"]], np.int64) for c in "ab")
-            pairs, spans = np.sort(pair(first, second)), index.words(np.unique(second))
-            for length in range(2, longest + 1):
-                spans = index.longer(spans, pairs)
-                left, right = index.neighbours(spans)
-                words = [ids[spans["phrase"][:, i]] if i < length else np.zeros(len(left), np.int64) for i in range(longest)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*words, spans["n"], ids[left], ids[right])],
-                                                 [*(f"w{i}" for i in range(longest)), "n", "left", "right"])
+    for r in _rows(batches):
+        index = PhraseIndex(_unpack(r["before"], r["size"] + 1), _unpack(r["after"], r["size"] + 1))
+        ids, order = np.zeros(r["size"] + 1, np.int64), np.argsort(r["id"])
+        ids[r["place"] + 1] = r["id"]
+        first, second = (r["place"][order][np.searchsorted(r["id"][order], r[c])] + 1 for c in "ab")
+        pairs, spans = np.sort(pair(first, second)), index.words(np.unique(second))
+        for length in range(2, longest + 1):
+            spans = index.longer(spans, pairs)
+            left, right = index.neighbours(spans)
+            words = [ids[spans["phrase"][:, i]] if i < length else np.zeros(len(left), np.int64) for i in range(longest)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*words, spans["n"], ids[left], ids[right])],
+                                             [*(f"w{i}" for i in range(longest)), "n", "left", "right"])
 
 
 def _constant(column: str) -> Column:
@@ -210,12 +222,14 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
     words = materialize(dense_ids(words, ["lang", "word"], "id"))
     # no list is longer than a shard has words or word pairs
     places = index.select("shard", "lang", F.posexplode("words").alias("place", "word")).join(words, ["lang", "word"])
-    places = materialize(places.groupBy("shard").agg(F.collect_list(F.struct("place", "id")).alias("known")))
+    places = materialize(places.groupBy("shard").agg(F.collect_list(F.struct("place", "id")).alias("known"))
+                         .select("shard", "known.place", "known.id"))
 
     shard = index.withColumn("size", F.size("words")).drop("words", "counts", "lang").join(places, "shard")
     pairs = materialize(shard.drop("after").mapInArrow(_pairs, "shard long, a long, b long, n long"))
     frequent = pairs.groupBy("a", "b").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     pairs = pairs.join(frequent.select("a", "b"), ["a", "b"]).groupBy("shard").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
+    pairs = pairs.select("shard", "pairs.a", "pairs.b")
 
     w = [f"w{i}" for i in range(longest)]
     found = shard.join(pairs, "shard").mapInArrow(lambda b: _phrases(b, longest), ", ".join(f"{c} long" for c in (*w, "n", "left", "right")))
