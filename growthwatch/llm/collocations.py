@@ -23,11 +23,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.keys import dense_ids
-from ..session import materialize
+from ..session import materialize, scalar
 from .text import FOLD_CASE, bound_batches, gather
 
 #: A-Z in lower case, and one mark for every character that ends a piece of text.
 _PIECES = bytes(ord(".") if chr(i) in ".,;:!?\n\v\f\r" else c for i, c in enumerate(FOLD_CASE))
+_LOW = (1 << 31) - 1
 _SHARD = "shard long, lang string, words array<string>, counts array<long>, before binary, after binary"
 
 
@@ -166,16 +167,32 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
         yield shard(lang)
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the pairs of frequent words in each shard, without the index of the reversed text."""
+def _pairs(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the pairs of frequent words in each shard, packed by bucket; needs no index of the reversed text."""
     for r in _rows(batches):
         before, ids = _unpack(r["before"], r["size"] + 1), np.zeros(r["size"] + 1, np.int64)
         ids[r["place"] + 1] = r["id"]
         second = np.repeat(np.arange(r["size"] + 1), np.bincount(before, minlength=r["size"] + 1))
         both = (ids[before] > 0) & (ids[second] > 0)
-        pairs, n = np.unique(pair(before[both], second[both]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), r["shard"])), pa.array(ids[pairs >> 31]),
-                                          pa.array(ids[pairs & (1 << 31) - 1]), pa.array(n)], ["shard", "a", "b", "n"])
+        pairs, n = np.unique(pair(ids[before[both]], ids[second[both]]), return_counts=True)
+        bucket = ((pairs * 0x9E3779B97F4A7C1 >> 31) % buckets).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        found, begin = np.unique(bucket[order], return_index=True)
+        columns = [[part.astype(np.int32).tobytes() for part in np.split(c[order], begin[1:])] for c in (pairs >> 31, pairs & _LOW, n)]
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), r["shard"])),
+                                          *(pa.array(c[:len(found)], pa.binary()) for c in columns)], ["bucket", "shard", "a", "b", "n"])
+
+
+def _frequent_pairs(bucket: pa.Table, min_count: int) -> pa.Table:
+    """Sum a bucket's pairs over all shards, and tell each shard which of its pairs are frequent."""
+    a, b, n = (np.frombuffer(b"".join(bucket.column(c).to_pylist()), np.int32) for c in "abn")
+    shard = np.repeat(bucket.column("shard").to_numpy(), [len(x) // 4 for x in bucket.column("a").to_pylist()])
+    _, told = np.unique(pair(a, b), return_inverse=True)
+    keep = np.flatnonzero(np.bincount(told, n)[told] >= min_count)
+    keep = keep[np.argsort(shard[keep], kind="stable")]
+    shards, begin = np.unique(shard[keep], return_index=True)
+    ends = np.append(begin, len(keep)).astype(np.int32)
+    return pa.table([pa.array(shards), *(pa.ListArray.from_arrays(ends, c[keep].astype(np.int64)) for c in (a, b))], ["shard", "a", "b"])
 
 
 def _phrases(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
@@ -226,10 +243,12 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
                          .select("shard", "known.place", "known.id"))
 
     shard = index.withColumn("size", F.size("words")).drop("words", "counts", "lang").join(places, "shard")
-    pairs = materialize(shard.drop("after").mapInArrow(_pairs, "shard long, a long, b long, n long"))
-    frequent = pairs.groupBy("a", "b").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    pairs = pairs.join(frequent.select("a", "b"), ["a", "b"]).groupBy("shard").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
-    pairs = pairs.select("shard", "pairs.a", "pairs.b")
+    # a bucket holds at most about two million pairs of shards, one for each word of the corpus in the worst case
+    buckets = 1 + ((scalar(totals.agg(F.sum("total")))[0] or 0) >> 21)
+    pairs = shard.drop("after").mapInArrow(lambda b: _pairs(b, buckets), "bucket int, shard long, a binary, b binary, n binary")
+    pairs = pairs.groupBy("bucket").applyInArrow(lambda t: _frequent_pairs(t, min_count), "shard long, a array<long>, b array<long>")
+    pairs = pairs.groupBy("shard").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
+    pairs = pairs.select("shard", *(F.flatten(f"pairs.{c}").alias(c) for c in "ab"))
 
     w = [f"w{i}" for i in range(longest)]
     found = shard.join(pairs, "shard").mapInArrow(lambda b: _phrases(b, longest), ", ".join(f"{c} long" for c in (*w, "n", "left", "right")))
