@@ -17,8 +17,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .operators import cleaning, constraints, ingest, quality, star
+from .operators import adjacency, cleaning, constraints, ingest, quality, star
 from .plans import analytics, bundle, deliveries, merge, normalise, reports, warehouse
 from .plans.facts import facts_from_sources
 from .schemas import BALITA, PENGUKURAN
@@ -187,9 +188,8 @@ def normalise_batch(spark: SparkSession, folder: str, out: str | None = None, ru
 
 def normalise_late_batch(spark: SparkSession, folder: str, out: str | None = None,
                          run_id: str | None = None) -> DataFrame:
-    store, run_id = _store(spark, folder, out), run_id or _new_run()
-    return normalise.normalise_late_batch(store, store.base.dataset, store.base["dataset_late"],
-                                          first_run=f"{run_id}-first", late_run=f"{run_id}-late")
+    store = _store(spark, folder, out)
+    return normalise.normalise_late_batch(store, store.base.dataset, store.base["dataset_late"], run_id or _new_run())
 
 
 def late_batch_effect(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,12 +202,12 @@ def import_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return typed_deliveries(_src(spark, folder)["kiriman"], work_dir(spark, "deliveries"))
 
 
-def load_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return deliveries.load_deliveries(_store(spark, folder), import_deliveries(spark, folder), "deliveries")
+def load_deliveries(spark: SparkSession, folder: str, out: str | None = None, run_id: str | None = None) -> DataFrame:
+    return deliveries.load_deliveries(_store(spark, folder, out), import_deliveries(spark, folder), run_id or _new_run())
 
 
-def rate_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    return deliveries.rate_revisions(_store(spark, folder), import_deliveries(spark, folder), "deliveries")
+def rate_revisions(spark: SparkSession, folder: str, out: str | None = None, run_id: str | None = None) -> DataFrame:
+    return deliveries.rate_revisions(_store(spark, folder, out), import_deliveries(spark, folder), run_id or _new_run())
 
 
 def merge_duplicate_children(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,7 +293,7 @@ def build_dim_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_dim_balita(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse.Warehouse(spark, work_dir(spark, "warehouse"))
-    wh.publish_children(_src(spark, folder).balita, "build")
+    wh.publish_children(cleaning.clean_children(_src(spark, folder).balita, flag_imputed=True), "build")
     return wh.table("dim_balita")
 
 
@@ -321,10 +321,10 @@ def fact_positional_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- sources, sinks and pipelines -----------------------------------------------------------
 
-def snapshot_tables(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     s = _src(spark, folder)
-    return csv_io.snapshot_tables(spark, {"lokasi": s.lokasi, "pengukuran": s.pengukuran, "balita": s.balita},
-                    work_dir(spark, "snapshots"))
+    return csv_io.replace_exports(spark, {"lokasi": s.lokasi, "pengukuran": s.pengukuran, "balita": s.balita},
+                                  out or work_dir(spark, "snapshots"))
 
 
 def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,16 +334,16 @@ def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return csv_io.read_csv(spark, f"{out}/pengukuran.csv", PENGUKURAN)
 
 
-def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
-    root = work_dir(spark, "warehouse")
-    path = f"{root}/exports/clean_balita.csv"
-    csv_io.write_csv(cleaning.clean_children(_src(spark, folder).balita), path)
-    return warehouse.load_csv_table(spark, path, f"{root}/tables/balita", BALITA, "load")
+def warehouse_load(spark: SparkSession, folder: str, out: str | None = None, run_id: str | None = None) -> DataFrame:
+    root = out or work_dir(spark, "warehouse")
+    csv_io.replace_exports(spark, {"clean_balita": cleaning.clean_children(_src(spark, folder).balita)}, f"{root}/exports")
+    path = f"{csv_io.latest_exports(spark, f'{root}/exports')}/clean_balita.csv"
+    return warehouse.load_csv_table(spark, path, f"{root}/tables/balita", BALITA, run_id or _new_run())
 
 
-def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+def report_csv_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     trend = reports.monthly_trend(facts_from_sources(_src(spark, folder)))
-    return warehouse.export_report(spark, trend, work_dir(spark, "reports") + "/monthly_trend.csv")
+    return warehouse.export_report(spark, trend, out or work_dir(spark, "reports"), "monthly_trend")
 
 
 def refresh_warehouse(spark: SparkSession, folder: str, out: str | None = None,
@@ -360,12 +360,11 @@ def load_and_report(spark: SparkSession, folder: str, out: str | None = None, ru
     return warehouse.monthly_trend_from(warehouse.Warehouse(spark, root))
 
 
-def incremental_star_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    store = _store(spark, folder)
-    root = work_dir(spark, "warehouse")
-    warehouse.refresh_warehouse(spark, store.sources(), root, "before")
-    normalise.normalise_batch(store, store.base.dataset, "batch")
-    return warehouse.incremental_refresh(spark, store, "batch", root, "after")
+def incremental_star_refresh(spark: SparkSession, folder: str, out: str | None = None,
+                             run_id: str | None = None) -> DataFrame:
+    out = (out or work_dir(spark, "star")).rstrip("/")
+    store = _store(spark, folder, f"{out}/store")
+    return warehouse.load_and_refresh(spark, store, store.base.dataset, f"{out}/warehouse", run_id or _new_run())
 
 
 # -- analyses -------------------------------------------------------------------------------
@@ -461,6 +460,12 @@ def boundary_scan(spark: SparkSession, folder: str) -> DataFrame:
     return boundaries.boundary_scan(_src(spark, folder).batas_desa)
 
 
+def neighbouring_villages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of villages whose areas touch or overlap."""
+    found = adjacency.neighbouring_areas(_src(spark, folder).batas_desa, "gid_4", "geometry")
+    return found.select(F.col("area_a").alias("gid_a"), F.col("area_b").alias("gid_b"))
+
+
 def boundary_match_report(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return boundaries.boundary_match_report(cleaning.clean_locations(s.lokasi), s.batas_desa)

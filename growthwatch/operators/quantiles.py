@@ -16,39 +16,40 @@ from ..session import materialize
 from .keys import default_partitions
 
 
-def cumulative_counts(df: DataFrame, col: str, num_partitions: int | None = None) -> DataFrame:
-    """(v, c, cum): each distinct non-NULL, non-NaN value, its count and the count of values <= it."""
+def cumulative_counts(df: DataFrame, cols: list[str], num_partitions: int | None = None) -> DataFrame:
+    """(column, v, c, cum, n): each column's distinct values, with the count of each, of values <= it, and of all.
+
+    NULL and NaN don't count. All columns share one layout.
+    """
     n_parts = num_partitions or default_partitions(df.sparkSession)
-    counted = (df.select(nan_to_null(col).alias("v")).where(F.col("v").isNotNull())
-               .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
-    laid = materialize(counted.repartitionByRange(n_parts, "v")
-                       .select("v", "c", F.spark_partition_id().alias("_part")))
-    # one row per partition: bounded by the partition count
-    offsets = (laid.groupBy("_part").agg(F.sum("c").alias("_t"))
-               .withColumn("_off", F.coalesce(F.sum("_t").over(
-                   Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .select("_part", "_off"))
-    running = F.sum("c").over(Window.partitionBy("_part").orderBy("v")
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), nan_to_null(c).cast("double").alias("v")) for c in cols])
+    counted = (df.select(F.inline(cells)).where(F.col("v").isNotNull())
+               .groupBy("column", "v").agg(F.count(F.lit(1)).alias("c")))
+    laid = materialize(counted.repartitionByRange(n_parts, "column", "v")
+                       .select("column", "v", "c", F.spark_partition_id().alias("_part")))
+    # one row per column and partition: bounded by the partition count
+    by_column = Window.partitionBy("column")
+    before = by_column.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (laid.groupBy("column", "_part").agg(F.sum("c").alias("_t"))
+               .select("column", "_part", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),
+                       F.sum("_t").over(by_column).alias("n")))
+    running = F.sum("c").over(Window.partitionBy("column", "_part").orderBy("v")
                               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (laid.withColumn("_run", running).join(F.broadcast(offsets), "_part")
-            .select("v", "c", (F.col("_run") + F.col("_off")).alias("cum")))
-
-
-def exact_median(df: DataFrame, col: str) -> tuple[float | None, int]:
-    """The median of a column (mean of the two middle values for an even count) and the count used."""
-    cum = cumulative_counts(df, col)
-    n = cum.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n")).first()["n"]
-    if not n:
-        return None, 0
-    lo_rank, hi_rank = (n + 1) // 2, n // 2 + 1
-    rows = cum.where((F.col("cum") >= lo_rank) & (F.col("cum") - F.col("c") < hi_rank)).collect()
+    return (laid.withColumn("_run", running).join(F.broadcast(offsets), ["column", "_part"])
+            .select("column", "v", "c", (F.col("_run") + F.col("_off")).alias("cum"), "n"))
 
-    def at(rank: int) -> float:
-        return next(r["v"] for r in rows if r["cum"] - r["c"] < rank <= r["cum"])
 
-    return (at(lo_rank) + at(hi_rank)) / 2, int(n)
+def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, tuple[float | None, int]]:
+    """The median of each column (mean of the two middle values for an even count) and the count used."""
+    low, high = F.expr("(n + 1) div 2"), F.expr("n div 2 + 1")
+    middle = cumulative_counts(df, cols).where((F.col("cum") >= low) & (F.col("cum") - F.col("c") < high)).collect()
+    found = {}
+    for column in cols:
+        values = sorted((r["v"], r["n"]) for r in middle if r["column"] == column)
+        found[column] = ((values[0][0] + values[-1][0]) / 2, int(values[0][1])) if values else (None, 0)
+    return found
 
 
-def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, tuple[float | None, int]]:
-    """Exact medians of several columns with the counts used."""
-    return {c: exact_median(df, c) for c in cols}
+def exact_median(df: DataFrame, col: str) -> tuple[float | None, int]:
+    """The median of one column and the count used."""
+    return exact_medians(df, [col])[col]

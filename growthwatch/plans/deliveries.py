@@ -31,11 +31,11 @@ def load_deliveries(store: Store, rows: DataFrame, run_id: str) -> DataFrame:
     ``run_id`` after a stop, finished steps are skipped and reported as they were.
     """
     report = []
-    with writer_lock(store.spark, f"{store.root}/deliveries", run_id):
+    with writer_lock(store.spark, store.root, run_id):
         for day in _delivery_days(rows):
             batch = rows.where(F.col("tanggal_terima").eqNullSafe(F.lit(day).cast("date")))
             report += [(day, name, before, added)
-                       for name, before, added, _ in normalise_steps(store, batch, _run_of(run_id, day))]
+                       for name, before, added, _ in normalise_steps(store, batch, _run_of(run_id, day), locked=True)]
     return store.spark.createDataFrame(report, REPORT_SCHEMA)
 
 

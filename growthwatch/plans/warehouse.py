@@ -14,18 +14,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators import cleaning, star
 from ..schemas import BALITA, LOKASI, PENGUKURAN, STAR_SCHEMAS
 from ..session import writer_lock
-from ..sources.csv import read_csv, snapshot_tables, write_csv
+from ..sources.csv import latest_exports, read_csv, replace_exports, snapshot_tables
 from ..sources.tables import Sources, TableLog
+from .normalise import normalise_batch
 
 STAR_ORDER = ["dim_date", "dim_lokasi", "dim_pengukuran", "dim_status", "dim_balita", "fact_gizi"]
-CLEAN_SCHEMAS = {"clean_lokasi": LOKASI, "clean_balita": BALITA, "clean_pengukuran": PENGUKURAN}
-# The child dimension is kept in two parts: rows whose birth sizes were given never change,
-# rows filled from the medians change whenever a median moves.
-BALITA_PARTS = ("dim_balita_given", "dim_balita_imputed")
+# cleaned children remember whether a birth size was filled from a median
+CLEAN_SCHEMAS = {"clean_lokasi": LOKASI, "clean_balita": StructType([*BALITA.fields]).add("_imputed", "boolean"),
+                 "clean_pengukuran": PENGUKURAN}
 
 
 class Warehouse:
@@ -40,23 +41,14 @@ class Warehouse:
         if name not in self._logs:
             if name in CLEAN_SCHEMAS:
                 self._logs[name] = TableLog(self.spark, f"{self.root}/clean/{name}", CLEAN_SCHEMAS[name])
-            elif name in BALITA_PARTS:
-                self._logs[name] = TableLog(self.spark, f"{self.root}/star/{name}", STAR_SCHEMAS["dim_balita"])
             else:
                 self._logs[name] = TableLog(self.spark, f"{self.root}/star/{name}", STAR_SCHEMAS[name])
         return self._logs[name]
 
     def n_rows(self, name: str) -> int:
-        if name == "dim_balita":
-            return sum(self.log(p).n_rows() for p in BALITA_PARTS)
         return self.log(name).n_rows()
 
     def table(self, name: str) -> DataFrame:
-        if name == "dim_balita":
-            parts = [df for df in (self.log(p).read() for p in BALITA_PARTS) if df is not None]
-            if not parts:
-                raise FileNotFoundError("warehouse table dim_balita has not been published")
-            return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         df = self.log(name).read()
         if df is None:
             raise FileNotFoundError(f"warehouse table {name} has not been published")
@@ -72,16 +64,24 @@ class Warehouse:
         return done if done is not None else log.replace(build(), run_id)
 
     def publish_children(self, children: DataFrame, run_id: str) -> None:
-        """Publish the child dimension from raw children, as its given and imputed parts."""
-        flagged = cleaning.clean_children(children, flag_imputed=True)
-        self.publish("dim_balita_given", lambda: star.build_dim_balita(flagged.where(~F.col("_imputed"))), run_id)
-        self.publish("dim_balita_imputed", lambda: star.build_dim_balita(flagged.where(F.col("_imputed"))), run_id)
+        """Publish the child dimension from cleaned, flagged children.
+
+        It is kept in two parts: rows whose birth sizes were given never change, rows filled
+        from the medians change whenever a median moves.
+        """
+        if self.log("dim_balita").committed(run_id) is None:
+            self.log("dim_balita").commit_parts({part: ("replace", df) for part, df in _child_parts(children).items()}, run_id)
 
     def counts(self) -> DataFrame:
         rows = [(n, self.n_rows(n)) for n in STAR_ORDER]
         return self.spark.createDataFrame(rows, "tbl string, n_rows bigint")
 
 
+def _child_parts(children: DataFrame) -> dict[str, DataFrame]:
+    return {"given": star.build_dim_balita(children.where(~F.col("_imputed"))),
+            "imputed": star.build_dim_balita(children.where("_imputed"))}
+
+
 def build_star(clean_places: DataFrame, clean_children: DataFrame, clean_readings: DataFrame) -> dict:
     """The six star tables as lazy builders (dim_status and fact_gizi share one status table)."""
     known = star.known_readings(clean_readings, clean_children)
@@ -117,14 +117,14 @@ def _refresh(spark: SparkSession, src: Sources, root: str, run_id: str) -> DataF
         snaps.record("append", f"{wh.root}/snapshots", run_id, 3)
 
     wh.publish("clean_lokasi", lambda: cleaning.clean_locations(src.lokasi), run_id)
-    wh.publish("clean_balita", lambda: cleaning.clean_children(src.balita), run_id)
+    wh.publish("clean_balita", lambda: cleaning.clean_children(src.balita, flag_imputed=True), run_id)
     wh.publish("clean_pengukuran", lambda: cleaning.clean_readings(src.pengukuran), run_id)
 
     builders = build_star(wh.table("clean_lokasi"), wh.table("clean_balita"), wh.table("clean_pengukuran"))
     dim_status_log = wh.log("dim_status")
     for name in STAR_ORDER:
         if name == "dim_balita":
-            wh.publish_children(src.balita, run_id)
+            wh.publish_children(wh.table("clean_balita"), run_id)
         elif name == "fact_gizi":
             # the fact must use the published status ids, so read them back
             published = dim_status_log.read()
@@ -154,10 +154,10 @@ def load_csv_table(spark: SparkSession, csv_path: str, table_folder: str, schema
     return log.read()
 
 
-def export_report(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write a small report as one headed CSV file at a new path; return it read back."""
-    write_csv(df, path, single_file=True)
-    return read_csv(spark, path, df.schema)
+def export_report(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Export a small report as one headed CSV file in place of its last export; return it read back."""
+    replace_exports(spark, {name: df}, folder, single_file=True)
+    return read_csv(spark, f"{latest_exports(spark, folder)}/{name}.csv", df.schema)
 
 
 def incremental_refresh(spark: SparkSession, store, batch_run: str, root: str, run_id: str) -> DataFrame:
@@ -174,12 +174,22 @@ def incremental_refresh(spark: SparkSession, store, batch_run: str, root: str, r
         return _incremental(spark, store, batch_run, root, run_id)
 
 
+def load_and_refresh(spark: SparkSession, store, staging: DataFrame, root: str, run_id: str) -> DataFrame:
+    """Publish the star of the stored tables, load a batch, and bring the star up to date.
+
+    One run from start to end: stopped anywhere, a call with the same ``run_id`` does what is left.
+    """
+    with writer_lock(spark, root, run_id):
+        _refresh(spark, store.sources(), root, f"{run_id}-before")
+        normalise_batch(store, staging, run_id)
+        return _incremental(spark, store, run_id, root, f"{run_id}-after")
+
+
 def _incremental(spark: SparkSession, store, batch_run: str, root: str, run_id: str) -> DataFrame:
     wh = Warehouse(spark, root)
     new_places = store.added("lokasi", batch_run)
     new_children = store.added("balita", batch_run)
     new_readings = store.added("pengukuran", batch_run)
-    grown = store.sources()
 
     def append_once(name: str, df: DataFrame) -> None:
         log = wh.log(name)
@@ -190,7 +200,7 @@ def _incremental(spark: SparkSession, store, batch_run: str, root: str, run_id:
     clean_new_readings = cleaning.clean_readings(new_readings)
     append_once("clean_lokasi", clean_new_places)
     append_once("clean_pengukuran", clean_new_readings)
-    wh.publish("clean_balita", lambda: cleaning.clean_children(grown.balita), run_id)
+    _refresh_children(wh, store, batch_run, new_children, run_id)
 
     old_dates = wh.table("dim_date") if wh.log("dim_date").committed(run_id) is None else None
     if old_dates is not None:
@@ -198,7 +208,6 @@ def _incremental(spark: SparkSession, store, batch_run: str, root: str, run_id:
         append_once("dim_date", dates)
     append_once("dim_lokasi", star.build_dim_lokasi(clean_new_places))
     append_once("dim_pengukuran", star.build_dim_pengukuran(clean_new_readings))
-    _refresh_children(wh, store, batch_run, new_children, run_id)
 
     if wh.log("fact_gizi").committed(run_id) is None:
         _refresh_facts(spark, wh, clean_new_readings, new_children, run_id)
@@ -209,20 +218,18 @@ def _refresh_children(wh: Warehouse, store, batch_run: str, new_children: DataFr
     """Append new children; rewrite the imputed part only when a birth-size median moved."""
     from ..operators.quantiles import exact_medians
 
+    if wh.log("dim_balita").committed(run_id) is not None:
+        return
     cols = ["bb_lahir", "tb_lahir"]
     before = exact_medians(store.table("balita", exclude_run=batch_run), cols)
     after = exact_medians(store.table("balita"), cols)
     medians = (after["bb_lahir"][0], after["tb_lahir"][0])
-    new = cleaning.clean_children(new_children, medians=medians, flag_imputed=True)
-    given, imputed = wh.log("dim_balita_given"), wh.log("dim_balita_imputed")
-    if given.committed(run_id) is None:
-        given.append(star.build_dim_balita(new.where(~F.col("_imputed"))), run_id)
-    if imputed.committed(run_id) is None:
-        if all(before[c][0] == after[c][0] for c in cols):
-            imputed.append(star.build_dim_balita(new.where(F.col("_imputed"))), run_id)
-        else:
-            grown = cleaning.clean_children(store.table("balita"), medians=medians, flag_imputed=True)
-            imputed.replace(star.build_dim_balita(grown.where(F.col("_imputed"))), run_id)
+    wh.publish("clean_balita", lambda: cleaning.clean_children(store.table("balita"), medians=medians, flag_imputed=True), run_id)
+    new = _child_parts(cleaning.clean_children(new_children, medians=medians, flag_imputed=True))
+    imputed = "append", new["imputed"]
+    if any(before[c][0] != after[c][0] for c in cols):
+        imputed = "replace", _child_parts(wh.table("clean_balita"))["imputed"]
+    wh.log("dim_balita").commit_parts({"given": ("append", new["given"]), "imputed": imputed}, run_id)
 
 
 def _refresh_facts(spark, wh: Warehouse, clean_new_readings: DataFrame, new_children: DataFrame,

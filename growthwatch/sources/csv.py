@@ -3,15 +3,18 @@
 Exports are RFC 4180 style: a header row, fields quoted only when they hold the
 delimiter, a quote or a line break (quotes doubled), NULL as an empty field,
 dates as yyyy-MM-dd, and no trimming. An export lies directly at its path, where any
-reader finds it. Nothing is ever deleted: give each run's exports a folder of their own.
+reader finds it. Nothing is ever deleted or overwritten, so each export has a path of its own;
+``replace_exports`` keeps a series of them in one folder and ``latest_exports`` finds the one that counts.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from .tables import write_counted
+from .tables import TableLog, write_counted
 
 WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "dateFormat": "yyyy-MM-dd",
@@ -39,7 +42,26 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
-def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
+def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str, single_file: bool = False) -> DataFrame:
     """Export each table to ``<folder>/<name>.csv``; one row per table with rows written."""
-    rows = [(name, write_csv(df, f"{folder.rstrip('/')}/{name}.csv")) for name, df in tables.items()]
+    rows = [(name, write_csv(df, f"{folder.rstrip('/')}/{name}.csv", single_file)) for name, df in tables.items()]
     return spark.createDataFrame(rows, "tbl string, n_rows bigint")
+
+
+def replace_exports(spark: SparkSession, tables: dict[str, DataFrame], folder: str, single_file: bool = False) -> DataFrame:
+    """Export the tables in place of those exported to ``folder`` before; returns as ``snapshot_tables``.
+
+    All tables change over at once, when the last is written. Readers of the earlier export aren't disturbed.
+    """
+    run, folder = uuid.uuid4().hex[:12], folder.rstrip("/")
+    written = snapshot_tables(spark, tables, f"{folder}/{run}", single_file)
+    TableLog(spark, folder).record("replace", f"{folder}/{run}", run, len(tables))
+    return written
+
+
+def latest_exports(spark: SparkSession, folder: str) -> str:
+    """The folder that holds the CSV files of the last finished export to ``folder``."""
+    live = TableLog(spark, folder).live()
+    if not live:
+        raise FileNotFoundError(f"nothing has been exported to {folder}")
+    return live[-1]["path"]

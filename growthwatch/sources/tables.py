@@ -20,14 +20,6 @@ def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType | No
     return conform(df, schema) if schema is not None else df
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    """A declared table with no rows yet, e.g. the normalised tables before the first load."""
-    from ..schemas import STAR_SCHEMAS
-
-    schema = SOURCE_SCHEMAS.get(name) or STAR_SCHEMAS[name]
-    return spark.createDataFrame([], schema)
-
-
 class Sources:
     """The source tables of one folder (``<folder>/<name>.parquet``), read lazily.
 
@@ -91,6 +83,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("n_rows", T.LongType()),
     T.StructField("n_rejected", T.LongType()),
+    T.StructField("part", T.StringType()),
 ])
 
 
@@ -101,7 +94,8 @@ class TableLog:
     version and records that it supersedes everything before. Readers see only
     recorded folders, so a write stopped part way is invisible and simply redone,
     and nothing already written is ever deleted or overwritten in place. The log
-    holds one tiny JSON file per commit (one writer at a time).
+    holds one tiny JSON file per commit (one writer at a time). A table can be kept in
+    named parts, each replaced for itself; ``commit_parts`` shows all its parts at once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: T.StructType | None = None):
@@ -139,7 +133,7 @@ class TableLog:
             if exclude_run is not None and e["run_id"] == exclude_run:
                 continue
             if e["kind"] == "replace":
-                out = []
+                out = [x for x in out if e["part"] is not None and x["part"] != e["part"]]
             out.append(e)
         return out
 
@@ -177,14 +171,28 @@ class TableLog:
         return self.record(kind, path, run_id, n_rows, n_rej)
 
     def record(self, kind: str, path: str, run_id: str, n_rows: int, n_rejected: int = 0) -> dict:
-        """Commit a fully written folder: one small JSON file appended to the log."""
+        """Commit a fully written folder."""
+        return self._record([{"kind": kind, "path": path, "run_id": run_id, "n_rows": int(n_rows),
+                              "n_rejected": int(n_rejected), "part": None}])[0]
+
+    def _record(self, entries: list[dict]) -> list[dict]:
+        """Append the entries to the log as one small JSON file, so that all of them count or none."""
         seq = max([e["seq"] for e in self.entries()], default=0) + 1
-        entry = {"seq": seq, "kind": kind, "path": path, "run_id": run_id,
-                 "n_rows": int(n_rows), "n_rejected": int(n_rejected)}
-        (self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1)
-         .write.mode("append").json(self.log_path))
-        self._entries = self.entries() + [entry]
-        return entry
+        entries = [{"seq": seq + i, **e} for i, e in enumerate(entries)]
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        self._entries = self.entries() + entries
+        return entries
+
+    def commit_parts(self, parts: dict[str, tuple[str, DataFrame]], run_id: str) -> None:
+        """Append to or replace several parts, given as (``"append"`` or ``"replace"``, rows), in one commit."""
+        import uuid
+
+        entries = []
+        for part, (kind, df) in parts.items():
+            path = f"{self.folder}/{part}-{run_id}-{uuid.uuid4().hex[:12]}"
+            entries.append({"kind": kind, "path": path, "run_id": run_id, "n_rows": write_counted(df, path),
+                            "n_rejected": 0, "part": part})
+        self._record(entries)
 
     def append(self, df: DataFrame, run_id: str, rejected: DataFrame | None = None) -> dict:
         return self._commit("append", df, run_id, rejected)

@@ -4,8 +4,10 @@ import datetime as dt
 
 import pytest
 from growthwatch import jobs
-from growthwatch.plans import reports
+from growthwatch.plans import reports, warehouse
+from growthwatch.schemas import PENGUKURAN
 from growthwatch.session import writer_lock
+from growthwatch.sources import csv
 
 
 def _half(spark, data_root, scratch) -> str:
@@ -27,6 +29,29 @@ def test_refresh_replaces_the_warehouse(spark, data_root, scratch):
             jobs.refresh_warehouse(spark, f"{data_root}/sf0.001", out)
 
 
+def test_a_second_export_replaces_the_first(spark, data_root, scratch):
+    given, out = f"{data_root}/sf0.001", f"{scratch}/exports"
+    full = {r["tbl"]: r["n_rows"] for r in jobs.snapshot_tables(spark, given, out).collect()}
+    half = {r["tbl"]: r["n_rows"] for r in jobs.snapshot_tables(spark, _half(spark, data_root, scratch), out).collect()}
+    latest = csv.latest_exports(spark, out)
+    assert half["pengukuran"] == csv.read_csv(spark, f"{latest}/pengukuran.csv", PENGUKURAN).count() < full["pengukuran"]
+    assert spark.read.text(f"{latest}/lokasi.csv").count() > 0
+    reports = [jobs.report_csv_export(spark, folder, f"{scratch}/reports").collect() for folder in (given, scratch, given)]
+    assert reports[0] == reports[2] != reports[1]
+
+
+def test_a_stopped_refresh_goes_on_with_its_run(spark, data_root, scratch, monkeypatch):
+    given = f"{data_root}/sf0.001"
+    whole = jobs.incremental_star_refresh(spark, given).collect()
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "_refresh_facts", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.incremental_star_refresh(spark, given, f"{scratch}/star", "r")
+    assert jobs.incremental_star_refresh(spark, given, f"{scratch}/star", "r").collect() == whole
+    tables = [jobs.warehouse_load(spark, given, f"{scratch}/loaded").count() for _ in range(2)]
+    assert tables[0] == tables[1] > 0
+
+
 def test_batch_loaded_twice_adds_no_readings_of_known_days(spark, data_root, scratch):
     first, again = ({r["tbl"]: r for r in jobs.normalise_batch(spark, f"{data_root}/sf0.001", f"{scratch}/store").collect()}
                     for _ in range(2))

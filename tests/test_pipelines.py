@@ -96,7 +96,7 @@ def test_incremental_children_append_when_medians_stay(spark, scratch):
     assert [before[c][0] for c in before] == [after[c][0] for c in after]
     incremental_refresh(spark, store, "batch", f"{scratch}/inc", "after")
     inc = Warehouse(spark, f"{scratch}/inc")
-    assert [e["kind"] for e in inc.log("dim_balita_imputed").live()] == ["replace", "append"]
+    assert [e["kind"] for e in inc.log("dim_balita").live() if e["part"] == "imputed"] == ["replace", "append"]
     refresh_warehouse(spark, store.sources(), f"{scratch}/full", "full")
     full = Warehouse(spark, f"{scratch}/full")
     for t in STAR_ORDER:
