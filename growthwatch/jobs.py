@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import adjacency, cleaning, constraints, ingest, quality, star
-from .plans import analytics, bundle, deliveries, merge, normalise, reports, warehouse
+from .plans import analytics, bundle, child_history, deliveries, merge, normalise, reports, warehouse
 from .plans.facts import facts_from_sources
 from .schemas import BALITA, PENGUKURAN
 from .session import work_dir
@@ -210,6 +210,14 @@ def rate_revisions(spark: SparkSession, folder: str, out: str | None = None, run
     return deliveries.rate_revisions(_store(spark, folder, out), import_deliveries(spark, folder), run_id or _new_run())
 
 
+def child_record_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every version of each child's record; called again with ``out``, only later deliveries are added."""
+    s, history = _src(spark, folder), child_history.ChildHistory(spark, out or work_dir(spark, "history"))
+    history.start(s.balita, s.lokasi)
+    history.add(import_deliveries(spark, folder))
+    return history.table()
+
+
 def merge_duplicate_children(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return merge.merge_duplicate_children(s.balita, s.pengukuran, work_dir(spark, "merged"))
@@ -451,6 +459,14 @@ def skdn_by_village_month(spark: SparkSession, folder: str) -> DataFrame:
                                            cleaning.clean_locations(s.lokasi))
 
 
+def time_to_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.time_to_recovery(facts_from_sources(_src(spark, folder)))
+
+
+def smoothed_village_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.smoothed_village_rates(facts_from_sources(_src(spark, folder), places=True))
+
+
 def dashboard_period_bundle(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return bundle.dashboard_period_bundle(facts_from_sources(s, places=True, sex=True), s.batas_desa)

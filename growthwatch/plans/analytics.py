@@ -347,3 +347,47 @@ def implausible_zscores(facts: DataFrame) -> DataFrame:
                  F.count_if(flags["zs_bb_u"]).alias("n_flag_bb_u"),
                  F.count_if(flags["zs_bb_tb"]).alias("n_flag_bb_tb"),
                  F.count_if(any_flag).alias("n_flagged")))
+
+
+def time_to_recovery(facts: DataFrame) -> DataFrame:
+    """How long stunting lasts: the share of episodes still going on after so many days.
+
+    An episode runs from a child's first stunted day to its next scored day that isn't. Episodes
+    without one count as at risk up to the child's last scored day (a product-limit estimate), so children not
+    seen again neither count as recovered nor drop out.
+    """
+    days = (facts.where(F.col("date_id").isNotNull() & F.col("zs_tb_u").isNotNull()).groupBy("balita_id", "date_id")
+            .agg((F.max_by("zs_tb_u", "pengukuran_id") < STUNT.cutoff).alias("stunted")))
+    child = Window.partitionBy("balita_id").orderBy("date_id")
+    begins = F.col("stunted") & ~F.lag("stunted", 1, False).over(child)
+    episodes = (days.withColumn("begins", begins).withColumn("episode", F.sum(F.col("begins").cast("int")).over(child))
+                .where("episode > 0").groupBy("balita_id", "episode")
+                .agg(F.min("date_id").alias("start"), F.max("date_id").alias("last"),
+                     F.min(F.when(~F.col("stunted"), F.col("date_id"))).alias("recovered")))
+    lengths = (episodes.groupBy(F.datediff(F.coalesce("recovered", "last"), "start").alias("days"))
+               .agg(F.count("recovered").alias("n_recovered"), F.count_if(F.col("recovered").isNull()).alias("n_unfinished")))
+    # one row per length in days, so the order fits into one task
+    longer, shorter = Window.orderBy(F.desc("days")), Window.orderBy("days")
+    at_risk = lengths.withColumn("n_at_risk", F.sum(F.col("n_recovered") + F.col("n_unfinished")).over(longer))
+    return at_risk.select("days", "n_at_risk", "n_recovered", "n_unfinished",
+                          F.product(1 - F.col("n_recovered") / F.col("n_at_risk")).over(shorter).alias("still_stunted"))
+
+
+def smoothed_village_rates(facts: DataFrame, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
+    """Stunting rates per village, drawn towards the district's rate where few readings back them.
+
+    The spread between a district's villages beyond what chance gives tells how far a village's own
+    rate can be trusted; without any, all villages get the district's rate.
+    """
+    district = ["prov", "kab_kota", "kec"]
+    villages = (period(facts, year, month).where(F.col("zs_tb_u").isNotNull()).groupBy(*district, "desa_kel")
+                .agg(F.count(F.lit(1)).alias("n"), F.count_if(STUNT.past()).alias("k")))
+    # one row per village
+    around = Window.partitionBy(*district)
+    p, m, chance = F.col("k") / F.col("n"), F.col("m"), F.col("m") * (1 - F.col("m"))
+    found = (villages.withColumn("all", F.sum("n").over(around)).withColumn("m", F.sum("k").over(around) / F.col("all"))
+             .withColumn("spread", F.sum(F.col("n") * (p - m) * (p - m)).over(around) / F.col("all")
+                         - chance * F.count(F.lit(1)).over(around) / F.col("all")))
+    trust = F.when(F.col("spread") > 0, F.col("spread") / (F.col("spread") + chance / F.col("n"))).otherwise(0.0)
+    return found.select(*district, "desa_kel", F.col("n").alias("n_scored"), (100 * p).alias("rate"),
+                        (100 * m).alias("district_rate"), (100 * (m + (p - m) * trust)).alias("smoothed"))

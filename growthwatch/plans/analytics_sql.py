@@ -120,3 +120,30 @@ SELECT desa_kel, {month_of('date_id')} AS month, count(*) AS n_readings,
   count_if(COALESCE(zs_tb_u < -6 OR zs_tb_u > 6, false) OR COALESCE(zs_bb_u < -6 OR zs_bb_u > 5, false)
            OR COALESCE(zs_bb_tb < -5 OR zs_bb_tb > 5, false)) AS n_flagged
 FROM fp WHERE date_id IS NOT NULL GROUP BY ALL"""
+
+TIME_TO_RECOVERY_SQL = f"""WITH {FACTS_CTE},
+days AS (SELECT balita_id, date_id, arg_max(zs_tb_u, pengukuran_id) < -2 AS stunted FROM facts
+         WHERE date_id IS NOT NULL AND zs_tb_u IS NOT NULL GROUP BY ALL),
+starts AS (SELECT balita_id, date_id FROM (SELECT *, lag(stunted) OVER (PARTITION BY balita_id ORDER BY date_id) AS was FROM days)
+           WHERE stunted AND NOT COALESCE(was, false)),
+episodes AS (SELECT s.balita_id, s.date_id, min(d.date_id) FILTER (NOT d.stunted) AS recovered, max(d.date_id) AS last
+             FROM starts s JOIN days d ON d.balita_id = s.balita_id AND d.date_id >= s.date_id GROUP BY ALL),
+lengths AS (SELECT CAST(date_diff('day', date_id, COALESCE(recovered, last)) AS INTEGER) AS days, recovered IS NOT NULL AS done FROM episodes),
+risk AS (SELECT l.days, (SELECT count(*) FROM lengths x WHERE x.days >= l.days) AS n_at_risk,
+           count_if(done) AS n_recovered, count_if(NOT done) AS n_unfinished FROM lengths l GROUP BY l.days)
+SELECT r.days, r.n_at_risk, r.n_recovered, r.n_unfinished,
+  (SELECT product(1 - x.n_recovered / x.n_at_risk) FROM risk x WHERE x.days <= r.days) AS still_stunted
+FROM risk r"""
+
+SMOOTHED_VILLAGE_RATES_SQL = f"""WITH {FACTS_PLACES_CTE},
+village AS (SELECT prov, kab_kota, kec, desa_kel, count(*) AS n, avg(CASE WHEN zs_tb_u < -2 THEN 1.0 ELSE 0 END) AS p
+            FROM fp WHERE {PERIOD_SQL} AND zs_tb_u IS NOT NULL GROUP BY ALL),
+district AS (SELECT prov, kab_kota, kec, sum(n) AS total, count(*) AS villages, sum(n * p) / sum(n) AS m FROM village GROUP BY ALL),
+both_ AS (SELECT v.*, d.total, d.villages, d.m FROM village v JOIN district d ON v.prov IS NOT DISTINCT FROM d.prov
+          AND v.kab_kota IS NOT DISTINCT FROM d.kab_kota AND v.kec IS NOT DISTINCT FROM d.kec),
+spread AS (SELECT prov, kab_kota, kec, greatest(0, sum(n * (p - m) ** 2) / any_value(total) - any_value(m * (1 - m) * villages / total)) AS v
+           FROM both_ GROUP BY ALL)
+SELECT b.prov, b.kab_kota, b.kec, b.desa_kel, b.n AS n_scored, 100 * b.p AS rate, 100 * b.m AS district_rate,
+  100 * CASE WHEN s.v < 1e-12 THEN b.m ELSE b.m + (b.p - b.m) * s.v / (s.v + b.m * (1 - b.m) / b.n) END AS smoothed
+FROM both_ b JOIN spread s ON b.prov IS NOT DISTINCT FROM s.prov AND b.kab_kota IS NOT DISTINCT FROM s.kab_kota
+  AND b.kec IS NOT DISTINCT FROM s.kec"""

@@ -91,6 +91,8 @@ PAIRS = [
     ("health_post_reporting_gaps", analytics_sql.HEALTH_POST_REPORTING_GAPS_SQL),
     ("skdn_by_village_month", analytics_sql.SKDN_BY_VILLAGE_MONTH_SQL),
     ("implausible_zscores", analytics_sql.IMPLAUSIBLE_ZSCORES_SQL),
+    ("time_to_recovery", analytics_sql.TIME_TO_RECOVERY_SQL),
+    ("smoothed_village_rates", analytics_sql.SMOOTHED_VILLAGE_RATES_SQL),
 ]
 
 
