@@ -11,6 +11,7 @@ so no hash value, however common, gathers in one task.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,12 @@ class Forest:
         sides = (vectors @ self.planes > self.middle).reshape(len(vectors), self.trees, self.depth)
         return sides @ (1 << np.arange(self.depth - 1, -1, -1))
 
-    def candidates(self, queries: np.ndarray, wanted: int):
-        """For each query the rows that share its prefixes, as long as they can be to give ``wanted`` hits."""
+    def candidates(self, queries: np.ndarray, wanted: int, least: int, itself: Callable[[int], np.ndarray]):
+        """For each query the rows that share its prefixes, as long as they can be to give ``wanted`` hits.
+
+        The rows that are the query ``itself`` are left out, and the prefixes shortened until ``least`` others
+        are in reach, or all.
+        """
         codes = self._codes(queries)
         low = np.zeros((self.depth + 1, self.trees, len(queries)), np.int64)
         high = np.zeros_like(low)
@@ -54,10 +59,13 @@ class Forest:
         enough[0] = True
         deepest = self.depth - np.argmax(enough[::-1], axis=0)
         for q, level in enumerate(deepest):
-            near = np.zeros(len(self.codes), bool)
-            for t in range(self.trees):
-                near[self.order[low[level, t, q]:high[level, t, q], t]] = True
-            yield np.flatnonzero(near)
+            others, near = ~itself(q), np.zeros(len(self.codes), bool)
+            for longest in range(level, -1, -1):
+                for t in range(self.trees):
+                    near[self.order[low[longest, t, q]:high[longest, t, q], t]] = True
+                if (near & others).sum() >= least:
+                    break
+            yield np.flatnonzero(near & others)
 
 
 def _usable(vector: Column) -> Column:
@@ -100,8 +108,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "
         if len(index) and len(wanted):
             ids, x = index.column("id").to_numpy(), _matrix(index)
             own, q = wanted.column("id").to_numpy(), _matrix(wanted)
-            for i, near in enumerate(Forest(x).candidates(q, max(k + 1, int(reach * len(x))))):
-                near = near[ids[near] != own[i]]
+            search = Forest(x).candidates(q, int(reach * len(x)), 4 * k, lambda i: ids == own[i])
+            for i, near in enumerate(search):
                 apart = np.sqrt(((x[near] - q[i]) ** 2).sum(1))
                 best = np.lexsort((ids[near], apart))[:k]
                 found[0] += [own[i]] * len(best)

@@ -78,6 +78,12 @@ class WordEncoder:
         self.splits_marks = self._encode([f"ab{r}" for r in runs]) == [word + m for m in marks]
         self.known: dict[bytes, bytes] = {}
 
+    def _only_letters(self, word: str) -> bool:
+        """Whether the tokenizer sees nothing but letters; it may turn one into a letter and an accent."""
+        if not word.isascii() and self.tokenizer.normalizer is not None:
+            word = self.tokenizer.normalizer.normalize_str(word)
+        return word.isalpha()
+
     @staticmethod
     def _words(text: str) -> list[str]:
         return [w.decode() for w in text.encode().split()]
@@ -109,7 +115,7 @@ class WordEncoder:
         for i in missing:
             word = words[i]
             stem = word.rstrip(MARKS) if self.splits_marks else word
-            if len(stem) < len(word) and stem.decode("utf-8", "replace").isalpha():
+            if len(stem) < len(word) and self._only_letters(stem.decode("utf-8", "replace")):
                 parts.append((i, stem, word[len(stem):]))
                 new.update(parts[-1][1:])
             else:

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,6 +172,27 @@ def test_neighbours_of_odd_vectors(spark):
     assert next(r["vec_id"] for r in got if (r["query_id"], r["rank"]) == (0, 1)) == 304
 
 
+@pytest.mark.parametrize("n, copies", [(1, 0), (2, 0), (5, 3), (20, 0), (30, 3), (30, 15)])
+def test_small_tables_give_all_neighbours_up_to_k(spark, n, copies):
+    draw = np.random.default_rng(n)
+    x = draw.normal(size=(n, 6))
+    x[n - copies:] = x[0]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = [(r["rank"], r["vec_id"]) for r in neighbours.nearest(df, df.where("vec_id = 0"), k=10).orderBy("rank").collect()]
+    apart = np.sqrt(((x - x[0]) ** 2).sum(1))
+    best = [int(i) for i in np.lexsort((np.arange(n), apart)) if i][:10]
+    assert got == [(i + 1, v) for i, v in enumerate(best)]
+
+
+def test_accents_made_by_the_tokenizer_stay_with_marks():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    known = token_files.WordEncoder(path)
+    for word in ["TARİHİ!", "BELEDİYESİ,", *(f"क{chr(c)}।!" for c in range(0x958, 0x960)), *(f"{chr(c)}..." for c in range(0x958, 0x960)),
+                 "naïve!", "Ελλάδα;", "한국어.", "ﬁn!", "Å,"]:
+        size, ids = known.encode(pa.array([word]))
+        assert ids.tolist() == known.tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
 def test_later_passages_go_and_short_repeats_stay(docs):
     got = {r["doc_id"]: r for r in line_dedup.without_repeated_passages(docs).where("doc_id != 1").collect()}
     assert got[0]["text"] == TEXTS[0] and got[8]["text"] == TEXTS[8] and got[3]["text"] is None
