@@ -13,16 +13,17 @@ frequent phrase is frequent.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.keys import dense_ids
 from ..session import materialize, scalar
 from .text import FOLD_CASE, bound_batches, gather
 
@@ -121,7 +122,7 @@ class PhraseIndex:
 
 
 def pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Two numbers below 2**31 as one."""
+    """Two numbers below 2**31 as one; so many frequent words can be told apart."""
     return (a.astype(np.int64) << 31) | b
 
 
@@ -153,7 +154,8 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
         # the reversed text, with the end of a piece last again
         packed = [_pack(preceding(t), len(words)) for t in (numbers, np.roll(numbers[::-1], -1) if len(numbers) > 1 else numbers)]
         return pa.RecordBatch.from_pydict({
-            "shard": pa.array([made - 1], pa.int64()), "lang": pa.array([lang]), "words": pa.array([words[1:].to_pylist()], pa.list_(pa.string())),
+            "shard": pa.array([made - 1], pa.int64()), "lang": pa.array([lang]),
+            "words": pa.array([words[1:].to_pylist()], pa.list_(pa.string())),
             "counts": pa.array([np.bincount(numbers, minlength=len(words))[1:]], pa.list_(pa.int64())),
             "before": pa.array(packed[:1], pa.binary()), "after": pa.array(packed[1:], pa.binary())})
 
@@ -167,35 +169,93 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
         yield shard(lang)
 
 
+def _deal(shard: int, keys: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Rows of small numbers, packed column by column into one row for each bucket of keys."""
+    bucket = _bucket(keys, buckets)
+    order = np.argsort(bucket, kind="stable")
+    found, begin = np.unique(bucket[order], return_index=True)
+    packed = [[part.tobytes() for part in np.split(c[order].astype(np.int32), begin[1:])][:len(found)] for c in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), shard)), *(pa.array(c, pa.binary()) for c in packed)],
+                                      ["bucket", "shard", *columns])
+
+
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return ((keys * 0x9E3779B97F4A7C1 >> 31) % buckets).astype(np.int32)
+
+
+def _unpacked(bucket: pa.Table, columns: list[str]) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(bucket.column(c).to_pylist()), np.int32) for c in columns]
+
+
+def _shares(shards: np.ndarray, columns: dict[str, np.ndarray]) -> dict[str, pa.Array]:
+    """Rows as one row for each shard, with lists."""
+    order = np.argsort(shards, kind="stable")
+    found, begin = np.unique(shards[order], return_index=True)
+    ends = pa.array(np.append(begin, len(order)).astype(np.int32))
+    lists = {k: pa.ListArray.from_arrays(ends, pa.array(c[order].astype(np.int64))) for k, c in columns.items()}
+    return {"shard": pa.array(found, pa.int64())} | lists
+
+
+def _vocabulary(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Deal each shard's words over buckets."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            words, counts = (batch.column(c)[i].values for c in ("words", "counts"))
+            bucket = _bucket(np.fromiter((zlib.crc32(w.encode()) for w in words.to_pylist()), np.int64, len(words)), buckets)
+            order = np.argsort(bucket, kind="stable")
+            found, begin = np.unique(bucket[order], return_index=True)
+            ends = pa.array(np.append(begin, len(order)).astype(np.int32))
+            order = pa.array(order)
+            lists = [pa.ListArray.from_arrays(ends, c) for c in (words.take(order), counts.take(order), order)]
+            yield pa.RecordBatch.from_arrays([pa.array(found), *(pa.array([batch.column(c)[i].as_py()] * len(found), t)
+                                                                 for c, t in (("shard", pa.int64()), ("lang", pa.string()))), *lists],
+                                             ["bucket", "shard", "lang", "words", "counts", "places"])
+
+
+def _frequent_words(bucket: pa.Table, min_count: int, buckets: int) -> pa.Table:
+    """Sum a bucket's words over all shards and number the frequent ones.
+
+    Returns a row for each language with its frequent words, and one for each shard with the places it has them at.
+    """
+    words, counts, places = (bucket.column(c).combine_chunks().flatten() for c in ("words", "counts", "places"))
+    size = pc.list_value_length(bucket.column("words")).to_numpy()
+    lang, word = bucket.column("lang").combine_chunks().dictionary_encode(), words.dictionary_encode()
+    key = np.repeat(lang.indices.to_numpy().astype(np.int64), size) * len(word.dictionary) + word.indices.to_numpy()
+    distinct, told = np.unique(key, return_inverse=True)
+    total = np.zeros(len(distinct), np.int64)
+    np.add.at(total, told, counts.to_numpy())
+    frequent = total >= min_count
+    ids = np.where(frequent, 1 + bucket.column("bucket")[0].as_py() + buckets * (np.cumsum(frequent) - 1), 0)
+    keep = np.flatnonzero(frequent[told])
+    shares = _shares(np.repeat(bucket.column("shard").to_numpy(), size)[keep], {"place": places.to_numpy()[keep], "id": ids[told[keep]]})
+    of_lang, place = np.divmod(distinct[frequent], max(1, len(word.dictionary)))
+    names = _shares(of_lang, {"n": total[frequent], "id": ids[frequent], "word": place})
+    spelled = pa.ListArray.from_arrays(names["word"].offsets, word.dictionary.take(names["word"].values))
+    names = pa.table({"lang": lang.dictionary.take(names["shard"]), "word": spelled, "n": names["n"], "id": names["id"]})
+    return pa.concat_tables([names, pa.table(shares)], promote_options="default").select(["shard", "lang", "word", "n", "place", "id"])
+
+
 def _pairs(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the pairs of frequent words in each shard, packed by bucket; needs no index of the reversed text."""
+    """Counts of the pairs of frequent words in each shard; needs no index of the reversed text."""
     for r in _rows(batches):
         before, ids = _unpack(r["before"], r["size"] + 1), np.zeros(r["size"] + 1, np.int64)
         ids[r["place"] + 1] = r["id"]
         second = np.repeat(np.arange(r["size"] + 1), np.bincount(before, minlength=r["size"] + 1))
         both = (ids[before] > 0) & (ids[second] > 0)
         pairs, n = np.unique(pair(ids[before[both]], ids[second[both]]), return_counts=True)
-        bucket = ((pairs * 0x9E3779B97F4A7C1 >> 31) % buckets).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        found, begin = np.unique(bucket[order], return_index=True)
-        columns = [[part.astype(np.int32).tobytes() for part in np.split(c[order], begin[1:])] for c in (pairs >> 31, pairs & _LOW, n)]
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), r["shard"])),
-                                          *(pa.array(c[:len(found)], pa.binary()) for c in columns)], ["bucket", "shard", "a", "b", "n"])
+        yield _deal(r["shard"], pairs, buckets, {"a": pairs >> 31, "b": pairs & _LOW, "n": n})
 
 
 def _frequent_pairs(bucket: pa.Table, min_count: int) -> pa.Table:
     """Sum a bucket's pairs over all shards, and tell each shard which of its pairs are frequent."""
-    a, b, n = (np.frombuffer(b"".join(bucket.column(c).to_pylist()), np.int32) for c in "abn")
+    a, b, n = _unpacked(bucket, ["a", "b", "n"])
     shard = np.repeat(bucket.column("shard").to_numpy(), [len(x) // 4 for x in bucket.column("a").to_pylist()])
     _, told = np.unique(pair(a, b), return_inverse=True)
     keep = np.flatnonzero(np.bincount(told, n)[told] >= min_count)
-    keep = keep[np.argsort(shard[keep], kind="stable")]
-    shards, begin = np.unique(shard[keep], return_index=True)
-    ends = np.append(begin, len(keep)).astype(np.int32)
-    return pa.table([pa.array(shards), *(pa.ListArray.from_arrays(ends, c[keep].astype(np.int64)) for c in (a, b))], ["shard", "a", "b"])
+    return pa.table(_shares(shard[keep], {"a": a[keep], "b": b[keep]}))
 
 
-def _phrases(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
+def _phrases(batches: Iterator[pa.RecordBatch], longest: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Counts and constant neighbours of each shard's phrases made of frequent pairs."""
     for r in _rows(batches):
         index = PhraseIndex(_unpack(r["before"], r["size"] + 1), _unpack(r["after"], r["size"] + 1))
@@ -207,17 +267,35 @@ def _phrases(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.Rec
             spans = index.longer(spans, pairs)
             left, right = index.neighbours(spans)
             words = [ids[spans["phrase"][:, i]] if i < length else np.zeros(len(left), np.int64) for i in range(longest)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*words, spans["n"], ids[left], ids[right])],
-                                             [*(f"w{i}" for i in range(longest)), "n", "left", "right"])
+            keys = sum(w * (2 * i + 1) << 7 * i for i, w in enumerate(words))
+            columns = {f"w{i}": w for i, w in enumerate(words)} | {"n": spans["n"], "left": ids[left], "right": ids[right]}
+            yield _deal(r["shard"], keys, buckets, columns)
+
 
+def _frequent_phrases(bucket: pa.Table, min_count: int, longest: int) -> pa.Table:
+    """Sum a bucket's phrases over all shards; ``inside``: a phrase has one and the same neighbour everywhere."""
+    *words, n, left, right = _unpacked(bucket, [*(f"w{i}" for i in range(longest)), "n", "left", "right"])
+    order = np.lexsort(words)
+    words = np.stack(words)[:, order]
+    begin = np.flatnonzero(np.append(True, (words[:, 1:] != words[:, :-1]).any(0)))
+    total = np.add.reduceat(n[order].astype(np.int64), begin)
+    constant = [(np.minimum.reduceat(c[order], begin) == np.maximum.reduceat(c[order], begin)) & (c[order][begin] > 0)
+                for c in (left, right)]
+    keep = np.flatnonzero(total >= min_count)
+    phrases = words[:, begin[keep]].T.astype(np.int64)
+    ends = pa.array(np.append(0, np.cumsum((phrases > 0).sum(1))).astype(np.int32))
+    return pa.table({"phrase": pa.ListArray.from_arrays(ends, pa.array(phrases[phrases > 0])), "a": total[keep],
+                     "inside": (constant[0] | constant[1])[keep]})
 
-def _constant(column: str) -> Column:
-    """Whether a phrase has the same neighbour in all shards."""
-    return (F.min(column) == F.max(column)) & (F.min(column) > 0)
+
+def _lists(parts: DataFrame, *columns: str) -> DataFrame:
+    """Each shard's lists from all buckets as one; they are no longer than the shard."""
+    found = parts.groupBy("shard").agg(F.collect_list(F.struct(*columns)).alias("parts"))
+    return found.select("shard", *(F.flatten(f"parts.{c}").alias(c) for c in columns))
 
 
 def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: int = 2000,
-                 shard_bytes: int = 8 << 20) -> DataFrame:
+                 shard_bytes: int = 8 << 20, bucket_rows: int = 1 << 21) -> DataFrame:
     """The best-scoring phrases of each language.
 
     Texts are lower-cased (A-Z), cut into pieces at .,;:!? and line ends, and those at spaces and
@@ -225,7 +303,8 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
     is cut in two where that scores lowest: 1000 * a * n / (l * r), rounded down, with l and r the counts
     of the two parts and n that of all words of the language. A phrase that only occurs inside one
     longer phrase is left out. NULL languages count as ``und``, NULL texts as empty; rows with
-    equal texts all count. A new shard begins after ``shard_bytes`` of text; the result doesn't depend on it.
+    equal texts all count. A new shard begins after ``shard_bytes`` of text, and words and phrases are summed in buckets of about ``bucket_rows``;
+    the result doesn't depend on these.
 
     Returns (lang, rank, phrase, a, l, r, n, score). Equal scores rank by count, then by phrase.
     """
@@ -234,27 +313,26 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
     index = materialize(told.mapInArrow(lambda b: _shards(b, shard_bytes), _SHARD))
     totals = index.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda s, c: s + c)).alias("total"))
 
-    words = index.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")).select("lang", "w.words", "w.counts")
-    words = words.groupBy("lang", F.col("words").alias("word")).agg(F.sum("counts").alias("n")).where(F.col("n") >= min_count)
-    words = materialize(dense_ids(words, ["lang", "word"], "id"))
-    # no list is longer than a shard has words or word pairs
-    places = index.select("shard", "lang", F.posexplode("words").alias("place", "word")).join(words, ["lang", "word"])
-    places = materialize(places.groupBy("shard").agg(F.collect_list(F.struct("place", "id")).alias("known"))
-                         .select("shard", "known.place", "known.id"))
+    # enough buckets even if no two words of the corpus were alike
+    buckets = 1 + (scalar(totals.agg(F.sum("total")))[0] or 0) // bucket_rows
+    told = index.select("shard", "lang", "words", "counts").mapInArrow(
+        lambda b: _vocabulary(b, buckets),
+        "bucket int, shard long, lang string, words array<string>, counts array<long>, places array<long>")
+    told = materialize(told.groupBy("bucket").applyInArrow(
+        lambda t: _frequent_words(t, min_count, buckets),
+        "shard long, lang string, word array<string>, n array<long>, place array<long>, id array<long>"))
+    words = told.where("shard is null").select("lang", F.inline(F.arrays_zip("word", "n", "id")))
+    places = _lists(told.where("shard is not null"), "place", "id")
 
     shard = index.withColumn("size", F.size("words")).drop("words", "counts", "lang").join(places, "shard")
-    # a bucket holds at most about two million pairs of shards, one for each word of the corpus in the worst case
-    buckets = 1 + ((scalar(totals.agg(F.sum("total")))[0] or 0) >> 21)
     pairs = shard.drop("after").mapInArrow(lambda b: _pairs(b, buckets), "bucket int, shard long, a binary, b binary, n binary")
     pairs = pairs.groupBy("bucket").applyInArrow(lambda t: _frequent_pairs(t, min_count), "shard long, a array<long>, b array<long>")
-    pairs = pairs.groupBy("shard").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
-    pairs = pairs.select("shard", *(F.flatten(f"pairs.{c}").alias(c) for c in "ab"))
-
-    w = [f"w{i}" for i in range(longest)]
-    found = shard.join(pairs, "shard").mapInArrow(lambda b: _phrases(b, longest), ", ".join(f"{c} long" for c in (*w, "n", "left", "right")))
-    found = found.groupBy(*w).agg(F.sum("n").alias("a"), (_constant("left") | _constant("right")).alias("inside"))
-    phrases = materialize(found.where(F.col("a") >= min_count)
-                          .select(F.array_remove(F.array(*w), F.lit(0)).alias("phrase"), "a", "inside"))
+    pairs = _lists(pairs, "a", "b")
+
+    columns = ", ".join(f"{c} binary" for c in (*(f"w{i}" for i in range(longest)), "n", "left", "right"))
+    found = shard.join(pairs, "shard").mapInArrow(lambda b: _phrases(b, longest, longest * buckets), f"bucket int, shard long, {columns}")
+    phrases = materialize(found.groupBy("bucket").applyInArrow(
+        lambda t: _frequent_phrases(t, min_count, longest), "phrase array<long>, a long, inside boolean"))
     return _ranked(phrases.where(~F.col("inside") | (F.size("phrase") == longest)), phrases, words, totals, top)
 
 

@@ -33,8 +33,8 @@ def expected(docs, min_count, longest, top):
     return sorted(rows)
 
 
-@pytest.mark.parametrize("shard_bytes, top", [(1 << 20, 2000), (3000, 25)])
-def test_phrases_match_a_plain_count(spark, shard_bytes, top):
+@pytest.mark.parametrize("sizes, top", [((1 << 20, 1 << 20), 2000), ((3000, 700), 25)])
+def test_phrases_match_a_plain_count(spark, sizes, top):
     draw, docs = random.Random(3), [(None, "a b, a b. A B\ta  b\na b"), ("und", "a b c"), ("xx", None), ("xx", ""), ("xx", " .,. "), ("yy", "one"), ("é", "Ä b " * 9)]
     fixed = ["of course not today", "\x01 in fact b", "new york city", "c++ is; fine", "a a a a a a a"]
     for i in range(300):
@@ -42,7 +42,7 @@ def test_phrases_match_a_plain_count(spark, shard_bytes, top):
         docs.append((draw.choice(["en", "en", "en", "de", None]), "".join(w + draw.choice([" "] * 6 + [", ", ".", "\n", "\t"]) for w in words)))
     docs += [("en", "spam spam " * 900), ("en", docs[9][1])] + [("en", "the very same long text of one copy")] * 30
     df = spark.createDataFrame([(i, lang, t, "x") for i, (lang, t) in enumerate(docs)], "shard long, lang string, text string, n string").repartition(5)
-    got = sorted(map(tuple, collocations.collocations(df, min_count=5, top=top, shard_bytes=shard_bytes).collect()))
+    got = sorted(map(tuple, collocations.collocations(df, min_count=5, top=top, shard_bytes=sizes[0], bucket_rows=sizes[1]).collect()))
     assert got == expected(docs, 5, 5, top) and len(got) > 60
     assert collocations.collocations(df.limit(0)).count() == 0
 
