@@ -126,12 +126,13 @@ def pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a.astype(np.int64) << 31) | b
 
 
-def _pack(numbers: np.ndarray, words: int) -> bytes:
-    return numbers.astype(np.min_scalar_type(words)).tobytes()
+def _pack(numbers: np.ndarray) -> bytes:
+    """All lowest bytes first, then all next ones: the highest are mostly zero and compress to nothing."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _unpack(packed: bytes, words: int) -> np.ndarray:
-    return np.frombuffer(packed, np.min_scalar_type(words)).astype(np.int32)
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<i4").ravel()
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -152,7 +153,7 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
         numbers, words = tokens(waiting.pop(lang))
         size.pop(lang)
         # the reversed text, with the end of a piece last again
-        packed = [_pack(preceding(t), len(words)) for t in (numbers, np.roll(numbers[::-1], -1) if len(numbers) > 1 else numbers)]
+        packed = [_pack(preceding(t)) for t in (numbers, np.roll(numbers[::-1], -1) if len(numbers) > 1 else numbers)]
         return pa.RecordBatch.from_pydict({
             "shard": pa.array([made - 1], pa.int64()), "lang": pa.array([lang]),
             "words": pa.array([words[1:].to_pylist()], pa.list_(pa.string())),
@@ -174,7 +175,7 @@ def _deal(shard: int, keys: np.ndarray, buckets: int, columns: dict[str, np.ndar
     bucket = _bucket(keys, buckets)
     order = np.argsort(bucket, kind="stable")
     found, begin = np.unique(bucket[order], return_index=True)
-    packed = [[part.tobytes() for part in np.split(c[order].astype(np.int32), begin[1:])][:len(found)] for c in columns.values()]
+    packed = [[_pack(part) for part in np.split(c[order], begin[1:])][:len(found)] for c in columns.values()]
     return pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), shard)), *(pa.array(c, pa.binary()) for c in packed)],
                                       ["bucket", "shard", *columns])
 
@@ -184,7 +185,7 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _unpacked(bucket: pa.Table, columns: list[str]) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(bucket.column(c).to_pylist()), np.int32) for c in columns]
+    return [np.concatenate([_unpack(packed) for packed in bucket.column(c).to_pylist()]) for c in columns]
 
 
 def _shares(shards: np.ndarray, columns: dict[str, np.ndarray]) -> dict[str, pa.Array]:
@@ -238,7 +239,7 @@ def _frequent_words(bucket: pa.Table, min_count: int, buckets: int) -> pa.Table:
 def _pairs(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Counts of the pairs of frequent words in each shard; needs no index of the reversed text."""
     for r in _rows(batches):
-        before, ids = _unpack(r["before"], r["size"] + 1), np.zeros(r["size"] + 1, np.int64)
+        before, ids = _unpack(r["before"]), np.zeros(r["size"] + 1, np.int64)
         ids[r["place"] + 1] = r["id"]
         second = np.repeat(np.arange(r["size"] + 1), np.bincount(before, minlength=r["size"] + 1))
         both = (ids[before] > 0) & (ids[second] > 0)
@@ -258,7 +259,7 @@ def _frequent_pairs(bucket: pa.Table, min_count: int) -> pa.Table:
 def _phrases(batches: Iterator[pa.RecordBatch], longest: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Counts and constant neighbours of each shard's phrases made of frequent pairs."""
     for r in _rows(batches):
-        index = PhraseIndex(_unpack(r["before"], r["size"] + 1), _unpack(r["after"], r["size"] + 1))
+        index = PhraseIndex(_unpack(r["before"]), _unpack(r["after"]))
         ids, order = np.zeros(r["size"] + 1, np.int64), np.argsort(r["id"])
         ids[r["place"] + 1] = r["id"]
         first, second = (r["place"][order][np.searchsorted(r["id"][order], r[c])] + 1 for c in "ab")
