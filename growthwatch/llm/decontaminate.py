@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .text import WordTable, bound_batches, portions
+from .text import WordTable, bound_batches, free_name, portions
 
 #: Shingles are looked up in a bit table of this fixed size before any of them is shuffled.
 FILTER_BITS = 1 << 24
@@ -151,8 +151,8 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "d
     A text decides by itself, so documents are matched by id and text checksum, and a
     NULL id is no reason to keep or drop a document.
     """
-    key = F.xxhash64(F.col(doc_id), F.col(text))
+    key, name = F.xxhash64(F.col(doc_id), F.col(text)), free_name(docs, "_bad")
     keyed = docs.select(key.alias("key"), F.col(text).alias("text"))
     bad = (contamination(keyed, benchmark, "key", "text", **options).where("contaminated")
-           .select(F.col("doc_id").alias("_bad")).distinct())
-    return docs.join(bad, key == F.col("_bad"), "left_anti")
+           .select(F.col("doc_id").alias(name)).distinct())
+    return docs.join(bad, key == F.col(name), "left_anti")

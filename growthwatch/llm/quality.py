@@ -141,9 +141,10 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Qualit
     Only these documents' features reach the driver.
     """
     bound_batches(docs.sparkSession)
+    docs = docs.select("doc_id", "text", "source", "lang", "n_chars")
     columns = ["text", "source", "lang", "n_chars", "y"]
     known = labelled_sample(docs, labels, "quality", most).select(*columns)
-    free = (docs.select(F.col("doc_id").alias("_id")).where(F.pmod(F.xxhash64("doc_id"), F.lit(64)) == 0)
+    free = (docs.select(F.col("doc_id").alias("_id"))
             .join(labels.select(F.col("doc_id").alias("_id")), "_id", "left_anti")
             .orderBy(F.xxhash64("_id"), "_id").limit(most))
     free = docs.join(F.broadcast(free), docs["doc_id"] == F.col("_id")).withColumn("y", F.lit(None)).select(*columns)

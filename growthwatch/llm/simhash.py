@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..session import materialize, scalar
-from .text import bound_batches, words
+from .text import bound_batches, free_name, words
 
 BITS = 64
 SEED = 42
@@ -191,9 +191,10 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
     Rows are told apart by their place, not by their id, so ids may be missing or given
     several times. A document without an id stays only where its whole group has none.
     """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    place = free_name(docs, "_row")
+    rows = materialize(docs.withColumn(place, F.monotonically_increasing_id()))
     number = F.col(doc_id).cast("long")
-    key = F.struct(number.isNull().alias("unnamed"), number.alias("id"), F.col("_row").alias("row"))
+    key = F.struct(number.isNull().alias("unnamed"), number.alias("id"), F.col(place).alias("row"))
     rooted = _rooted(materialize(fingerprints(rows, key, text, shingle)), max_distance)
-    first = rooted.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.row").alias("_row"))
-    return rows.join(first, "_row", "left_semi").drop("_row")
+    first = rooted.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.row").alias(place))
+    return rows.join(first, place, "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
