@@ -1,11 +1,13 @@
 """Delete passages that documents repeat from earlier ones, to the word.
 
 A passage is ``min_words`` words or more, wherever it starts and ends. Winnowing finds it:
-of the short runs of words in each window of ``min_words`` words, the one with the smallest
-hash is the window's fingerprint, so equal windows have equal fingerprints whatever stands
-around them. Neighbouring windows with one fingerprint make a stretch. Stretches that are
-copies as a whole are settled by one hash; only where different stretches share a
-fingerprint, at the ends of passages, is each of their windows compared.
+every word begins a line of a few words, and of the lines in each window of ``min_words``
+words the one with the smallest hash is the window's fingerprint. Equal windows so have
+equal fingerprints, whatever stands around them. Neighbouring windows with one fingerprint
+make a stretch. Fingerprints that occur once are dropped before anything else is compared.
+Stretches that are copies as a whole are settled by one hash; where different stretches
+share a fingerprint, at the ends of passages, the match is extended both ways window by
+window.
 """
 
 from __future__ import annotations
@@ -13,11 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.keys import dense_ids
 from ..session import materialize
 from .text import WORD, split_words
 
-#: Words in the runs that fingerprints are taken from.
-SHORT_RUN = 8
+#: Words in the lines that fingerprints are taken from.
+LINE = 16
+#: A place in the corpus is one number: the document's, then so many bits for the word's.
+WORD_BITS = 30
 _SPACE = r"[\x20\x09-\x0D]*"
 
 
@@ -32,16 +37,22 @@ def _content(first: Column, count: Column | int) -> Column:
 
 
 def _stretches(rows: DataFrame, min_words: int) -> DataFrame:
-    """(row, doc_id, print, first, last, content): windows number ``first`` to ``last`` share the fingerprint ``print``.
+    """(row, found): for each document its stretches (print, first, n, content) of ``n`` windows from ``first`` on.
 
     A window has the number of its first word. No stretch has more windows than a window
-    has short runs, so two windows of one stretch always overlap.
+    has lines, so two windows of one stretch always overlap.
     """
-    short = min(SHORT_RUN, min_words)
-    span, most = 1, min_words - short + 1
+    line = min(LINE, min_words)
+    most = min_words - line + 1
     # every step is a projection of its own, or Spark would compute the arrays anew for each element
-    found = _with_hashes(rows).withColumn("least", F.transform(
-        "hashes", lambda x, i: F.xxhash64(x, *[F.get("hashes", i + k) for k in range(1, short)])))
+    found = _with_hashes(rows.select("row", "text")).where(F.size("hashes") >= min_words).withColumn("least", F.col("hashes"))
+    span = 1
+    while span < line:
+        step = min(span, line - span)
+        found = found.withColumn("least", F.transform(
+            "least", lambda x, i: F.xxhash64(x, F.get("least", i + step))))
+        span += step
+    span = 1
     while span < most:
         upto = min(most, span * 4)
         steps = sorted({min(span * k, upto - span) for k in (1, 2, 3)})
@@ -50,15 +61,19 @@ def _stretches(rows: DataFrame, min_words: int) -> DataFrame:
         span = upto
     windows = F.size("hashes") - (min_words - 1)
     found = found.withColumn("starts", F.filter(
-        F.sequence(F.lit(0), F.greatest(windows - 1, F.lit(0))),
-        lambda i: (windows > 0) & ((i == 0) | (F.get("least", i) != F.get("least", i - 1)))))
+        F.sequence(F.lit(0), windows - 1), lambda i: (i == 0) | (F.get("least", i) != F.get("least", i - 1))))
     found = found.withColumn("starts", F.flatten(F.transform("starts", lambda s, j: F.sequence(
         s, F.coalesce(F.get("starts", j + 1), windows) - 1, F.lit(most)))))
     found = found.withColumn("both", F.transform("starts", lambda s, j: F.struct(
-        s.alias("first"), (F.coalesce(F.get("starts", j + 1), windows) - 1).alias("last"))))
-    return found.select("row", "doc_id", F.inline(F.transform("both", lambda b: F.struct(
-        F.get("least", b["first"]).alias("print"), b["first"].alias("first"), b["last"].alias("last"),
-        _content(b["first"], b["last"] - b["first"] + min_words).alias("content")))))
+        s.alias("first"), (F.coalesce(F.get("starts", j + 1), windows) - s).alias("n"))))
+    return found.select("row", F.transform("both", lambda b: F.struct(
+        F.get("least", b["first"]).alias("print"), b["first"].alias("first"), b["n"].alias("n"),
+        _content(b["first"], b["n"] + (min_words - 1)).alias("content"))).alias("found"))
+
+
+def _more_than_once(rows: DataFrame, name: str) -> DataFrame:
+    """The values of a column that stand in several rows; stored, so that joins know their size."""
+    return materialize(rows.groupBy(name).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select(name))
 
 
 def repeated_runs(rows: DataFrame, min_words: int = 50) -> DataFrame:
@@ -67,35 +82,53 @@ def repeated_runs(rows: DataFrame, min_words: int = 50) -> DataFrame:
     ``rows`` has row, doc_id and text. Earlier means a smaller doc_id, then a smaller row,
     then a place further up that ends before the repeat starts.
     """
-    place = F.struct("doc_id", "row", "first", "last")
-    later = (F.col("row") != F.col("origin.row")) | (F.col("first") >= F.col("origin.first") + min_words)
-    stretches = materialize(_stretches(rows, min_words))
-    distinct = materialize(stretches.groupBy("content", "print").agg(F.min(place).alias("origin"),
-                                                                     F.count(F.lit(1)).alias("n")))
-    again = stretches.join(distinct.where("n > 1").select("content", "origin"), "content")
-    overlapping = again.where(~later & (F.col("first") > F.col("origin.first")))
-    single = distinct.select("print", "origin.*").union(overlapping.select("print", "doc_id", "row", "first", "last"))
-    # stored, so that the join can spread a frequent fingerprint over several tasks
-    shared = materialize(single.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("print"))
-    mixed = (single.join(shared, "print", "left_semi").groupBy("row")
-             .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    def place(first: Column) -> Column:
+        return F.shiftleft("number", WORD_BITS) + first
+
+    order = [F.col("doc_id").isNotNull(), "doc_id", "row"]
+    numbers = materialize(dense_ids(rows.select("row", "doc_id"), order, "number").select("row", "number"))
+    stretches = materialize(_stretches(rows, min_words).join(numbers, "row").select("number", "found"))
+    shared = _more_than_once(stretches.select(F.explode("found.print").alias("print")), "print")
+    spans = materialize(stretches.select("number", F.inline("found")).join(shared, "print", "left_semi")
+                        .select("print", "content", "n", place(F.col("first")).alias("place")))
+
+    # whole stretches; of those that are alike the first goes on, and any that overlaps it
+    later = F.col("place") - F.col("origin") >= min_words
+    kinds = materialize(spans.groupBy("content", "print", "n")
+                        .agg(F.min("place").alias("origin"), F.count(F.lit(1)).alias("copies")))
+    again = spans.join(kinds.where("copies > 1").select("content", "print", "origin"), ["content", "print"])
+    single = materialize(kinds.select("print", "n", F.col("origin").alias("place"))
+                         .union(again.where(~later & (F.col("place") > F.col("origin"))).select("print", "n", "place")))
+
+    # single windows, where stretches that differ share a fingerprint
+    mixed = single.join(_more_than_once(single, "print"), "print", "left_semi")
+    ends = materialize(
+        mixed.select(F.shiftright("place", WORD_BITS).alias("number"), "n",
+                     F.col("place").bitwiseAND((1 << WORD_BITS) - 1).cast("int").alias("first"))
+        .groupBy("number").agg(F.collect_list(F.struct("first", "n")).alias("spans"))
+        .join(numbers, "number"))
     windows = materialize(
-        _with_hashes(rows.join(mixed, "row"))
-        .select("row", "doc_id", F.explode(F.transform("spans", lambda s: F.transform(
-            F.sequence(s["first"], s["last"]),
-            lambda i: F.struct(i.alias("first"), _content(i, min_words).alias("content"))))).alias("found"))
-        .select("row", "doc_id", F.inline("found")))
-    first = (windows.groupBy("content").agg(F.min(F.struct("doc_id", "row", "first")).alias("origin"),
-                                            F.count(F.lit(1)).alias("n")).where("n > 1").select("content", "origin"))
-    found = (again.where(later).select("row", "first", (F.col("last") + min_words - 1).alias("last"))
-             .union(windows.join(first, "content").where(later)
-                    .select("row", "first", (F.col("first") + min_words - 1).alias("last"))))
-    order = Window.partitionBy("row").orderBy("first", "last")
-    reach = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+        _with_hashes(rows.select("row", "text").join(ends, "row"))
+        .select(F.explode(F.flatten(F.transform("spans", lambda s: F.transform(
+            F.sequence(s["first"], s["first"] + s["n"] - 1),
+            lambda i: F.struct(place(i).alias("place"), _content(i, min_words).alias("content")))))).alias("found"))
+        .select(F.inline(F.array("found"))))
+    first = (windows.groupBy("content").agg(F.min("place").alias("origin"), F.count(F.lit(1)).alias("copies"))
+             .where("copies > 1").select("content", "origin"))
+    found = (again.where(later).select("place", "n")
+             .union(windows.join(first, "content").where(later).select("place", F.lit(1).alias("n")))
+             .select(F.shiftright("place", WORD_BITS).alias("number"),
+                     F.col("place").bitwiseAND((1 << WORD_BITS) - 1).cast("int").alias("first"), "n")
+             .withColumn("last", F.col("first") + F.col("n") + (min_words - 2)))
+
+    above = Window.partitionBy("number").orderBy("first", "last")
+    reach = F.max("last").over(above.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(reach.isNull() | (F.col("first") > reach + 1), 1).otherwise(0)
-    return (found.withColumn("opens", opens).withColumn("run", F.sum("opens").over(order))
-            .groupBy("row", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-            .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs")))
+    return materialize(
+        found.withColumn("opens", opens).withColumn("run", F.sum("opens").over(above))
+        .groupBy("number", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .groupBy("number").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
+        .join(numbers, "number").select("row", "runs"))
 
 
 def _less_runs(given: DataFrame) -> DataFrame:
