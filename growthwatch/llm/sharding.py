@@ -13,26 +13,41 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 
-#: Places on the ring. Fixed, so the table of places is small at any size of the corpus.
+#: Places on the ring, or more where the shards need them. The corpus' size doesn't matter.
 PLACES = 1 << 16
+#: A table of more places than this isn't sent to every executor.
+SMALL_RING = 1 << 20
 #: Bytes that a stored document takes beside its text.
 OVERHEAD = 16
 
 
+def places(shards: int, virtual_nodes: int = 128) -> int:
+    """How many places the ring has: at least two for each point on it."""
+    return max(PLACES, 1 << (2 * shards * virtual_nodes - 1).bit_length())
+
+
+def _points(spark: SparkSession, nodes: int, on_ring: int) -> DataFrame:
+    return spark.range(nodes).select("id", F.pmod(F.xxhash64("id"), F.lit(on_ring)).alias("point"))
+
+
+def turns(spark: SparkSession, shards: int, virtual_nodes: int = 128) -> DataFrame:
+    """(home, turn): every shard with its rank clockwise by its first point."""
+    first = _points(spark, shards, places(shards, virtual_nodes))
+    return first.select(F.col("id").cast("int").alias("home"),
+                        (F.row_number().over(Window.orderBy("point", "id")) - 1).alias("turn"))
+
+
 def ring(spark: SparkSession, shards: int, virtual_nodes: int = 128) -> DataFrame:
-    """(place, home, turn): the shard that owns each place, and that shard's rank clockwise by its first point."""
-    points = (spark.range(shards * virtual_nodes)
-              .select((F.col("id") % shards).cast("int").alias("home"),
-                      F.pmod(F.xxhash64("id"), F.lit(PLACES)).alias("point"), (F.col("id") < shards).alias("main")))
-    turn = (points.where("main").select("home", (F.row_number().over(Window.orderBy("point", "home")) - 1)
-                                        .alias("turn")))
-    points = points.groupBy("point").agg(F.min("home").alias("home"))
+    """(place, home): the shard that owns each place, that of the next point clockwise."""
+    size = places(shards, virtual_nodes)
+    points = (_points(spark, shards * virtual_nodes, size)
+              .groupBy("point").agg(F.min(F.col("id") % shards).cast("int").alias("home")))
     before = F.lag("point").over(Window.orderBy("point"))
     last = F.max("point").over(Window.partitionBy())
-    arcs = points.select("home", F.when(before.isNull(), F.sequence(last + 1 - PLACES, "point"))
+    arcs = points.select("home", F.when(before.isNull(), F.sequence(last + 1 - size, "point"))
                          .otherwise(F.sequence(before + 1, F.col("point"))).alias("arc"))
     return (arcs.select("home", F.explode("arc").alias("place"))
-            .select(F.pmod("place", F.lit(PLACES)).alias("place"), "home").join(F.broadcast(turn), "home"))
+            .select(F.pmod("place", F.lit(size)).alias("place"), "home"))
 
 
 def _routes(loads: DataFrame, shards: int) -> DataFrame:
@@ -51,10 +66,11 @@ def _routes(loads: DataFrame, shards: int) -> DataFrame:
     flow = (loads.withColumn("room", room).withColumn("net", net).withColumn("empty", empty)
             .withColumn("free", F.greatest(F.col("room") - F.col("load"), F.lit(0)))
             .withColumn("over", F.greatest(F.col("load") - F.col("room"), F.lit(0)))
-            .select("home", "load", "room", "free", F.coalesce(F.sum("over").over(before), F.lit(0)).alias("over_from"),
+            .select("home", "load", "room", "free", "over", F.coalesce(F.sum("over").over(before), F.lit(0)).alias("over_from"),
                     F.coalesce(F.sum("free").over(before), F.lit(0)).alias("free_from")))
     free = F.filter(F.collect_list(F.struct("free_from", "free", "home", "load")).over(everything),
-                    lambda x: x["free"] > 0)
+                    lambda x: (x["free"] > 0) & (x["free_from"] < F.col("over_from") + F.col("over"))
+                    & (x["free_from"] + x["free"] > F.col("over_from")))
     return flow.select("home", "room", "over_from", free.alias("free"))
 
 
@@ -65,20 +81,22 @@ def place_rows(rows: DataFrame, shards: int, virtual_nodes: int = 128) -> DataFr
     that wrote the row, which cuts a shard's rows into pieces that are ranked separately.
     """
     spark = rows.sparkSession
-    homes = F.broadcast(ring(spark, shards, virtual_nodes))  # PLACES rows at any size
+    homes = ring(spark, shards, virtual_nodes)
+    if places(shards, virtual_nodes) <= SMALL_RING:
+        homes = F.broadcast(homes)
     piece = F.shiftright("row", 33)
-    rows = rows.join(homes.select("place", "home"), "place").withColumn("piece", piece)
+    rows = rows.join(homes, "place").withColumn("piece", piece)
     counts = rows.groupBy("home", "piece").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("home").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.select("home", "piece", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("from"))
-    loads = (homes.select("home", "turn").distinct()
+    loads = (turns(spark, shards, virtual_nodes)
              .join(counts.groupBy("home").agg(F.sum("n").alias("n")), "home", "left")
              .select("home", "turn", F.coalesce("n", F.lit(0)).alias("load")))
     rank = F.col("from") + F.row_number().over(Window.partitionBy("home", "piece").orderBy("row")) - 1
     ranked = (rows.join(counts.drop("n"), ["home", "piece"]).withColumn("rank", rank)
               .join(F.broadcast(_routes(loads, shards)), "home"))  # one row for each shard
     queue = F.col("over_from") + F.col("rank") - F.col("room")
-    to = F.filter("free", lambda x: queue < x["free_from"] + x["free"])[0]
+    to = F.get(F.filter("free", lambda x: queue < x["free_from"] + x["free"]), F.lit(0))
     stays = F.col("rank") < F.col("room")
     return (ranked.withColumn("to", F.when(~stays, to))
             .withColumn("shard", F.when(stays, F.col("home")).otherwise(F.col("to.home")))
@@ -87,9 +105,9 @@ def place_rows(rows: DataFrame, shards: int, virtual_nodes: int = 128) -> DataFr
             .drop("home", "piece", "from", "rank", "room", "over_from", "free", "to", "place"))
 
 
-def _numbered(docs: DataFrame, key: str, **columns: Column) -> DataFrame:
+def _numbered(docs: DataFrame, key: str, on_ring: int, **columns: Column) -> DataFrame:
     return materialize(docs.select(*[c.alias(k) for k, c in columns.items()],
-                                   F.pmod(F.xxhash64(F.col(key)), F.lit(PLACES)).alias("place"),
+                                   F.pmod(F.xxhash64(F.col(key)), F.lit(on_ring)).alias("place"),
                                    F.monotonically_increasing_id().alias("row")))
 
 
@@ -104,8 +122,8 @@ def shard_assignments(docs: DataFrame, shards: int, doc_id: str = "doc_id", text
     loads, not ids alone, decide. Other columns are ignored.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    rows = _numbered(docs, doc_id, doc_id=F.col(doc_id), size=F.octet_length(content).cast("long") + OVERHEAD,
-                     text_crc32=F.crc32(content.cast("binary")))
+    rows = _numbered(docs, doc_id, places(shards, virtual_nodes), doc_id=F.col(doc_id),
+                     size=F.octet_length(content).cast("long") + OVERHEAD, text_crc32=F.crc32(content.cast("binary")))
     return (place_rows(rows, shards, virtual_nodes)
             .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int"), "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
@@ -114,6 +132,6 @@ def shard_assignments(docs: DataFrame, shards: int, doc_id: str = "doc_id", text
 def sharded_documents(docs: DataFrame, shards: int, doc_id: str = "doc_id", virtual_nodes: int = 128) -> DataFrame:
     """``docs`` with all their columns plus shard and slot, which replace columns of these names."""
     kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
-    rows = _numbered(docs, doc_id, doc=F.struct(*[docs[f"`{c}`"] for c in kept]))
+    rows = _numbered(docs, doc_id, places(shards, virtual_nodes), doc=F.struct(*[docs[f"`{c}`"] for c in kept]))
     placed = place_rows(rows.select("row", "place"), shards, virtual_nodes)
     return rows.join(placed, "row").select("doc.*", F.col("shard").cast("int"), "slot")

@@ -74,6 +74,12 @@ def test_shards_are_even_and_slots_have_no_gaps(docs):
     assert sharding.sharded_documents(docs.limit(0), 3).count() == 0
 
 
+def test_thousands_of_shards_fill_evenly(spark):
+    ids = spark.range(7000).select(F.col("id").alias("doc_id"), F.lit("").alias("text"))
+    got = sharding.shard_assignments(ids, 3000).groupBy("shard").agg(F.count("slot").alias("n"), F.max("slot").alias("last"))
+    assert Counter((r["n"], r["last"]) for r in got.collect()) == {(2, 1): 2000, (3, 2): 1000}
+
+
 def test_contamination_matches_word_by_word_search(spark, docs):
     items = [("a", passage(1, 60)[15:200]), ("b", "one"), ("c", None), ("d", "..."), ("a2", passage(1, 60)[15:200])]
     got = {r["doc_id"]: r for r in decontaminate.contamination(docs, spark.createDataFrame(items, "item_id string, text string")).collect()}
