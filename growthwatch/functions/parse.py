@@ -18,6 +18,8 @@ DATE = r"\A\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 # decimal point, optional sign and exponent
 NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
+WHOLE = r"\A[+-]?\d+\z"
+
 
 def _given(c: str) -> Column:
     return null_if_marker(F.trim(F.col(c)))
@@ -38,6 +40,8 @@ def parse_as(c: str, kind: T.DataType) -> Column:
     """The text of ``c`` as ``kind``; strings stay exactly as they are."""
     if isinstance(kind, T.DateType):
         return parse_date(c)
+    if isinstance(kind, T.IntegralType):
+        return F.when(_given(c).rlike(WHOLE), _given(c).try_cast(kind))
     return parse_number(c) if isinstance(kind, T.DoubleType) else F.col(c)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from ..operators import cleaning, star
 from ..schemas import BALITA, LOKASI, PENGUKURAN, STAR_SCHEMAS
 from ..session import writer_lock
-from ..sources.csv import latest_exports, read_csv, replace_exports, snapshot_tables
+from ..sources.csv import latest_exports, read_csv, read_csv_tolerant, replace_exports, snapshot_tables
 from ..sources.tables import Sources, TableLog
 from .normalise import normalise_batch
 
@@ -143,14 +143,17 @@ def monthly_trend_from(wh: Warehouse) -> DataFrame:
     return monthly_trend(facts_from_warehouse(wh.star()))
 
 
-def load_csv_table(spark: SparkSession, csv_path: str, table_folder: str, schema, run_id: str) -> DataFrame:
+def load_csv_table(spark: SparkSession, csv_path: str, table_folder: str, schema, run_id: str,
+                   tolerant: bool = False) -> DataFrame:
     """Load a headed CSV into a table, creating it when absent and replacing its rows otherwise.
 
-    Types come from ``schema`` (text stays text, so identity numbers keep leading zeros).
+    Types come from ``schema`` (text stays text, so identity numbers keep leading zeros). An
+    unreadable date or number stops the load, or costs only its cell if ``tolerant``.
     """
     log = TableLog(spark, table_folder, schema)
     if log.committed(run_id) is None:
-        log.replace(read_csv(spark, csv_path, schema), run_id)
+        rows = read_csv_tolerant(spark, csv_path, schema).drop("unreadable") if tolerant else read_csv(spark, csv_path, schema)
+        log.replace(rows, run_id)
     return log.read()
 
 

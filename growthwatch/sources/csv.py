@@ -12,8 +12,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.parse import is_unreadable, parse_as
 from .tables import TableLog, write_counted
 
 WRITE_OPTIONS = {
@@ -42,6 +44,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
+def read_csv_tolerant(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a headed CSV whose dates and numbers may be unreadable: such a cell is NULL, the rest of its row stays.
+
+    ``unreadable`` names the cells of each row that were lost this way; missing cells and
+    the usual missing markers aren't among them. Text comes back exactly as it is. Columns
+    go by their place, as in ``read_csv``.
+    """
+    text = read_csv(spark, path, T.StructType([T.StructField(f.name, T.StringType()) for f in schema]))
+    typed = [f for f in schema if not isinstance(f.dataType, T.StringType)]
+    lost = F.array(*[F.when(is_unreadable(f.name, f.dataType), F.lit(f.name)) for f in typed]).cast("array<string>")
+    return text.select(*[parse_as(f.name, f.dataType).alias(f.name) for f in schema],
+                       F.array_compact(lost).alias("unreadable"))
+
+
 def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str, single_file: bool = False) -> DataFrame:
     """Export each table to ``<folder>/<name>.csv``; one row per table with rows written."""
     rows = [(name, write_csv(df, f"{folder.rstrip('/')}/{name}.csv", single_file)) for name, df in tables.items()]

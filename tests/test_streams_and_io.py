@@ -12,7 +12,7 @@ from growthwatch.plans import reports
 from growthwatch.plans.facts import facts_from_sources
 from growthwatch.plans.warehouse import load_csv_table
 from growthwatch.schemas import BALITA, PENGUKURAN
-from growthwatch.sources.csv import read_csv, snapshot_tables, write_csv
+from growthwatch.sources.csv import read_csv, read_csv_tolerant, snapshot_tables, write_csv
 from growthwatch.sources.tables import Sources
 from growthwatch.streaming import staging as st
 from growthwatch.streaming.staging_sql import (
@@ -91,6 +91,24 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
     assert back[2]["bb_u"] is None and back[2]["tb_u"] == "-" and back[2]["balita_id"] is None
 
 
+def test_bad_cells_cost_only_themselves(spark, scratch):
+    # made-up readings with an impossible day, a number with a comma and a word for an id
+    fields = PENGUKURAN.fieldNames()
+    given = [dict.fromkeys(fields, "") | {"pengukuran_id": "1", "tanggal_pengukuran": "2022-02-30", "tinggi": "70.5", "bb_u": " x"},
+             dict.fromkeys(fields, "") | {"pengukuran_id": "2", "tanggal_pengukuran": "2022-02-03", "tinggi": "70,5"},
+             dict.fromkeys(fields, "") | {"pengukuran_id": "two", "tinggi": "-", "bb_u": "-"}]
+    text = spark.createDataFrame([tuple(r[f] for f in fields) for r in given], ", ".join(f"{f} string" for f in fields))
+    write_csv(text, f"{scratch}/bad")
+    got = {r["pengukuran_id"]: r for r in read_csv_tolerant(spark, f"{scratch}/bad", PENGUKURAN).collect()}
+    assert got[1]["tanggal_pengukuran"] is None and got[1]["tinggi"] == 70.5 and got[1]["bb_u"] == " x"
+    assert got[2]["tanggal_pengukuran"] == dt.date(2022, 2, 3) and got[2]["tinggi"] is None
+    assert [got[k]["unreadable"] for k in (1, 2, None)] == [["tanggal_pengukuran"], ["tinggi"], ["pengukuran_id"]]
+    loaded = load_csv_table(spark, f"{scratch}/bad", f"{scratch}/kept", PENGUKURAN, "first", tolerant=True)
+    assert loaded.count() == 3 and loaded.columns == fields
+    with pytest.raises(Exception):
+        load_csv_table(spark, f"{scratch}/bad", f"{scratch}/strict", PENGUKURAN, "first")
+
+
 def test_load_replaces_the_table(spark, scratch, data_root):
     from growthwatch.operators.cleaning import clean_children
 
