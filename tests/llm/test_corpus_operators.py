@@ -139,16 +139,35 @@ def test_subwords_of_all_words_are_counted(docs):
 def test_attention_learns_from_every_document(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     subwords = attention_lm.Subwords(path)
-    texts = [f"{' '.join(['one two three four'] * 8)} {i}" for i in range(2500)]
+    texts = [f"{' '.join([a + ' two three ' + b] * 8)} {i}" for i in range(1250) for a, b in (("one", "four"), ("uno", "cuatro"))]
     docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
-    told = [subwords.stream(subwords.numbers([*t.encode().split(), b""])) for t in texts]
-    seen = np.bincount(np.concatenate(told), minlength=subwords.size)
-    model = attention_lm.untrained(seen, {b"": len(texts)})
-    ids, text = np.concatenate(told[:50]), np.repeat(np.arange(50), [len(t) for t in told[:50]])
-    before = model.log_chances(ids, text).mean()
-    windows = attention_lm.train(model, docs, path, "<|endoftext|>", seen.sum(), steps=100)
-    assert seen.sum() <= windows * attention_lm.WINDOW < seen.sum() + 12 * attention_lm.WINDOW
-    assert model.log_chances(ids, text).mean() > before + 0.5
+    given = [t.encode().split() + [b""] for t in texts]
+    model = attention_lm.untrained(attention_lm.word_counts(docs), path)
+    numbers, text = subwords.numbers(sum(given[:50], [])), np.repeat(np.arange(50), [len(g) for g in given[:50]])
+    distinct, words = np.unique(numbers, return_inverse=True)
+    known = model.describe(subwords, distinct)
+    before = model.log_shifts(known, words, text).mean()
+    total = sum(map(len, given))
+    windows = attention_lm.train(model, docs, path, "<|endoftext|>", total, steps=100)
+    assert total <= windows * attention_lm.WINDOW < total + 12 * attention_lm.WINDOW
+    assert model.log_shifts(known, words, text).mean() > before + 0.5
+
+
+def test_windows_score_each_word_once_and_texts_apart(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    subwords, rng = attention_lm.Subwords(path), np.random.default_rng(3)
+    model = attention_lm.untrained(attention_lm.word_counts(docs), path)
+    model.weights["out"] = rng.normal(0, 1, model.weights["out"].shape).astype(np.float32)
+    names = [b"", b"one", b"caf\xc3\xa9", b"don't", b"\xc2\xa0", b"x\xe3\x80\x80y", b"<|endoftext|>", b"unheard-of"]
+    alone = [subwords.tokenizer.encode(" " + w.decode(), add_special_tokens=False).ids for w in names[1:]]
+    numbers = subwords.numbers(names)
+    assert subwords.stream(numbers[1:]).tolist() == sum(alone, [])
+    known = model.describe(subwords, numbers)
+    texts = [np.append(rng.integers(1, len(names), n), 0) for n in (0, 5, 70, 1, 33)]
+    both = model.log_shifts(known, np.concatenate(texts), np.repeat(np.arange(5), [len(t) for t in texts]))
+    apart = [model.log_shifts(known, t, np.zeros(len(t), int)) for t in texts]
+    assert np.allclose(both[:7], np.concatenate(apart[:2]), atol=1e-3)
+    assert len(both) == sum(map(len, texts)) and np.isfinite(both).all()
 
 
 def test_lexicon_sees_through_disguise():
