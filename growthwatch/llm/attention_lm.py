@@ -33,7 +33,7 @@ SYMBOLS = 1024
 HEAD_WORDS = 100_000
 #: Training deals all documents into so many rounds; after each, what the partitions learned is averaged.
 ROUNDS = 4
-#: Small corpora are read again until so many batches of the smaller size are learned from.
+#: Small corpora are read again until so many batches are learned from.
 STEPS = 400
 #: Windows in a batch.
 BATCH = 128
@@ -258,7 +258,7 @@ def untrained(counts: DataFrame, tokenizer: str, end_token: str = "<|endoftext|>
     head = frequent_words(counts, head_words)
     pairs = materialize(subword_pairs(counts, tokenizer, end_token))
     seen = np.full(Subwords(tokenizer, end_token).size, 0.5)
-    for r in pairs.where("id >= 0").groupBy("id").agg(F.sum("n").alias("n")).collect():
+    for r in subword_counts(pairs).collect():
         seen[r["id"]] += r["n"]
     symbol = np.full(len(seen), SYMBOLS - 1, np.int64)
     symbol[np.argsort(-seen, kind="stable")[:SYMBOLS - 2]] = np.arange(1, min(len(seen), SYMBOLS - 2) + 1)
@@ -446,9 +446,9 @@ def subword_pairs(counts: DataFrame, tokenizer: str, end_token: str = "<|endofte
             .groupBy("before", "id").agg(F.sum("n").alias("n")))
 
 
-def subword_counts(counts: DataFrame, tokenizer: str, end_token: str = "<|endoftext|>") -> DataFrame:
-    """(id, n) over all words of ``counts``; as many rows as the tokenizer has subwords at most."""
-    return subword_pairs(counts, tokenizer, end_token).where("id >= 0").groupBy("id").agg(F.sum("n").alias("n"))
+def subword_counts(pairs: DataFrame) -> DataFrame:
+    """(id, n) from ``subword_pairs``; as many rows as the tokenizer has subwords at most."""
+    return pairs.where("id >= 0").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def frequent_words(counts: DataFrame, most: int) -> dict[bytes, int]:

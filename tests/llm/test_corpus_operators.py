@@ -129,7 +129,7 @@ def test_base_scores_are_exact_and_scores_are_finite(docs):
 
 def test_subwords_of_all_words_are_counted(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    got = attention_lm.subword_counts(attention_lm.word_counts(docs), path).collect()
+    got = attention_lm.subword_counts(attention_lm.subword_pairs(attention_lm.word_counts(docs), path)).collect()
     subwords, want = attention_lm.Subwords(path), Counter()
     for text in [*TEXTS, TEXTS[1], "an idless text"]:
         want.update(subwords.stream(subwords.numbers([*(text or "").lower().encode().split(), b""])).tolist())
@@ -153,6 +153,16 @@ def test_attention_learns_from_every_document(spark):
     assert model.log_shifts(known, words, text).mean() > before + 0.5
 
 
+def test_empty_tables_and_odd_texts_are_scored(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    schema = "doc_id long, text string, row int, word string"
+    assert attention_lm.score_texts(spark.createDataFrame([], schema), path, steps=3).count() == 0
+    rows = [(5, None, 1, "a"), (5, "", 1, "a"), (None, "a b", 2, None), (7, "x" * 300_000 + " y", 3, "")]
+    got = attention_lm.score_texts(spark.createDataFrame(rows, schema), path, steps=3).collect()
+    assert sorted(r["n_tokens"] for r in got) == [1, 1, 3, 3]
+    assert all(r["train_tokens"] == 8 and math.isfinite(r["score"]) and r["score"] < 0 for r in got)
+
+
 def test_windows_score_each_word_once_and_texts_apart(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     subwords, rng = attention_lm.Subwords(path), np.random.default_rng(3)
