@@ -2,9 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from growthwatch.llm import collocations
@@ -54,3 +56,24 @@ def test_transform_orders_all_positions():
     told = [int(ends[i]) if not x else int(x) for i, x in enumerate(numbers)]
     order = sorted(range(len(told)), key=lambda i: told[i:])
     assert collocations.preceding(numbers).tolist() == [int(numbers[i - 1]) for i in order]
+
+
+def test_listing_phrases_needs_little_memory_beside_the_index():
+    """Also where every phrase is frequent, as in large corpora."""
+    draw, n = np.random.default_rng(2), 500_000
+    numbers = np.minimum(draw.zipf(1.3, n), 5000)
+    numbers[::12] = 0
+    numbers[-1] = 0
+    packed = [collocations._pack(collocations.preceding(t)) for t in (numbers, np.roll(numbers[::-1], -1))]
+    pairs = np.unique(collocations.pair(numbers[:-1], numbers[1:]))
+    pairs = pairs[(pairs >> 31 > 0) & (pairs & (1 << 31) - 1 > 0)]
+    shard = {"shard": 0, "before": packed[0], "after": packed[1], "size": 5000, "place": np.arange(5000), "id": np.arange(1, 5001),
+             "a": pairs >> 31, "b": pairs & (1 << 31) - 1}
+    batch = pa.RecordBatch.from_pylist([shard])
+    tracemalloc.start()
+    try:
+        found = sum(len(part.column("n")[0].as_py()) // 4 for part in collocations._phrases(iter([batch]), 5, 1))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found > n and peak < 110 * n, peak / n
