@@ -274,3 +274,25 @@ def test_mix_reaches_targets(docs):
         assert all(r["taken"] in {k * r["size"] for k in range(4)} for r in rows)
     assert math.isclose(sum({r["source"]: r["target"] for r in got}.values()), sum(r["size"] for r in got))
     assert mixing.mix_sources(docs.limit(0)).count() == mixing.mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_stretches_hold_every_window_once_and_equal_windows_share_a_fingerprint(spark):
+    shared, other = passage(60, 120).split(), passage(61, 900).split()
+    texts = [" ".join(other[:400] + shared + other[400:500]), " ".join(other[500:777] + shared), "one " * 130, "too short"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    got, prints = line_dedup._stretches(rows, 50).collect(), {}
+    for r in got:
+        assert 0 < r["n"] <= 35
+        for i in range(r["first"], r["first"] + r["n"]):
+            assert prints.setdefault((r["row"], i), r["print"]) == r["print"]
+    assert len(prints) == sum(r["n"] for r in got) == sum(max(0, len(t.split()) - 49) for t in texts)
+    assert all(prints[0, 400 + i] == prints[1, 277 + i] for i in range(71))
+    assert len(got) < len(prints) / 2 + 81
+
+
+def test_only_texts_that_a_join_may_need_are_shuffled(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "row")
+    few = rows.where("row % 100 = 7")
+    left = {r["row"] for r in rows.where(line_dedup._perhaps_in(few)).collect()}
+    assert {r["row"] for r in few.collect()} <= left and len(left) < 300
+    assert rows.where(line_dedup._perhaps_in(few.limit(0))).count() == 0
